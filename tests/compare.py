@@ -24,37 +24,50 @@ def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, rel.fetchall()
 
 
-def _norm(value, digits: int):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, digits) + 0.0
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value
+def _norm(value):
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if hasattr(value, "as_tuple"):
         return float(value)
     if isinstance(value, list):
-        return tuple(_norm(v, digits) for v in value)
+        return tuple(_norm(v) for v in value)
+    if isinstance(value, float) and value == 0.0:
+        return 0.0
     return value
 
 
-def normalise(rows, digits: int = 6) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
+def _sort_key(row):
+    exact = tuple((v is None, "" if v is None or isinstance(v, float) else repr(v)) for v in row)
+    approx = tuple(round(v, 4) if isinstance(v, float) and not math.isnan(v) else 0.0 for v in row)
+    return exact, approx
 
 
-def assert_same(df, base_dir: str, sql: str, digits: int = 6, max_report: int = 5) -> int:
-    """Assert that ``df`` and the SQL return the same multiset of rows; returns the row count."""
+def _close(a, b, tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(df, base_dir: str, sql: str, tol: float = 1e-9, max_report: int = 5) -> int:
+    """Assert that ``df`` and the SQL return the same multiset of rows; returns the row count.
+
+    Floats agree within ``tol`` (absolute or relative), which absorbs different summation
+    orders; everything else must be equal.
+    """
     cols, expected = duckdb_rows(base_dir, sql)
     assert list(df.columns) == cols, f"columns differ: {df.columns} vs {cols}"
-    actual = normalise([tuple(r) for r in df.collect()], digits)
-    wanted = normalise(expected, digits)
-    missing = wanted - actual
-    extra = actual - wanted
-    if missing or extra:
-        report = [f"{len(missing)} expected rows missing, {len(extra)} unexpected rows"]
-        report += ["missing: " + repr(r) for r in list(missing)[:max_report]]
-        report += ["extra:   " + repr(r) for r in list(extra)[:max_report]]
+    actual = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_sort_key)
+    wanted = sorted((tuple(_norm(v) for v in r) for r in expected), key=_sort_key)
+    bad = [(w, a) for w, a in zip(wanted, actual) if not _close(w, a, tol)]
+    if len(actual) != len(wanted) or bad:
+        exact_w = Counter(wanted)
+        exact_a = Counter(actual)
+        report = [f"{len(wanted)} expected rows, {len(actual)} actual, {len(bad)} differ"]
+        report += ["missing: " + repr(r) for r in list(exact_w - exact_a)[:max_report]]
+        report += ["extra:   " + repr(r) for r in list(exact_a - exact_w)[:max_report]]
         raise AssertionError("\n".join(report))
-    return sum(wanted.values())
+    return len(wanted)
