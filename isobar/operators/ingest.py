@@ -132,11 +132,13 @@ def is_well_formed() -> Column:
     return F.array_size(_shape_problems()) == 0
 
 
-def responses_to_rows(decoded: DataFrame, run_id: str | None = None, keep_response_id: bool = True) -> DataFrame:
+def responses_to_rows(decoded: DataFrame, run_id: str | None = None, keep_response_id: bool = True,
+                      carry: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per day of each well-formed response.
 
     ``is_forecast`` is frozen here: a date is a forecast when it is on or after the city's
     local date at request time (``requested_at`` shifted by the response's UTC offset).
+    ``carry`` names decoded columns (``run_id``, ``requested_at``) to keep on every row.
     """
     src = decoded if run_id is None else decoded.where(F.col("run_id") == run_id)
     good = src.where(is_well_formed())
@@ -158,6 +160,7 @@ def responses_to_rows(decoded: DataFrame, run_id: str | None = None, keep_respon
         *[F.col(api).alias(col) for api, col in schemas.DAILY_VARIABLES if col != "weather_code"],
         F.col("weather_code").try_cast("int").alias("weather_code"),
         (date >= today).alias("is_forecast"),
+        *carry,
     )
 
 

@@ -18,6 +18,7 @@ from ..operators import calendar as cal
 from ..operators import metrics as met
 from ..operators import quality as q
 from ..operators import summary as summ
+from ..session import work_dir
 from ..sources import tables
 from .models import newest_load_time, staging_from_raw
 
@@ -58,11 +59,19 @@ def models_from_raw(raw: DataFrame, codes: DataFrame, as_of: dt.datetime | None
 
 
 def load_models(spark: SparkSession, base_dir: str) -> ModelSet:
-    return models_from_raw(
-        tables.read_daily_raw(spark, base_dir),
-        tables.read_condition_codes(spark, base_dir),
-        newest_load_time(spark, base_dir),
-    )
+    """The models built from the tables and materialised once.
+
+    Staging, metrics and summary are checkpointed to the shared work folder (as the
+    modelling job writes them as tables), so the checks scan finished tables instead of
+    recomputing the models once per test.
+    """
+    work_dir(spark)
+    raw = tables.read_daily_raw(spark, base_dir)
+    codes = tables.read_condition_codes(spark, base_dir)
+    staged = staging_from_raw(raw).checkpoint(eager=True)
+    metrics = met.daily_metrics(cal.calendar_gap_fill(staged), codes).checkpoint(eager=True)
+    summary = summ.city_summary(metrics, newest_load_time(spark, base_dir)).checkpoint(eager=True)
+    return ModelSet(raw, staged, metrics, summary, codes)
 
 
 def not_null_report(models: ModelSet) -> DataFrame:

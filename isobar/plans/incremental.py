@@ -31,11 +31,17 @@ TOUCHED_BROADCAST_LIMIT = 200_000
 
 
 def city_bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("city"), F.lit(buckets)).cast("int")
+    """The bucket of a city: the partition Spark's hash partitioning into ``buckets`` gives it."""
+    return F.pmod(F.hash("city"), F.lit(buckets)).cast("int")
 
 
-def write_metrics_table(metrics: DataFrame, table_dir: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write the whole metrics table, bucketed by city."""
+def write_metrics_table(raw: DataFrame, codes: DataFrame, table_dir: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Build and write the whole metrics table, one file per city bucket.
+
+    The metrics are computed over a city partitioning with exactly ``buckets`` partitions,
+    so each task holds one bucket and the partitioned write needs no extra shuffle.
+    """
+    metrics = metrics_from_raw(raw, codes, buckets)
     (metrics.withColumn("city_bucket", city_bucket(buckets))
      .write.mode("overwrite").partitionBy("city_bucket").parquet(table_dir))
 
@@ -53,7 +59,7 @@ def refresh_cities(spark: SparkSession, table_dir: str, raw: DataFrame, codes: D
     bucket_ids = [r.city_bucket for r in cities.select("city_bucket").distinct().collect()]
     if not bucket_ids:
         return
-    fresh = metrics_from_raw(raw.join(cities.select("city"), on="city", how="left_semi"), codes)
+    fresh = metrics_from_raw(raw.join(cities.select("city"), on="city", how="left_semi"), codes, buckets)
     existing = spark.read.parquet(table_dir).where(F.col("city_bucket").isin(bucket_ids))
     carried = existing.join(cities.select("city"), on="city", how="left_anti").select(
         *schemas.METRICS_COLUMNS, "city_bucket"
@@ -81,7 +87,7 @@ def build_incremental_metrics_refresh(spark: SparkSession, base_dir: str, run_id
     raw = tables.read_daily_raw(spark, base_dir)
     codes = tables.read_condition_codes(spark, base_dir)
     table_dir = os.path.join(published.fresh_state_dir(work_dir(spark), "daily_metrics"), "table")
-    write_metrics_table(metrics_from_raw(raw, codes), table_dir)
+    write_metrics_table(raw, codes, table_dir)
     batch = run_batch(responses, run, stamp)
     refresh_cities(spark, table_dir, ld.replace_ranges(raw, batch), codes, batch.select("city"))
     return read_metrics_table(spark, table_dir)

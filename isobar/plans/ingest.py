@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import ingest as ing
+from ..session import work_dir
 from ..sources import tables
 
 
@@ -54,9 +55,14 @@ def run_defaults(responses: DataFrame, run_id: str | None, loaded_at: dt.datetim
 
 
 def run_batch(responses: DataFrame, run_id: str, loaded_at: dt.datetime) -> DataFrame:
-    """The run's typed rows in the raw schema, stamped with the run id and load time."""
+    """The run's typed rows in the raw schema, stamped with the run id and load time.
+
+    The batch is decoded once and checkpointed to the shared work folder: the load reads
+    it several times (ranges, gates, the insert) and must not re-parse the bodies each time.
+    """
+    work_dir(responses.sparkSession)
     rows = ing.responses_to_rows(ing.decode_responses(responses), run_id, keep_response_id=False)
-    return ing.conform_raw(rows, run_id, loaded_at).drop("reject_reason")
+    return ing.conform_raw(rows, run_id, loaded_at).drop("reject_reason").checkpoint(eager=True)
 
 
 def latest_good_response_rows(responses: DataFrame, run_id: str) -> DataFrame:
@@ -65,7 +71,8 @@ def latest_good_response_rows(responses: DataFrame, run_id: str) -> DataFrame:
     good = decoded.where(ing.is_well_formed())
     newest = Window.partitionBy("city").orderBy(F.desc("requested_at"), F.desc("response_id"))
     latest = good.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
-    return ing.responses_to_rows(latest, run_id, keep_response_id=False)
+    work_dir(responses.sparkSession)
+    return ing.responses_to_rows(latest, run_id, keep_response_id=False).checkpoint(eager=True)
 
 
 def build_conform_raw(spark: SparkSession, base_dir: str, run_id: str | None = None,

@@ -22,18 +22,20 @@ from ..operators.staging import stage_daily
 from ..sources import tables
 
 
-def staging_from_raw(raw: DataFrame) -> DataFrame:
+def staging_from_raw(raw: DataFrame, partitions: int | None = None) -> DataFrame:
     """Staged rows, hash partitioned by city for the per-city steps downstream.
 
     Deduplication shuffles on ``(city, date)``, which spreads a busy city over many
     tasks; only the deduplicated rows (at most one per city and day) are then moved to
-    their city's partition.
+    their city's partition. With ``partitions`` the city partitioning has exactly that
+    many partitions, so partition ``i`` holds the cities with ``pmod(hash(city), n) = i``.
     """
-    return stage_daily(raw).repartition("city")
+    staged = stage_daily(raw)
+    return staged.repartition(partitions, "city") if partitions else staged.repartition("city")
 
 
-def metrics_from_raw(raw: DataFrame, codes: DataFrame) -> DataFrame:
-    return met.daily_metrics(cal.calendar_gap_fill(staging_from_raw(raw)), codes)
+def metrics_from_raw(raw: DataFrame, codes: DataFrame, partitions: int | None = None) -> DataFrame:
+    return met.daily_metrics(cal.calendar_gap_fill(staging_from_raw(raw, partitions)), codes)
 
 
 def build_staging_daily(spark: SparkSession, base_dir: str) -> DataFrame:

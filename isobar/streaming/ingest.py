@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -30,14 +30,12 @@ def _applied_batches(spark: SparkSession, table_dir: str) -> int:
 
 def apply_responses(stored: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The table after applying the responses in order, and the malformed 200 responses."""
-    decoded = ing.decode_responses(responses)
-    good = decoded.where(ing.is_well_formed())
+    decoded = ing.decode_responses(responses).withColumn("_ok", ing.is_well_formed()).checkpoint(eager=True)
+    good = decoded.where(F.col("_ok")).drop("_ok")
     malformed = responses.join(
-        decoded.where(~ing.is_well_formed()).select("response_id"), on="response_id", how="left_semi"
-    )
-    rows = ing.responses_to_rows(good).join(
-        good.select("response_id", "run_id", "requested_at"), on="response_id"
+        decoded.where(~F.col("_ok")).select("response_id"), on="response_id", how="left_semi"
     )
+    rows = ing.responses_to_rows(good, carry=("run_id", "requested_at"))
     ranges = rows.groupBy("response_id", "city").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
         F.first("requested_at").alias("requested_at"),
