@@ -80,9 +80,12 @@ def build_requests(locations: DataFrame, past_days: int = DEFAULT_PAST_DAYS,
 # -- responses ---------------------------------------------------------------------------
 
 def _decode(responses: DataFrame) -> DataFrame:
+    # The parsed body is produced by a generator (one element per row), so later filters
+    # on its fields stay above it and every body is parsed exactly once.
+    payload = F.from_json("body", _PAYLOAD_WITH_MALFORMED, {"columnNameOfCorruptRecord": _MALFORMED})
     parsed = responses.select(
         "response_id", "run_id", "city", "latitude", "longitude", "requested_at", "http_status",
-        F.from_json("body", _PAYLOAD_WITH_MALFORMED, {"columnNameOfCorruptRecord": _MALFORMED}).alias("_p"),
+        F.explode(F.array(payload)).alias("_p"),
     )
     valid = F.col(f"_p.{_MALFORMED}").isNull()
     return parsed.select(
@@ -129,7 +132,12 @@ def payload_shape_violations(decoded: DataFrame) -> DataFrame:
 
 def is_well_formed() -> Column:
     """True when no daily array is missing or misaligned with ``time``."""
-    return F.array_size(_shape_problems()) == 0
+    expected = F.array_size("time")
+    ok = F.lit(True)
+    for name in schemas.VARIABLE_NAMES:
+        bad = F.col(name).isNull() | (F.array_size(name) != expected)
+        ok = ok & ~F.coalesce(bad, F.lit(False))
+    return ok
 
 
 def responses_to_rows(decoded: DataFrame, run_id: str | None = None, keep_response_id: bool = True,
