@@ -32,6 +32,8 @@ CASES = [
     ("reconcile_counts", load_plans.build_reconcile_counts, ref.RECONCILE_COUNTS_SQL),
     ("audited_publish", load_plans.build_audited_publish, ref.AUDITED_PUBLISH_SQL),
     ("load_run_audit", load_plans.build_load_run_audit, ref.LOAD_RUN_AUDIT_SQL),
+    ("replay_landed_runs", load_plans.build_replay_landed_runs, ref.REPLAY_LANDED_RUNS_SQL),
+    ("daily_ingest_run", load_plans.build_daily_ingest_run, ref.DAILY_INGEST_RUN_SQL),
 ]
 
 

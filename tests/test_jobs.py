@@ -80,3 +80,15 @@ def test_fetch_retries_until_success(spark, sf001):
     assert sorted(r.http_status for r in out).count(200) == 3
     assert len({r.response_id for r in out}) == 9
     del calls
+
+
+def test_daily_ingest_run_publishes_on_clean_tables(spark, sf001, tmp_path):
+    from isobar.plans import load
+    from isobar.plans import reference_sql as ref
+
+    from .compare import assert_same
+
+    base = _clean_tables(spark, sf001, str(tmp_path / "tables"))
+    out = load.build_daily_ingest_run(spark, base)
+    assert out.count() != tables.read_daily_raw(spark, base).count()
+    assert_same(out, base, ref.DAILY_INGEST_RUN_SQL)
