@@ -51,17 +51,24 @@ def capture(versions: DataFrame, staged: DataFrame, captured_at: dt.datetime | C
     differs = F.lit(False)
     for c in TRACKED:
         differs = differs | null_safe_differs(F.col(f"_open.{c}"), F.col(f"_in.{c}"))
+    staged_row = F.col("_staged")
     has_open = F.col("_open").isNotNull()
     has_incoming = F.col("_in").isNotNull()
-    close_this = is_open & has_incoming & (F.col("valid_from") == F.col("_open.valid_from")) & differs
-    kept = both.where(~F.col("_staged")).select(
-        *[c for c in schemas.VERSION_COLUMNS if c != "valid_to"],
-        F.when(close_this, at).otherwise(F.col("valid_to")).alias("valid_to"),
+    close_this = (
+        ~staged_row & F.col("valid_to").isNull() & has_incoming
+        & (F.col("valid_from") == F.col("_open.valid_from")) & differs
     )
-    opened = both.where(F.col("_staged") & (~has_open | differs)).select(
-        *CAPTURED, at.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to")
+    # Every input row yields at most one output row: a stored version (closed if it is the
+    # newest open one and the staged row differs) or a staged row that opens a version.
+    out = both.where(~staged_row | ~has_open | differs).select(
+        *CAPTURED,
+        F.when(staged_row, at).otherwise(F.col("valid_from")).alias("valid_from"),
+        F.when(staged_row, F.lit(None).cast("timestamp"))
+        .when(close_this, at)
+        .otherwise(F.col("valid_to"))
+        .alias("valid_to"),
     )
-    return kept.unionByName(opened).select(*schemas.VERSION_COLUMNS)
+    return out.select(*schemas.VERSION_COLUMNS)
 
 
 def as_of(versions: DataFrame, moment: dt.datetime | Column) -> DataFrame:

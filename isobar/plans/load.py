@@ -144,26 +144,31 @@ def _read_progress(spark: SparkSession, progress_dir: str) -> list[str]:
     return json.loads(current.first()["applied"])
 
 
-def replay_runs(spark: SparkSession, responses: DataFrame, stored: DataFrame, state_dir: str) -> DataFrame:
+def replay_runs(spark: SparkSession, responses: DataFrame, stored: DataFrame, state_dir: str,
+                runs_per_write: int = 30) -> DataFrame:
     """Apply every landed run in order as range replacements, without gates.
 
-    After each run the table is written as a new version and the list of applied runs is
-    recorded, so a restart resumes after the last completed run and the lineage stays one
-    run long.
+    Runs are applied in groups of ``runs_per_write``: each group is computed in one pass
+    (equal to applying its runs one by one) and written as a new table version, and the list
+    of applied runs is recorded with it. A restart resumes after the last recorded group, and
+    the lineage never spans more than one group.
     """
     table_dir = os.path.join(state_dir, "table")
     progress_dir = os.path.join(state_dir, "progress")
     applied = _read_progress(spark, progress_dir)
     current = published.read_current(spark, table_dir) if applied else None
     table = current if current is not None else stored.select(*schemas.RAW_COLUMNS)
-    for run_id, last_at in landed_runs(responses):
-        if run_id in applied:
-            continue
-        rows = latest_good_response_rows(responses, run_id)
-        batch = ing.conform_raw(rows, run_id, last_at).drop("reject_reason")
-        version = published.publish(ld.replace_ranges(table, batch), table_dir)
+    pending = [(i, run, last) for i, (run, last) in enumerate(landed_runs(responses)) if run not in applied]
+    for start in range(0, len(pending), runs_per_write):
+        group = pending[start:start + runs_per_write]
+        rows = None
+        for rank, run_id, last_at in group:
+            batch = ing.conform_raw(latest_good_response_rows(responses, run_id), run_id, last_at)
+            batch = batch.drop("reject_reason").withColumn("_rank", F.lit(rank))
+            rows = batch if rows is None else rows.unionByName(batch)
+        version = published.publish(ld.replace_in_order(table, rows, "_rank", "_rank"), table_dir)
         table = spark.read.parquet(version)
-        applied.append(run_id)
+        applied.extend(run_id for _, run_id, _ in group)
         marker = spark.createDataFrame([(json.dumps(applied),)], "applied string")
         published.publish(marker.coalesce(1), progress_dir)
     return table

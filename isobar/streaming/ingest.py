@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import ingest as ing
-from ..operators.load import rows_outside
+from ..operators.load import replace_in_order
 from ..sources import published
 from .sources import read_stream
 
@@ -35,26 +35,14 @@ def apply_responses(stored: DataFrame, responses: DataFrame) -> tuple[DataFrame,
     malformed = responses.join(
         decoded.where(~F.col("_ok")).select("response_id"), on="response_id", how="left_semi"
     )
-    rows = ing.responses_to_rows(good, carry=("run_id", "requested_at"))
-    ranges = rows.groupBy("response_id", "city").agg(
-        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
-        F.first("requested_at").alias("requested_at"),
-    )
-    later = ranges.select(
-        F.col("city").alias("_c"), F.col("first_date").alias("_lo"), F.col("last_date").alias("_hi"),
-        F.col("requested_at").alias("_at"), F.col("response_id").alias("_id"),
-    )
-    covered_later = (
-        (F.col("city") == F.col("_c")) & F.col("date").between(F.col("_lo"), F.col("_hi"))
-        & (F.struct("requested_at", "response_id") < F.struct(F.col("_at"), F.col("_id")))
-    )
-    surviving = rows.join(F.broadcast(later), on=covered_later, how="left_anti")
-    batch = surviving.select(
+    rows = ing.responses_to_rows(good, carry=("run_id", "requested_at")).select(
         *[c for c in schemas.RAW_COLUMNS if c not in ("load_run_id", "loaded_at")],
-        F.col("run_id").alias("load_run_id"), F.col("requested_at").alias("loaded_at"),
+        F.col("run_id").alias("load_run_id"),
+        F.col("requested_at").alias("loaded_at"),
+        "response_id",
+        F.struct("requested_at", "response_id").alias("_order"),
     )
-    kept = rows_outside(stored.select(*schemas.RAW_COLUMNS), ranges)
-    return kept.unionByName(batch), malformed
+    return replace_in_order(stored, rows, "response_id", "_order"), malformed
 
 
 def start_response_ingest(spark: SparkSession, responses_path: str, initial: DataFrame, state_dir: str,

@@ -142,3 +142,20 @@ def test_conform_rejects_in_rule_order(spark):
     rows = rows.withColumn("weather_code", F.lit(None).cast("int"))
     out = ing.conform_raw(rows, "run", dt.datetime(2026, 1, 2)).collect()
     assert [r.reject_reason for r in out] == ["missing_required", "city_too_long", "timezone_too_long", None]
+
+
+@pytest.mark.parametrize("limit", [ld.RANGE_BROADCAST_LIMIT, 0])
+def test_replace_in_order_equals_sequential_loads(spark, limit):
+    stored = _raw(spark, [(c, d, 1.0) for c in "AB" for d in range(1, 10)])
+    first = _raw(spark, [("A", 2, 2.0), ("A", 6, 2.0), ("B", 3, 2.0)])
+    second = _raw(spark, [("A", 5, 3.0), ("A", 7, 3.0)])
+    third = _raw(spark, [("A", 1, 4.0), ("B", 9, 4.0)])
+    sequential = stored
+    for batch in (first, second, third):
+        sequential = ld.replace_ranges(sequential, batch)
+    rows = None
+    for rank, batch in enumerate((first, second, third)):
+        tagged = batch.withColumn("_rank", F.lit(rank))
+        rows = tagged if rows is None else rows.unionByName(tagged)
+    at_once = ld.replace_in_order(stored, rows, "_rank", "_rank", limit=limit)
+    assert sorted(map(repr, at_once.collect())) == sorted(map(repr, sequential.collect()))
