@@ -1,21 +1,23 @@
 """Type-2 version history of staged daily rows, and reports over it.
 
 A capture compares each staged row with its key's newest open version on five tracked
-columns, null-safely. Versions and staged rows are unioned and windowed by key, so the
-whole capture is one shuffle on ``weather_key`` with no join; a key holds at most a few
-dozen versions, so no window partition grows with the table.
+columns, null-safely. Everything per key is an aggregate combined map-side, never a window
+over a key's rows, so a key with very many versions (or copies of one version) is never
+gathered into a single task.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import null_safe_differs
+from .lookup import is_small
 
+CLOSE_BROADCAST_LIMIT = 200_000
 TRACKED = ("temp_max_c", "temp_min_c", "temp_mean_c", "precipitation_mm", "is_forecast")
 CAPTURED = ("weather_key", "city", "date", "temp_max_c", "temp_min_c", "temp_mean_c",
             "precipitation_mm", "is_forecast", "loaded_at")
@@ -25,50 +27,47 @@ def _ts(value: dt.datetime | Column) -> Column:
     return value if isinstance(value, Column) else F.lit(value).cast("timestamp")
 
 
-def capture(versions: DataFrame, staged: DataFrame, captured_at: dt.datetime | Column) -> DataFrame:
+def capture(versions: DataFrame, staged: DataFrame, captured_at: dt.datetime | Column,
+            broadcast_limit: int = CLOSE_BROADCAST_LIMIT) -> DataFrame:
     """The whole history after capturing ``staged`` at ``captured_at``.
 
     A staged key without an open version gets a new open version. When the newest open
     version differs in a tracked column it is closed at the capture time and a new version
     opens. Otherwise nothing changes. Closed versions, other open versions and keys absent
     from staging are kept as they are, so capturing the same rows twice adds nothing.
+
+    The newest open version per key is an aggregate (combined map-side, so a key with many
+    versions or copies never lands whole in one task); comparing it with the staged row is a
+    join of two one-row-per-key tables. The stored history is only touched to close the
+    versions that changed: a broadcast when they are few, else a join on
+    ``(weather_key, valid_from)`` that adaptive execution splits if a key is skewed.
     """
     at = _ts(captured_at)
-    old = versions.select(*schemas.VERSION_COLUMNS, F.lit(False).alias("_staged"))
-    new = staged.select(
-        *CAPTURED,
-        F.lit(None).cast("timestamp").alias("valid_from"),
-        F.lit(None).cast("timestamp").alias("valid_to"),
-        F.lit(True).alias("_staged"),
-    )
-    key = Window.partitionBy("weather_key")
-    is_open = ~F.col("_staged") & F.col("valid_to").isNull()
-    newest_open = F.max_by(F.struct(*TRACKED, F.col("valid_from")), F.when(is_open, F.col("valid_from")))
-    incoming = F.max(F.when(F.col("_staged"), F.struct(*TRACKED)))
-    both = old.unionByName(new).select(
-        "*", newest_open.over(key).alias("_open"), incoming.over(key).alias("_in")
+    open_newest = (
+        versions.where(F.col("valid_to").isNull())
+        .groupBy("weather_key")
+        .agg(F.max_by(F.struct(*TRACKED, "valid_from"), F.col("valid_from")).alias("_open"))
     )
+    incoming = staged.select(*CAPTURED)
+    decided = incoming.join(open_newest, on="weather_key", how="left")
     differs = F.lit(False)
     for c in TRACKED:
-        differs = differs | null_safe_differs(F.col(f"_open.{c}"), F.col(f"_in.{c}"))
-    staged_row = F.col("_staged")
-    has_open = F.col("_open").isNotNull()
-    has_incoming = F.col("_in").isNotNull()
-    close_this = (
-        ~staged_row & F.col("valid_to").isNull() & has_incoming
-        & (F.col("valid_from") == F.col("_open.valid_from")) & differs
+        differs = differs | null_safe_differs(F.col(f"_open.{c}"), F.col(c))
+    decided = decided.withColumn("_opens", F.col("_open").isNull() | differs)
+    opened = decided.where("_opens").select(
+        *CAPTURED, at.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to")
     )
-    # Every input row yields at most one output row: a stored version (closed if it is the
-    # newest open one and the staged row differs) or a staged row that opens a version.
-    out = both.where(~staged_row | ~has_open | differs).select(
-        *CAPTURED,
-        F.when(staged_row, at).otherwise(F.col("valid_from")).alias("valid_from"),
-        F.when(staged_row, F.lit(None).cast("timestamp"))
-        .when(close_this, at)
-        .otherwise(F.col("valid_to"))
-        .alias("valid_to"),
+    closing = decided.where(F.col("_opens") & F.col("_open").isNotNull()).select(
+        F.col("weather_key").alias("_key"), F.col("_open.valid_from").alias("_from"), F.lit(True).alias("_close")
     )
-    return out.select(*schemas.VERSION_COLUMNS)
+    if is_small(closing, broadcast_limit):
+        closing = F.broadcast(closing)
+    match = (F.col("weather_key") == F.col("_key")) & (F.col("valid_from") == F.col("_from"))
+    kept = versions.join(closing, on=match, how="left").select(
+        *[c for c in schemas.VERSION_COLUMNS if c != "valid_to"],
+        F.when(F.col("_close") & F.col("valid_to").isNull(), at).otherwise(F.col("valid_to")).alias("valid_to"),
+    )
+    return kept.unionByName(opened).select(*schemas.VERSION_COLUMNS)
 
 
 def as_of(versions: DataFrame, moment: dt.datetime | Column) -> DataFrame:
@@ -122,19 +121,19 @@ def observed_restatements(versions: DataFrame) -> DataFrame:
 def forecast_accuracy(versions: DataFrame) -> DataFrame:
     """Forecast error against each key's final observation, per city and lead time.
 
-    A window per key attaches the observation to every forecast version; the grouping by
-    ``(city, lead_days)`` is then combined map-side before its shuffle.
+    The observation per key is an aggregate (combined map-side) joined back to the forecast
+    versions; the grouping by ``(city, lead_days)`` is combined map-side before its shuffle.
     """
-    key = Window.partitionBy("weather_key")
-    observation = F.max_by(
-        F.struct("temp_mean_c", "temp_max_c", "precipitation_mm"),
-        F.when(~F.col("is_forecast"), F.struct("valid_from", "loaded_at")),
+    observed = (
+        versions.where(~F.col("is_forecast"))
+        .groupBy("weather_key")
+        .agg(F.max_by(F.struct("temp_mean_c", "temp_max_c", "precipitation_mm"),
+                      F.struct("valid_from", "loaded_at")).alias("_obs"))
+    )
+    forecasts = versions.where(F.col("is_forecast")).select(
+        "weather_key", "city", "date", "loaded_at", "temp_mean_c", "temp_max_c", "precipitation_mm"
     )
-    paired = versions.select(
-        "city", "date", "is_forecast", "loaded_at", "temp_mean_c", "temp_max_c", "precipitation_mm",
-        observation.over(key).alias("_obs"),
-        F.max(F.when(~F.col("is_forecast"), F.lit(1))).over(key).alias("_has_obs"),
-    ).where(F.col("is_forecast") & (F.col("_has_obs") == 1))
+    paired = forecasts.join(observed, on="weather_key", how="inner")
     lead = F.datediff(F.col("date"), F.to_date("loaded_at")).cast("int")
     err = F.col("temp_mean_c") - F.col("_obs.temp_mean_c")
     return paired.groupBy("city", lead.alias("lead_days")).agg(

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,11 +41,12 @@ def location_violations(locations: DataFrame, min_locations: int = MIN_LOCATIONS
     loc = locations.select("city", "latitude", "longitude")
     lat, lon, city = F.col("latitude"), F.col("longitude"), F.col("city")
     empty = loc.where(city.isNull() | (city == "")).withColumn("rule", F.lit("empty_name"))
-    same_name = Window.partitionBy("city")
-    duplicate = (
-        loc.withColumn("_n", F.count(F.lit(1)).over(same_name))
-        .where(F.col("_n") > 1)
-        .select("city", "latitude", "longitude", F.lit("duplicate_name").alias("rule"))
+    repeated = (
+        loc.groupBy("city").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        .select(F.col("city").alias("_name"))
+    )
+    duplicate = loc.join(repeated, on=loc["city"].eqNullSafe(F.col("_name")), how="left_semi").select(
+        "city", "latitude", "longitude", F.lit("duplicate_name").alias("rule")
     )
     bad = loc.where(
         lat.isNull() | lon.isNull() | ~lat.between(-90.0, 90.0) | ~lon.between(-180.0, 180.0)

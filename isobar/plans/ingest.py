@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ingest as ing
@@ -69,8 +69,10 @@ def latest_good_response_rows(responses: DataFrame, run_id: str) -> DataFrame:
     """Rows of each city's latest well-formed 200 response within one run."""
     decoded = ing.decode_responses(responses.where(F.col("run_id") == run_id))
     good = decoded.where(ing.is_well_formed())
-    newest = Window.partitionBy("city").orderBy(F.desc("requested_at"), F.desc("response_id"))
-    latest = good.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
+    newest = good.groupBy("city").agg(
+        F.max_by("response_id", F.struct("requested_at", "response_id")).alias("response_id")
+    )
+    latest = good.join(newest, on=["city", "response_id"], how="left_semi")
     work_dir(responses.sparkSession)
     return ing.responses_to_rows(latest, run_id, keep_response_id=False).checkpoint(eager=True)
 
