@@ -1,13 +1,13 @@
 """Incremental rebuild of the daily metrics after a load.
 
 A city's metrics depend only on that city's raw rows, so after a load only the cities the
-batch touched need recomputing. The metrics table is laid out in hash buckets of cities
-(``city_bucket``, a Parquet partition column); a refresh recomputes the touched cities,
-carries the untouched cities of the same buckets over, and overwrites just those bucket
-partitions with dynamic partition overwrite. Partition pruning keeps every other bucket
-unread and unwritten. A bucket folder is replaced as a whole, but the set of buckets is not
-replaced atomically: readers that need a consistent table across a refresh should read a
-published copy.
+batch touched need recomputing. The metrics table is stored as immutable bucket folders
+(cities hashed into ``buckets``) plus a manifest per table version naming the folder of
+every bucket. A refresh recomputes the touched cities, carries the untouched cities of the
+same buckets over, writes new folders for just those buckets, and publishes a manifest that
+points the other buckets at their existing folders. Nothing is overwritten or deleted, a
+refresh becomes visible atomically when its manifest is complete, and partition pruning by
+bucket keeps every untouched bucket unread.
 """
 
 from __future__ import annotations
@@ -35,44 +35,76 @@ def city_bucket(buckets: int) -> F.Column:
     return F.pmod(F.hash("city"), F.lit(buckets)).cast("int")
 
 
+def _write_buckets(spark: SparkSession, metrics: DataFrame, table_dir: str, buckets: int) -> dict[int, str]:
+    """Write rows into new bucket folders; returns bucket -> folder for the buckets written."""
+    write_dir = os.path.join(table_dir, "data", published.unique_name("w"))
+    (metrics.withColumn("city_bucket", city_bucket(buckets))
+     .write.mode("errorifexists").partitionBy("city_bucket").parquet(write_dir))
+    written = {}
+    for folder in _bucket_folders(spark, write_dir):
+        written[int(folder.rsplit("city_bucket=", 1)[1])] = folder
+    return written
+
+
+def _bucket_folders(spark: SparkSession, write_dir: str) -> list[str]:
+    fs, root, _ = published._fs(spark, write_dir)
+    return [s.getPath().toString() for s in fs.listStatus(root)
+            if s.isDirectory() and s.getPath().getName().startswith("city_bucket=")]
+
+
+def _publish_manifest(spark: SparkSession, table_dir: str, folders: dict[int, str], buckets: int) -> None:
+    rows = [(b, path, buckets) for b, path in sorted(folders.items())]
+    manifest = spark.createDataFrame(rows, "city_bucket int, path string, buckets int").coalesce(1)
+    published.publish(manifest, os.path.join(table_dir, "manifest"))
+
+
+def _current_manifest(spark: SparkSession, table_dir: str) -> tuple[dict[int, str], int | None]:
+    current = published.read_current(spark, os.path.join(table_dir, "manifest"))
+    if current is None:
+        return {}, None
+    rows = current.collect()
+    return {r.city_bucket: r.path for r in rows}, (rows[0].buckets if rows else None)
+
+
 def write_metrics_table(raw: DataFrame, codes: DataFrame, table_dir: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Build and write the whole metrics table, one file per city bucket.
+    """Build the whole metrics table and publish it as the table's first version.
 
     The metrics are computed over a city partitioning with exactly ``buckets`` partitions,
-    so each task holds one bucket and the partitioned write needs no extra shuffle.
+    so each task holds one bucket and the bucketed write needs no extra shuffle.
     """
-    metrics = metrics_from_raw(raw, codes, buckets)
-    (metrics.withColumn("city_bucket", city_bucket(buckets))
-     .write.mode("overwrite").partitionBy("city_bucket").parquet(table_dir))
+    spark = raw.sparkSession
+    folders = _write_buckets(spark, metrics_from_raw(raw, codes, buckets), table_dir, buckets)
+    _publish_manifest(spark, table_dir, folders, buckets)
 
 
 def read_metrics_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select(*schemas.METRICS_COLUMNS)
+    """The newest published version of a bucketed metrics table."""
+    folders, _ = _current_manifest(spark, table_dir)
+    return spark.read.parquet(*folders.values()).select(*schemas.METRICS_COLUMNS)
 
 
 def refresh_cities(spark: SparkSession, table_dir: str, raw: DataFrame, codes: DataFrame,
-                   touched: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Recompute the metrics of the ``touched`` cities from ``raw`` and rewrite their buckets."""
+                   touched: DataFrame) -> None:
+    """Recompute the ``touched`` cities from ``raw`` and publish a version with new buckets for them."""
+    folders, buckets = _current_manifest(spark, table_dir)
+    if buckets is None:
+        raise ValueError(f"no published metrics table in {table_dir}")
     cities = touched.select("city").distinct().withColumn("city_bucket", city_bucket(buckets))
     if is_small(cities, TOUCHED_BROADCAST_LIMIT):
         cities = F.broadcast(cities)
-    bucket_ids = [r.city_bucket for r in cities.select("city_bucket").distinct().collect()]
+    bucket_ids = sorted(r.city_bucket for r in cities.select("city_bucket").distinct().collect())
     if not bucket_ids:
         return
     fresh = metrics_from_raw(raw.join(cities.select("city"), on="city", how="left_semi"), codes, buckets)
-    existing = spark.read.parquet(table_dir).where(F.col("city_bucket").isin(bucket_ids))
-    carried = existing.join(cities.select("city"), on="city", how="left_anti").select(
-        *schemas.METRICS_COLUMNS, "city_bucket"
-    )
-    # Cut the lineage to the folders about to be overwritten before writing into them.
-    carried = carried.checkpoint(eager=True)
-    rebuilt = fresh.withColumn("city_bucket", city_bucket(buckets)).unionByName(carried)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rebuilt.write.mode("overwrite").partitionBy("city_bucket").parquet(table_dir)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    old_paths = [folders[b] for b in bucket_ids if b in folders]
+    rebuilt = fresh
+    if old_paths:
+        carried = spark.read.parquet(*old_paths).join(cities.select("city"), on="city", how="left_anti")
+        rebuilt = fresh.unionByName(carried.select(*schemas.METRICS_COLUMNS))
+    written = _write_buckets(spark, rebuilt, table_dir, buckets)
+    updated = {b: p for b, p in folders.items() if b not in bucket_ids}
+    updated.update(written)
+    _publish_manifest(spark, table_dir, updated, buckets)
 
 
 def build_incremental_metrics_refresh(spark: SparkSession, base_dir: str, run_id: str | None = None,
@@ -86,7 +118,7 @@ def build_incremental_metrics_refresh(spark: SparkSession, base_dir: str, run_id
     run, stamp = run_defaults(responses, run_id, loaded_at)
     raw = tables.read_daily_raw(spark, base_dir)
     codes = tables.read_condition_codes(spark, base_dir)
-    table_dir = os.path.join(published.fresh_state_dir(work_dir(spark), "daily_metrics"), "table")
+    table_dir = published.fresh_state_dir(work_dir(spark), "daily_metrics")
     write_metrics_table(raw, codes, table_dir)
     batch = run_batch(responses, run, stamp)
     refresh_cities(spark, table_dir, ld.replace_ranges(raw, batch), codes, batch.select("city"))

@@ -50,3 +50,21 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
 def fresh_state_dir(root: str, name: str) -> str:
     """A new folder name for the state of one job run below ``root``."""
     return f"{root.rstrip('/')}/{name}/state-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def complete_children(spark: SparkSession, folder: str) -> list[str]:
+    """Sub-folders of ``folder`` that hold a finished Spark write (a ``_SUCCESS`` marker)."""
+    fs, root, jvm = _fs(spark, folder)
+    if not fs.exists(root):
+        return []
+    done = []
+    for status in fs.listStatus(root):
+        p = status.getPath()
+        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
+            done.append(p.toString())
+    return sorted(done)
+
+
+def unique_name(prefix: str) -> str:
+    """A folder name that sorts by creation time and is never reused."""
+    return f"{prefix}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -3,9 +3,10 @@
 The stream keeps, per ``(city, date)``, the most recently loaded row in Spark's state
 store (the same ordering as staging: ``loaded_at``, then precipitation, then run id), so a
 late load never loses to an older one and a replayed file changes nothing. Each micro-batch
-emits the keys it updated; they are appended, named by batch id, to an update log, which
-makes a restarted batch overwrite its own output instead of adding to it. The view reads the
-log, keeps the latest row per key, and takes each city's newest observed day.
+emits the keys it updated; each attempt is written to its own folder of an update log, so
+nothing is ever overwritten, and a replayed batch only repeats rows the view already takes
+the latest of. The view reads the completed attempts, keeps the latest row per key, and
+takes each city's newest observed day.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions import impute_mean
 from ..operators.dedup import DEFAULT_ORDER
+from ..sources import published
 from .sources import read_stream
 
 VIEW_COLUMNS = ("city", "date", "temp_mean_c", "precipitation_mm", "weather_code", "loaded_at")
@@ -39,7 +41,8 @@ def start_conditions_stream(spark: SparkSession, raw_path: str, state_dir: str,
     updates_dir = os.path.join(state_dir, "updates")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(updates_dir, f"batch={batch_id:012d}"))
+        attempt = published.unique_name(f"batch-{batch_id:012d}")
+        batch.write.mode("errorifexists").parquet(os.path.join(updates_dir, attempt))
 
     stream = read_stream(spark, raw_path, schemas.RAW, files_per_trigger)
     return (
@@ -73,7 +76,21 @@ def run_conditions_stream(spark: SparkSession, raw_path: str, state_dir: str) ->
         query.processAllAvailable()
     finally:
         query.stop()
-    return conditions_view(spark.read.parquet(os.path.join(state_dir, "updates")))
+    return read_conditions(spark, state_dir)
+
+
+def read_conditions(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The current-conditions view from every completed micro-batch output.
+
+    A micro-batch replayed after a restart writes a second, identical attempt; taking the
+    latest row per key makes repeats harmless.
+    """
+    attempts = published.complete_children(spark, os.path.join(state_dir, "updates"))
+    schema = "city string, date date, _row struct<loaded_at: timestamp, precipitation_mm: double, " \
+             "load_run_id: string, temp_max_c: double, temp_min_c: double, temp_mean_c: double, " \
+             "weather_code: int, is_forecast: boolean>"
+    updates = spark.read.parquet(*attempts) if attempts else spark.createDataFrame([], schema)
+    return conditions_view(updates)
 
 
 def batch_conditions(staged: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ range replacement in ``requested_at`` order: a response's row survives unless a
 response of the same city in the batch covers its date, and a stored row survives unless
 any response of its city covers it. The new table is published as a version named by the
 micro-batch id, so a batch that is replayed after a restart is recognised and skipped:
-nothing is skipped or applied twice. Malformed responses go to a quarantine folder.
+nothing is skipped or applied twice. Malformed responses go to a quarantine folder. Every
+write goes to a new folder; nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from .sources import read_stream
 
 def _applied_batches(spark: SparkSession, table_dir: str) -> int:
     versions = published.complete_versions(spark, table_dir)
-    ids = [int(v.rsplit("batch-", 1)[1]) for v in versions if "batch-" in v]
+    ids = [int(v.rsplit("v-batch-", 1)[1].split("-")[0]) for v in versions if "v-batch-" in v]
     return max(ids) if ids else -1
 
 
@@ -57,9 +58,9 @@ def start_response_ingest(spark: SparkSession, responses_path: str, initial: Dat
         current = published.read_current(spark, table_dir)
         stored = current if current is not None else initial
         table, malformed = apply_responses(stored, batch)
-        malformed.write.mode("overwrite").parquet(os.path.join(quarantine_dir, f"batch={batch_id:012d}"))
-        version = f"{table_dir}/v-batch-{batch_id:012d}"
-        table.write.mode("overwrite").parquet(version)
+        attempt = published.unique_name(f"batch-{batch_id:012d}")
+        malformed.write.mode("errorifexists").parquet(os.path.join(quarantine_dir, attempt))
+        table.write.mode("errorifexists").parquet(os.path.join(table_dir, f"v-{attempt}"))
 
     stream = read_stream(spark, responses_path, schemas.API_RESPONSES, files_per_trigger)
     return (

@@ -52,3 +52,21 @@ def test_incremental_equals_full_rebuild(spark, request, folder):
     base = request.getfixturevalue(folder)
     assert_same(incremental.build_incremental_metrics_refresh(spark, base), base,
                 ref.INCREMENTAL_METRICS_REFRESH_SQL)
+
+
+def test_refresh_rewrites_only_touched_buckets(spark, sf001, tmp_path):
+    raw = tables.read_daily_raw(spark, sf001)
+    codes = tables.read_condition_codes(spark, sf001)
+    table = str(tmp_path / "metrics")
+    incremental.write_metrics_table(raw, codes, table, buckets=16)
+    before, _ = incremental._current_manifest(spark, table)
+    one_city = raw.select("city").distinct().orderBy("city").limit(1)
+    incremental.refresh_cities(spark, table, raw, codes, one_city)
+    after, _ = incremental._current_manifest(spark, table)
+    changed = [b for b in after if after[b] != before.get(b)]
+    assert len(changed) == 1
+    assert set(before) == set(after)
+    full = sorted(map(repr, incremental.read_metrics_table(spark, table).collect()))
+    from isobar.plans.models import metrics_from_raw
+
+    assert full == sorted(map(repr, metrics_from_raw(raw, codes).collect()))
