@@ -84,24 +84,40 @@ def unique_report(models: ModelSet) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _counts(df: DataFrame, tests: list[tuple[str, F.Column]]) -> DataFrame:
+    """``(check_name, failures)`` for several row-level tests in one pass over ``df``."""
+    packed = [F.struct(F.lit(name).alias("check_name"), F.count_if(cond).alias("failures")) for name, cond in tests]
+    return df.agg(F.array(*packed).alias("_t")).select(F.inline("_t"))
+
+
 def suite_report(models: ModelSet) -> DataFrame:
-    """All 22 tests as ``(check_name, failures, passed)``, always 22 rows."""
-    not_null = not_null_report(models).select(
-        F.concat(F.lit("not_null:"), F.col("model"), F.lit("."), F.col("column_name")).alias("check_name"),
-        F.col("failing_rows").alias("failures"),
-    )
+    """All 22 tests as ``(check_name, failures, passed)``, always 22 rows.
+
+    Row-level tests (not-null and the rule checks) are counted together in one pass per
+    model; each uniqueness test is one grouping; coverage is one anti join.
+    """
+    rules = {
+        "staging_daily": [("temp_min_not_above_max", F.col("temp_min_c") > F.col("temp_max_c"))],
+        "daily_metrics": [
+            ("rainfall_consistent",
+             (F.col("precipitation_mm") < 0) | (F.col("precip_rolling_7d_mm") < 0)
+             | (F.col("precip_rolling_30d_mm") < F.col("precip_rolling_7d_mm"))),
+            ("dry_spell_consistent",
+             (F.col("is_wet_day") & (F.col("dry_spell_length_days") != 0))
+             | (~F.col("is_wet_day") & (F.col("dry_spell_length_days") < 1))),
+        ],
+    }
+    per_model = []
+    for model, columns in NOT_NULL_TESTS:
+        tests = [(f"not_null:{model}.{c}", F.col(c).isNull()) for c in columns]
+        per_model.append(_counts(models.frame(model), tests + rules.get(model, [])))
     unique = [
         q.count_rows(f"unique:{m}.{c}", q.repeated_values(m, models.frame(m), c)) for m, c in UNIQUE_TESTS
     ]
-    rules = [
-        q.count_rows("temp_min_not_above_max", q.temperature_order_violations(models.staging_daily)),
-        q.count_rows("rainfall_consistent", q.rainfall_violations(models.daily_metrics)),
-        q.count_rows("dry_spell_consistent", q.dry_spell_violations(models.daily_metrics)),
-        q.count_rows(
-            "every_city_summarized", q.coverage_violations(models.daily_metrics, models.city_summary)
-        ),
-    ]
-    report = reduce(DataFrame.unionByName, [not_null, *unique, *rules])
+    coverage = q.count_rows(
+        "every_city_summarized", q.coverage_violations(models.daily_metrics, models.city_summary)
+    )
+    report = reduce(DataFrame.unionByName, [*per_model, *unique, coverage])
     return report.select(*q.as_suite_row(F.col("check_name"), F.col("failures")))
 
 
