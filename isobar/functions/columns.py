@@ -24,8 +24,13 @@ def round_half_away(c: Column | str, digits: int = 2) -> Column:
     Written as sign, floor and scale so it gives the same double on any engine that
     follows IEEE arithmetic, and never returns negative zero. Null stays null.
     """
-    x = _col(c)
     scale = float(10**digits)
+    if isinstance(c, str):
+        # One SQL expression is built in a single call instead of one call per operator.
+        x = "`" + c.replace("`", "``") + "`"
+        up = f"(CAST(floor(abs({x}) * {scale!r} + {0.5 + HALF_NUDGE!r}) AS DOUBLE) / {scale!r})"
+        return F.expr(f"(CASE WHEN {x} < 0 THEN -{up} ELSE {up} END + 0.0D)")
+    x = c
     up = F.floor(F.abs(x) * scale + (0.5 + HALF_NUDGE)).cast("double") / scale
     return F.when(x < 0, -up).otherwise(up) + F.lit(0.0)
 
