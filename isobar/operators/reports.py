@@ -88,3 +88,34 @@ def observed_temperature_quantiles(staged: DataFrame, accuracy: int = QUANTILE_A
         "city", "observed_days",
         F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90"),
     )
+
+
+def monthly_climatology(staged: DataFrame) -> DataFrame:
+    """Per city and calendar month, the observed climate over all years.
+
+    Observed staged rows only. Averages are rounded to 2 decimals; the wet-day share is the
+    fraction of days with known precipitation that were wet, rounded to 3 decimals. One
+    grouping, combined map-side, so a city of any size is summarised before the shuffle.
+    """
+    from ..functions import round_half_away
+
+    obs = staged.where(~F.col("is_forecast"))
+    per_month = obs.groupBy("city", F.month("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("observed_days"),
+        F.avg("temp_mean_c").alias("_avg_mean"),
+        F.max("temp_max_c").alias("max_temp_c"),
+        F.min("temp_min_c").alias("min_temp_c"),
+        F.avg("precipitation_mm").alias("_avg_precip"),
+        F.count_if(F.col("is_wet_day")).alias("_wet"),
+        F.count("is_wet_day").alias("_known"),
+    )
+    return per_month.select(
+        "city",
+        F.col("month").cast("int").alias("month"),
+        "observed_days",
+        round_half_away(F.col("_avg_mean")).alias("avg_temp_mean_c"),
+        "max_temp_c",
+        "min_temp_c",
+        round_half_away(F.col("_avg_precip")).alias("avg_daily_precip_mm"),
+        round_half_away(F.try_divide(F.col("_wet"), F.col("_known")), 3).alias("wet_day_share"),
+    )

@@ -61,3 +61,8 @@ def build_chart_filtered(spark: SparkSession, base_dir: str, name: str = "chart_
 
 def build_dashboard_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return charts.dashboard_series(build_daily_metrics(spark, base_dir))
+
+
+def build_city_month_climatology(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city and calendar month: observed days, average mean, extremes, rain and wet share."""
+    return rep.monthly_climatology(build_staging_daily(spark, base_dir))

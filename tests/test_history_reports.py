@@ -30,6 +30,7 @@ CASES = [
     ("chart_dry_spell", reports.build_chart_dry_spell, ref.CHART_DRY_SPELL_SQL),
     ("chart_filtered", reports.build_chart_filtered, ref.CHART_FILTERED_SQL),
     ("dashboard_series", reports.build_dashboard_series, ref.DASHBOARD_SERIES_SQL),
+    ("city_month_climatology", reports.build_city_month_climatology, ref.CITY_MONTH_CLIMATOLOGY_SQL),
 ]
 
 
