@@ -61,9 +61,10 @@ def audited_load(spark: SparkSession, stored: DataFrame, batch: DataFrame, table
                  batch_key_check: bool = False) -> LoadOutcome:
     """Replace ranges, then publish only if the batch is non-empty and every gate passes.
 
-    The candidate is written once as a staged version (so the gates and the publication
-    read the same rows without recomputing the load); it becomes visible only by being the
-    newest completed version. On any failure the stored table is returned unchanged.
+    The candidate is written once, as a staged (not yet visible) version of the table, so
+    the gates and the publication read the same rows without recomputing the load; passing
+    every gate commits it without copying. On any failure the stored table is returned
+    unchanged and the staged version is never visible.
     """
     if batch.isEmpty():
         return LoadOutcome(stored, False, "non_empty_batch", "the batch has no rows")
@@ -71,9 +72,8 @@ def audited_load(spark: SparkSession, stored: DataFrame, batch: DataFrame, table
         sample = q.first_keys(q.duplicate_keys(batch), ("city", "date"))
         if sample:
             return LoadOutcome(stored, False, "batch_keys", f"repeated batch keys, first: {sample}")
-    staged_dir = os.path.join(table_dir, "_candidates")
-    candidate_path = published.publish(ld.replace_ranges(stored, batch), staged_dir)
-    candidate = stored.sparkSession.read.parquet(candidate_path)
+    candidate_path = published.stage(ld.replace_ranges(stored, batch), table_dir)
+    candidate = spark.read.parquet(candidate_path)
     sample = q.first_keys(q.duplicate_keys(candidate), ("city", "date"))
     if sample:
         return LoadOutcome(stored, False, "duplicate_keys", f"duplicate keys, first {len(sample)}: {sample}")
@@ -81,8 +81,8 @@ def audited_load(spark: SparkSession, stored: DataFrame, batch: DataFrame, table
     bad = [tuple(r) for r in mismatched.orderBy("city").limit(5).collect()]
     if bad:
         return LoadOutcome(stored, False, "count_reconciliation", f"count mismatch, first: {bad}")
-    version = published.publish(candidate, table_dir)
-    return LoadOutcome(spark.read.parquet(version), True)
+    published.commit(spark, candidate_path)
+    return LoadOutcome(candidate, True)
 
 
 def build_audited_publish(spark: SparkSession, base_dir: str, run_id: str | None = None,

@@ -1,9 +1,11 @@
 """Atomic publication of whole tables on plain files.
 
 A table is a folder of immutable versions. Each write goes to a new version folder; the
-folder only counts once Spark's ``_SUCCESS`` marker is in it, and readers take the newest
-counted version. A failed or interrupted write therefore leaves the previous version in
-place, and nothing in between is ever visible. Version names sort by creation time.
+folder only counts once it holds Spark's ``_SUCCESS`` marker and a ``_COMMITTED`` marker
+written after it, and readers take the newest counted version. A write can be staged
+first (written but not committed), audited, and then committed without being copied. A
+failed or interrupted write, or a staged version that fails its audit, is never visible.
+Version names sort by creation time.
 """
 
 from __future__ import annotations
@@ -20,8 +22,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+COMMITTED = "_COMMITTED"
+
+
 def complete_versions(spark: SparkSession, table_dir: str) -> list[str]:
-    """Completed version folders of a published table, oldest first."""
+    """Committed version folders of a published table, oldest first."""
     fs, root, jvm = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
@@ -29,18 +34,31 @@ def complete_versions(spark: SparkSession, table_dir: str) -> list[str]:
     for status in fs.listStatus(root):
         p = status.getPath()
         if status.isDirectory() and p.getName().startswith("v-"):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
+            done = fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
+            if done and fs.exists(jvm.org.apache.hadoop.fs.Path(p, COMMITTED)):
                 names.append(p.toString())
     return sorted(names)
 
 
-def publish(df: DataFrame, table_dir: str) -> str:
-    """Write ``df`` as a new version of the table and return the version's path."""
+def stage(df: DataFrame, table_dir: str) -> str:
+    """Write ``df`` as a new, not yet visible version of the table; returns its path."""
     version = f"{table_dir.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(version)
     return version
 
 
+def commit(spark: SparkSession, version: str) -> str:
+    """Make a staged version visible to readers."""
+    fs, path, jvm = _fs(spark, version)
+    fs.create(jvm.org.apache.hadoop.fs.Path(path, COMMITTED), False).close()
+    return version
+
+
+def publish(df: DataFrame, table_dir: str) -> str:
+    """Write ``df`` as a new version of the table, visible once complete; returns its path."""
+    return commit(df.sparkSession, stage(df, table_dir))
+
+
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The newest completed version, or None when nothing has been published."""
     versions = complete_versions(spark, table_dir)
@@ -68,3 +86,9 @@ def complete_children(spark: SparkSession, folder: str) -> list[str]:
 def unique_name(prefix: str) -> str:
     """A folder name that sorts by creation time and is never reused."""
     return f"{prefix}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish_as(df: DataFrame, version: str) -> str:
+    """Write and commit ``df`` at an explicit new version path (it must not exist)."""
+    df.write.mode("errorifexists").parquet(version)
+    return commit(df.sparkSession, version)

@@ -47,8 +47,12 @@ def apply_responses(stored: DataFrame, responses: DataFrame) -> tuple[DataFrame,
 
 
 def start_response_ingest(spark: SparkSession, responses_path: str, initial: DataFrame, state_dir: str,
-                          files_per_trigger: int = 1):
-    """Start the ingest stream over landed responses; returns the running query."""
+                          files_per_trigger: int = 1000):
+    """Start the ingest stream over landed responses; returns the running query.
+
+    Each micro-batch rewrites the table once, however many responses it holds, so the
+    trigger takes up to ``files_per_trigger`` landed files at a time.
+    """
     table_dir = os.path.join(state_dir, "table")
     quarantine_dir = os.path.join(state_dir, "quarantine")
 
@@ -60,7 +64,7 @@ def start_response_ingest(spark: SparkSession, responses_path: str, initial: Dat
         table, malformed = apply_responses(stored, batch)
         attempt = published.unique_name(f"batch-{batch_id:012d}")
         malformed.write.mode("errorifexists").parquet(os.path.join(quarantine_dir, attempt))
-        table.write.mode("errorifexists").parquet(os.path.join(table_dir, f"v-{attempt}"))
+        published.publish_as(table, os.path.join(table_dir, f"v-{attempt}"))
 
     stream = read_stream(spark, responses_path, schemas.API_RESPONSES, files_per_trigger)
     return (

@@ -159,3 +159,16 @@ def test_replace_in_order_equals_sequential_loads(spark, limit):
         rows = tagged if rows is None else rows.unionByName(tagged)
     at_once = ld.replace_in_order(stored, rows, "_rank", "_rank", limit=limit)
     assert sorted(map(repr, at_once.collect())) == sorted(map(repr, sequential.collect()))
+
+
+def test_staged_version_is_invisible_until_committed(spark, tmp_path):
+    from isobar.sources import published
+
+    table = str(tmp_path / "t")
+    first = published.publish(spark.range(3), table)
+    staged = published.stage(spark.range(5), table)
+    assert published.read_current(spark, table).count() == 3
+    published.commit(spark, staged)
+    assert published.complete_versions(spark, table)[-1].endswith(staged.rsplit("/", 1)[1])
+    assert published.read_current(spark, table).count() == 5
+    assert first != staged
