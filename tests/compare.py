@@ -14,7 +14,8 @@ TABLES = ("daily_raw", "condition_codes", "api_responses", "locations", "daily_v
 
 def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A zone with daylight saving, so any statement that depends on the session zone fails.
+    con.execute("SET TimeZone = 'America/New_York'")
     for name in TABLES:
         path = os.path.join(base_dir, f"{name}.parquet")
         if os.path.exists(path):
