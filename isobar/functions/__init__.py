@@ -7,6 +7,7 @@ from .columns import (
     local_today,
     null_safe_differs,
     round_half_away,
+    utc_date,
     weather_key,
 )
 
@@ -17,5 +18,6 @@ __all__ = [
     "local_today",
     "null_safe_differs",
     "round_half_away",
+    "utc_date",
     "weather_key",
 ]

@@ -56,6 +56,11 @@ def local_today(at: Column | str, utc_offset_seconds: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
 
 
+def utc_date(at: Column | str) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(at)) / F.lit(86400)).cast("int"))
+
+
 def day_index(date: Column | str, first_date: Column | str) -> Column:
     """1 for a series' first date, 2 for the next calendar day, and so on."""
     return F.datediff(_col(date), _col(first_date)) + 1

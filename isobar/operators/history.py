@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions import null_safe_differs
+from ..functions import null_safe_differs, utc_date
 from .lookup import is_small
 
 CLOSE_BROADCAST_LIMIT = 200_000
@@ -134,7 +134,7 @@ def forecast_accuracy(versions: DataFrame) -> DataFrame:
         "weather_key", "city", "date", "loaded_at", "temp_mean_c", "temp_max_c", "precipitation_mm"
     )
     paired = forecasts.join(observed, on="weather_key", how="inner")
-    lead = F.datediff(F.col("date"), F.to_date("loaded_at")).cast("int")
+    lead = F.datediff(F.col("date"), utc_date("loaded_at")).cast("int")
     err = F.col("temp_mean_c") - F.col("_obs.temp_mean_c")
     return paired.groupBy("city", lead.alias("lead_days")).agg(
         F.count(F.lit(1)).alias("forecasts"),

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import utc_date
+
 QUANTILE_ACCURACY = 10_000
 
 
@@ -42,7 +44,7 @@ def gap_report(calendar: DataFrame) -> DataFrame:
 
 def stale_forecasts(staged: DataFrame, as_of: dt.datetime | Column) -> DataFrame:
     """Staged forecast rows dated before the day before ``as_of`` (UTC)."""
-    today = F.to_date(as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp"))
+    today = utc_date(as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp"))
     return staged.where(F.col("is_forecast") & (F.col("date") < F.date_sub(today, 1))).select(
         "weather_key", "city", "date", "loaded_at",
         F.datediff(today, F.col("date")).cast("int").alias("days_overdue"),
