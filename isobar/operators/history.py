@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import null_safe_differs, utc_date
-from .lookup import is_small
 
-CLOSE_BROADCAST_LIMIT = 200_000
 TRACKED = ("temp_max_c", "temp_min_c", "temp_mean_c", "precipitation_mm", "is_forecast")
 CAPTURED = ("weather_key", "city", "date", "temp_max_c", "temp_min_c", "temp_mean_c",
             "precipitation_mm", "is_forecast", "loaded_at")
@@ -27,8 +25,7 @@ def _ts(value: dt.datetime | Column) -> Column:
     return value if isinstance(value, Column) else F.lit(value).cast("timestamp")
 
 
-def capture(versions: DataFrame, staged: DataFrame, captured_at: dt.datetime | Column,
-            broadcast_limit: int = CLOSE_BROADCAST_LIMIT) -> DataFrame:
+def capture(versions: DataFrame, staged: DataFrame, captured_at: dt.datetime | Column) -> DataFrame:
     """The whole history after capturing ``staged`` at ``captured_at``.
 
     A staged key without an open version gets a new open version. When the newest open
@@ -39,8 +36,9 @@ def capture(versions: DataFrame, staged: DataFrame, captured_at: dt.datetime | C
     The newest open version per key is an aggregate (combined map-side, so a key with many
     versions or copies never lands whole in one task); comparing it with the staged row is a
     join of two one-row-per-key tables. The stored history is only touched to close the
-    versions that changed: a broadcast when they are few, else a join on
-    ``(weather_key, valid_from)`` that adaptive execution splits if a key is skewed.
+    versions that changed, by a join on ``(weather_key, valid_from)``: adaptive execution
+    measures the closing side at run time and broadcasts it when it is small, and splits a
+    skewed key otherwise, so the closing rows are never computed twice to size them.
     """
     at = _ts(captured_at)
     open_newest = (
@@ -60,8 +58,6 @@ def capture(versions: DataFrame, staged: DataFrame, captured_at: dt.datetime | C
     closing = decided.where(F.col("_opens") & F.col("_open").isNotNull()).select(
         F.col("weather_key").alias("_key"), F.col("_open.valid_from").alias("_from"), F.lit(True).alias("_close")
     )
-    if is_small(closing, broadcast_limit):
-        closing = F.broadcast(closing)
     match = (F.col("weather_key") == F.col("_key")) & (F.col("valid_from") == F.col("_from"))
     kept = versions.join(closing, on=match, how="left").select(
         *[c for c in schemas.VERSION_COLUMNS if c != "valid_to"],

@@ -26,7 +26,6 @@ from ..sources import published, tables
 from .ingest import run_batch, run_defaults
 from .models import metrics_from_raw
 
-DEFAULT_BUCKETS = 64
 TOUCHED_BROADCAST_LIMIT = 200_000
 
 
@@ -66,13 +65,17 @@ def _current_manifest(spark: SparkSession, table_dir: str) -> tuple[dict[int, st
     return {r.city_bucket: r.path for r in rows}, (rows[0].buckets if rows else None)
 
 
-def write_metrics_table(raw: DataFrame, codes: DataFrame, table_dir: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def write_metrics_table(raw: DataFrame, codes: DataFrame, table_dir: str, buckets: int | None = None) -> None:
     """Build the whole metrics table and publish it as the table's first version.
 
-    The metrics are computed over a city partitioning with exactly ``buckets`` partitions,
-    so each task holds one bucket and the bucketed write needs no extra shuffle.
+    The metrics are computed over a city partitioning with exactly ``buckets`` partitions
+    (default: the session's shuffle partitions), so each task holds one bucket and the
+    bucketed write needs no extra shuffle. The bucket count is recorded in the manifest and
+    kept by every later refresh.
     """
     spark = raw.sparkSession
+    if buckets is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     folders = _write_buckets(spark, metrics_from_raw(raw, codes, buckets), table_dir, buckets)
     _publish_manifest(spark, table_dir, folders, buckets)
 
