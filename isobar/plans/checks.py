@@ -61,16 +61,16 @@ def models_from_raw(raw: DataFrame, codes: DataFrame, as_of: dt.datetime | None
 def load_models(spark: SparkSession, base_dir: str) -> ModelSet:
     """The models built from the tables and materialised once.
 
-    Staging, metrics and summary are checkpointed to the shared work folder (as the
-    modelling job writes them as tables), so the checks scan finished tables instead of
-    recomputing the models once per test.
+    Staging and metrics are checkpointed to the shared work folder (as the modelling job
+    writes them as tables), so the checks scan finished tables instead of recomputing the
+    models once per test; the summary is one small aggregate over the finished metrics.
     """
     work_dir(spark)
     raw = tables.read_daily_raw(spark, base_dir)
     codes = tables.read_condition_codes(spark, base_dir)
     staged = staging_from_raw(raw).checkpoint(eager=True)
     metrics = met.daily_metrics(cal.calendar_gap_fill(staged), codes).checkpoint(eager=True)
-    summary = summ.city_summary(metrics, newest_load_time(spark, base_dir)).checkpoint(eager=True)
+    summary = summ.city_summary(metrics, newest_load_time(spark, base_dir))
     return ModelSet(raw, staged, metrics, summary, codes)
 
 
