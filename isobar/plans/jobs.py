@@ -103,7 +103,7 @@ def daily_refresh(spark: SparkSession, base_dir: str, state_dir: str, run_id: st
         steps.append(("daily_ingest_run", "already_done", run))
     else:
         current = published.read_current(spark, raw_dir)
-        stored = current if current is not None else tables.read_daily_raw(spark, base_dir)
+        stored = current if current is not None else tables.read_daily_raw_or_empty(spark, base_dir)
         outcome = daily_ingest(spark, tables.read_locations(spark, base_dir), responses, stored, run, stamp, raw_dir)
         if not outcome.published:
             steps.append(("daily_ingest_run", f"failed:{outcome.failed_gate}", outcome.detail[:500]))

@@ -28,6 +28,19 @@ def read_daily_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schemas.RAW.fields])
 
 
+def read_daily_raw_or_empty(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw daily table, or an empty one with the raw schema when none exists yet."""
+    if not _exists(spark, table_path(base_dir, "daily_raw")):
+        return spark.createDataFrame([], schemas.RAW)
+    return read_daily_raw(spark, base_dir)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def read_condition_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     df = read_table(spark, base_dir, "condition_codes")
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schemas.CONDITION_CODES.fields])
