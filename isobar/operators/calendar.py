@@ -40,8 +40,11 @@ def fill_calendar(
     ``entity_attributes`` take the entity's greatest value, each column separately, nulls
     ignored. Measures of a missing day are null and its ``is_forecast`` is false. With
     ``max_days`` set, only the first ``max_days`` dates of each entity are produced.
-    Expects at most one staged row per entity and date.
+    Expects at most one staged row per entity and date; measures and attributes absent
+    from ``staged`` are left out.
     """
+    measures = [m for m in measures if m in staged.columns]
+    entity_attributes = [a for a in entity_attributes if a in staged.columns]
     ordered = Window.partitionBy(entity).orderBy(date)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     spread = staged.select(
@@ -74,5 +77,6 @@ def fill_calendar(
 
 
 def calendar_gap_fill(staged: DataFrame, max_days: int | None = CALENDAR_MAX_DAYS) -> DataFrame:
-    """The weather calendar (18 columns) from staged rows."""
-    return fill_calendar(staged, max_days=max_days).select(*schemas.CALENDAR_COLUMNS)
+    """The weather calendar (18 columns, or those ``staged`` can fill) from staged rows."""
+    filled = fill_calendar(staged, max_days=max_days)
+    return filled.select(*[c for c in schemas.CALENDAR_COLUMNS if c in filled.columns])

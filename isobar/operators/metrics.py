@@ -47,7 +47,11 @@ def dry_spell_length(wet: Column | str = "is_wet_day", entity: str = "city", dat
 
 def add_rolling_metrics(calendar: DataFrame, entity: str = "city", date: str = "date",
                         min_temperatures: int = MIN_TEMPERATURES_30D) -> DataFrame:
-    """Append the nine derived metric columns (unrounded) to a dense calendar."""
+    """Append the derived metric columns (unrounded) to a dense calendar.
+
+    All nine need ``temp_mean_c``, ``precipitation_mm`` and ``is_wet_day``; a calendar with
+    only some of them gets the metrics those inputs allow.
+    """
     mean = F.col("temp_mean_c")
     precip = F.col("precipitation_mm")
     w7 = trailing(SHORT_DAYS, entity, date)
@@ -56,39 +60,45 @@ def add_rolling_metrics(calendar: DataFrame, entity: str = "city", date: str = "
     n = frame_rows(entity, date)
     dry_count, spell = dry_spell_length("is_wet_day", entity, date)
 
-    staged = calendar.select(
-        "*",
-        n.alias("_n"),
-        F.avg(mean).over(w7).alias("_avg7"),
-        F.avg(mean).over(w30).alias("_avg30"),
-        F.count(mean).over(w30).alias("_obs30"),
-        F.avg(mean).over(base).alias("_base_avg"),
-        F.stddev_samp(mean).over(base).alias("_base_sd"),
-        F.count(mean).over(base).alias("_base_obs"),
-        F.sum(precip).over(w7).alias("_p7"),
-        F.sum(precip).over(w30).alias("_p30"),
-        F.count_if(F.col("is_wet_day")).over(w30).alias("_wet30"),
-        dry_count.alias("_dry_count"),
-    )
+    has = set(calendar.columns)
+    helpers = [n.alias("_n")]
+    if "temp_mean_c" in has:
+        helpers += [
+            F.avg(mean).over(w7).alias("_avg7"),
+            F.avg(mean).over(w30).alias("_avg30"),
+            F.count(mean).over(w30).alias("_obs30"),
+            F.avg(mean).over(base).alias("_base_avg"),
+            F.stddev_samp(mean).over(base).alias("_base_sd"),
+            F.count(mean).over(base).alias("_base_obs"),
+        ]
+    if "precipitation_mm" in has:
+        helpers += [F.sum(precip).over(w7).alias("_p7"), F.sum(precip).over(w30).alias("_p30")]
+    if "is_wet_day" in has:
+        helpers += [F.count_if(F.col("is_wet_day")).over(w30).alias("_wet30"), dry_count.alias("_dry_count")]
+    staged = calendar.select("*", *helpers)
     full7 = F.col("_n") >= SHORT_DAYS
     full30 = F.col("_n") >= LONG_DAYS
     baseline_ok = (F.col("_n") > LONG_DAYS) & (F.col("_base_obs") >= min_temperatures)
     anomaly = mean - F.col("_base_avg")
-    out = staged.select(
-        *calendar.columns,
-        F.when(full7, F.col("_avg7")).alias("temp_mean_ma_7d_c"),
-        F.when(full30 & (F.col("_obs30") >= min_temperatures), F.col("_avg30")).alias("temp_mean_ma_30d_c"),
-        F.when(baseline_ok, F.col("_base_avg")).alias("temp_baseline_30d_c"),
-        F.when(baseline_ok, anomaly).alias("temp_anomaly_c"),
-        F.when(baseline_ok & (F.col("_base_sd") > 0), F.try_divide(anomaly, F.col("_base_sd"))).alias(
-            "temp_anomaly_zscore"
-        ),
-        F.when(full7, F.col("_p7")).alias("precip_rolling_7d_mm"),
-        F.when(full30, F.col("_p30")).alias("precip_rolling_30d_mm"),
-        F.when(full30, F.col("_wet30")).alias("wet_days_30d"),
-        spell.alias("dry_spell_length_days"),
-    )
-    return out
+    outputs = []
+    if "temp_mean_c" in has:
+        outputs += [
+            F.when(full7, F.col("_avg7")).alias("temp_mean_ma_7d_c"),
+            F.when(full30 & (F.col("_obs30") >= min_temperatures), F.col("_avg30")).alias("temp_mean_ma_30d_c"),
+            F.when(baseline_ok, F.col("_base_avg")).alias("temp_baseline_30d_c"),
+            F.when(baseline_ok, anomaly).alias("temp_anomaly_c"),
+            F.when(baseline_ok & (F.col("_base_sd") > 0), F.try_divide(anomaly, F.col("_base_sd"))).alias(
+                "temp_anomaly_zscore"
+            ),
+        ]
+    if "precipitation_mm" in has:
+        outputs += [
+            F.when(full7, F.col("_p7")).alias("precip_rolling_7d_mm"),
+            F.when(full30, F.col("_p30")).alias("precip_rolling_30d_mm"),
+        ]
+    if "is_wet_day" in has:
+        outputs += [F.when(full30, F.col("_wet30")).alias("wet_days_30d"), spell.alias("dry_spell_length_days")]
+    return staged.select(*calendar.columns, *outputs)
 
 
 def daily_metrics(calendar: DataFrame, codes: DataFrame) -> DataFrame:

@@ -15,31 +15,24 @@ from .dedup import latest_per_key
 
 WET_DAY_THRESHOLD_MM = 1.0
 
-
-def stage_daily(raw: DataFrame, wet_threshold_mm: float = WET_DAY_THRESHOLD_MM) -> DataFrame:
-    """Deduplicate the raw table and derive the staged columns (18 columns)."""
+def stage_daily(raw: DataFrame, wet_threshold_mm: float = WET_DAY_THRESHOLD_MM,
+                columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
+    """Deduplicate the raw table and derive the staged columns (all 18, or ``columns``).
+
+    The row kept per key is chosen by ``loaded_at``, precipitation and run id, and rows
+    still tied by the rest of the row, so every query picks the same row for a key. That
+    whole-row tie-break is why the choice reads every raw column; ``columns`` only trims
+    what is carried after it.
+    """
+    wanted = [c for c in schemas.STAGING_COLUMNS if columns is None or c in columns]
     latest = latest_per_key(raw.select(*schemas.RAW_COLUMNS))
-    staged = latest.select(
-        weather_key("city", "date").alias("weather_key"),
-        "city",
-        "latitude",
-        "longitude",
-        "timezone",
-        "date",
-        "temp_max_c",
-        "temp_min_c",
-        impute_mean("temp_mean_c", "temp_max_c", "temp_min_c").alias("temp_mean_c"),
-        (F.col("temp_max_c") - F.col("temp_min_c")).alias("diurnal_range_c"),
-        "precipitation_mm",
-        "rain_mm",
-        "precipitation_hours",
-        "wind_speed_max_kmh",
-        "weather_code",
-        is_wet("precipitation_mm", wet_threshold_mm).alias("is_wet_day"),
-        "is_forecast",
-        "loaded_at",
-    )
-    return staged
+    derived = {
+        "weather_key": weather_key("city", "date"),
+        "temp_mean_c": impute_mean("temp_mean_c", "temp_max_c", "temp_min_c"),
+        "diurnal_range_c": F.col("temp_max_c") - F.col("temp_min_c"),
+        "is_wet_day": is_wet("precipitation_mm", wet_threshold_mm),
+    }
+    return latest.select(*[derived.get(c, F.col(c)).alias(c) for c in wanted])
 
 
 def attach_conditions(staged: DataFrame, codes: DataFrame) -> DataFrame:

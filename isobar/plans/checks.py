@@ -20,6 +20,7 @@ from ..operators import quality as q
 from ..operators import summary as summ
 from ..session import work_dir
 from ..sources import tables
+from ..operators.staging import stage_daily
 from .models import newest_load_time, staging_from_raw
 
 NOT_NULL_TESTS = (
@@ -132,7 +133,8 @@ def build_check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_check_temperature_order(spark: SparkSession, base_dir: str) -> DataFrame:
-    return q.temperature_order_violations(load_models(spark, base_dir).staging_daily)
+    staged = stage_daily(tables.read_daily_raw(spark, base_dir), columns=("weather_key", "temp_min_c", "temp_max_c"))
+    return q.temperature_order_violations(staged)
 
 
 def build_check_rainfall(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,4 +11,5 @@ from .models import staging_from_raw
 
 def build_next_day_temperature_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out next-day mean-temperature predictions for each city's last 30 observed days."""
-    return predict_next_day(staging_from_raw(tables.read_daily_raw(spark, base_dir)))
+    columns = ("city", "date", "temp_mean_c", "is_forecast")
+    return predict_next_day(staging_from_raw(tables.read_daily_raw(spark, base_dir), columns=columns))

@@ -22,15 +22,17 @@ from ..operators.staging import stage_daily
 from ..sources import tables
 
 
-def staging_from_raw(raw: DataFrame, partitions: int | None = None) -> DataFrame:
+def staging_from_raw(raw: DataFrame, partitions: int | None = None,
+                     columns: tuple[str, ...] | None = None) -> DataFrame:
     """Staged rows, hash partitioned by city for the per-city steps downstream.
 
     Deduplication shuffles on ``(city, date)``, which spreads a busy city over many
     tasks; only the deduplicated rows (at most one per city and day) are then moved to
     their city's partition. With ``partitions`` the city partitioning has exactly that
     many partitions, so partition ``i`` holds the cities with ``pmod(hash(city), n) = i``.
+    ``columns`` limits the staged columns (and so the columns read from the raw table).
     """
-    staged = stage_daily(raw)
+    staged = stage_daily(raw, columns=columns)
     return staged.repartition(partitions, "city") if partitions else staged.repartition("city")
 
 
@@ -38,9 +40,9 @@ def metrics_from_raw(raw: DataFrame, codes: DataFrame, partitions: int | None =
     return met.daily_metrics(cal.calendar_gap_fill(staging_from_raw(raw, partitions)), codes)
 
 
-def build_staging_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_staging_daily(spark: SparkSession, base_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Staging model: latest raw row per city and date, keyed and enriched."""
-    return stage_daily(tables.read_daily_raw(spark, base_dir))
+    return stage_daily(tables.read_daily_raw(spark, base_dir), columns=columns)
 
 
 def build_dedup_latest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,7 +54,7 @@ def build_dedup_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_condition_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each staged day's weather code with its description and category."""
-    staged = build_staging_daily(spark, base_dir).select("weather_key", "weather_code")
+    staged = build_staging_daily(spark, base_dir, ("weather_key", "weather_code"))
     codes = tables.read_condition_codes(spark, base_dir).select(
         "weather_code",
         F.col("description").alias("weather_description"),
@@ -63,9 +65,13 @@ def build_condition_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def build_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per city and calendar day between its first and last staged dates."""
-    return cal.calendar_gap_fill(staging_from_raw(tables.read_daily_raw(spark, base_dir)))
+def build_calendar(spark: SparkSession, base_dir: str, measures: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per city and calendar day between its first and last staged dates.
+
+    With ``measures`` only those measures are carried (and read from the raw table).
+    """
+    columns = None if measures is None else ("city", "date", "is_forecast", *measures)
+    return cal.calendar_gap_fill(staging_from_raw(tables.read_daily_raw(spark, base_dir), columns=columns))
 
 
 def build_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,35 +109,35 @@ def build_forecast_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     return summ.forecast_kpis(build_daily_metrics(spark, base_dir))
 
 
-def _derived(spark: SparkSession, base_dir: str, *names: str) -> DataFrame:
-    return met.metric_columns(build_calendar(spark, base_dir), *names)
+def _derived(spark: SparkSession, base_dir: str, measure: str, *names: str) -> DataFrame:
+    return met.metric_columns(build_calendar(spark, base_dir, (measure,)), *names)
 
 
 def build_moving_average_7d(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _derived(spark, base_dir, "temp_mean_ma_7d_c")
+    return _derived(spark, base_dir, "temp_mean_c", "temp_mean_ma_7d_c")
 
 
 def build_moving_average_30d(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _derived(spark, base_dir, "temp_mean_ma_30d_c")
+    return _derived(spark, base_dir, "temp_mean_c", "temp_mean_ma_30d_c")
 
 
 def build_rolling_precipitation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _derived(spark, base_dir, "precip_rolling_7d_mm", "precip_rolling_30d_mm")
+    return _derived(spark, base_dir, "precipitation_mm", "precip_rolling_7d_mm", "precip_rolling_30d_mm")
 
 
 def build_rolling_wet_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _derived(spark, base_dir, "wet_days_30d")
+    return _derived(spark, base_dir, "is_wet_day", "wet_days_30d")
 
 
 def build_temperature_anomaly(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _derived(spark, base_dir, "temp_baseline_30d_c", "temp_anomaly_c", "temp_anomaly_zscore")
+    return _derived(spark, base_dir, "temp_mean_c", "temp_baseline_30d_c", "temp_anomaly_c", "temp_anomaly_zscore")
 
 
 def build_dry_spells(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _derived(spark, base_dir, "dry_spell_length_days")
+    return _derived(spark, base_dir, "is_wet_day", "dry_spell_length_days")
 
 
 def build_rolling_aggregate(spark: SparkSession, base_dir: str, measure: str = "precipitation_hours",
                             agg: str = "avg", days: int = 14) -> DataFrame:
     """Trailing ``agg`` of ``measure`` over ``days`` calendar rows, ungated and unrounded."""
-    return rolling_aggregate(build_calendar(spark, base_dir), measure, agg, days)
+    return rolling_aggregate(build_calendar(spark, base_dir, (measure,)), measure, agg, days)

@@ -14,18 +14,19 @@ from .models import build_calendar, build_daily_metrics, build_staging_daily, ne
 
 
 def build_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rep.gap_report(build_calendar(spark, base_dir))
+    return rep.gap_report(build_calendar(spark, base_dir, ("temp_mean_c",)))
 
 
 def build_stale_forecast_rows(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Stale forecast rows as of ``as_of`` (default: the newest load time)."""
     moment = as_of if as_of is not None else newest_load_time(spark, base_dir)
-    return rep.stale_forecasts(build_staging_daily(spark, base_dir), moment)
+    staged = build_staging_daily(spark, base_dir, ("weather_key", "city", "date", "loaded_at", "is_forecast"))
+    return rep.stale_forecasts(staged, moment)
 
 
 def build_coordinate_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = tables.read_daily_raw(spark, base_dir)
-    return rep.coordinate_changes(raw, build_staging_daily(spark, base_dir))
+    return rep.coordinate_changes(raw, build_staging_daily(spark, base_dir, ("city", "latitude", "longitude")))
 
 
 def build_location_roster_diff(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -33,7 +34,8 @@ def build_location_roster_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_approx_city_temperature_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rep.observed_temperature_quantiles(build_staging_daily(spark, base_dir))
+    staged = build_staging_daily(spark, base_dir, ("city", "temp_mean_c", "is_forecast"))
+    return rep.observed_temperature_quantiles(staged)
 
 
 def _chart(name: str):
@@ -65,4 +67,6 @@ def build_dashboard_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_city_month_climatology(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per city and calendar month: observed days, average mean, extremes, rain and wet share."""
-    return rep.monthly_climatology(build_staging_daily(spark, base_dir))
+    columns = ("city", "date", "temp_max_c", "temp_min_c", "temp_mean_c", "precipitation_mm", "is_wet_day",
+               "is_forecast")
+    return rep.monthly_climatology(build_staging_daily(spark, base_dir, columns))
