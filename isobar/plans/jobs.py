@@ -41,14 +41,16 @@ def refresh_models(spark: SparkSession, raw: DataFrame, codes: DataFrame, versio
                    out_dir: str, as_of: dt.datetime, capture_at: dt.datetime) -> list[tuple[str, str, str]]:
     """Rebuild staging, metrics and summary, test them, then capture the history.
 
-    Staging is registered as the temporary view ``staging_daily``; metrics and summary are
+    Staging is registered as the temporary view ``staging_daily`` (over a checkpoint, so the
+    metrics and the checks do not deduplicate the raw table again); metrics and summary are
     written in full as new table versions and the checks read those written tables.
     """
     steps = []
     codes_version = published.publish(codes, os.path.join(out_dir, "condition_codes"))
     codes = spark.read.parquet(codes_version)
     steps.append(("condition_codes", "published", codes_version))
-    staged = staging_from_raw(raw)
+    work_dir(spark)
+    staged = staging_from_raw(raw).checkpoint(eager=True)
     staged.createOrReplaceTempView("staging_daily")
     steps.append(("staging_daily", "view", "staging_daily"))
     metrics_version = published.publish(
