@@ -61,21 +61,37 @@ def add_rolling_metrics(calendar: DataFrame, entity: str = "city", date: str = "
     dry_count, spell = dry_spell_length("is_wet_day", entity, date)
 
     has = set(calendar.columns)
+    running = series_window(entity, date).rowsBetween(Window.unboundedPreceding, 0)
+    # Frame counts are differences of running counts: exact, and O(1) per row, whereas a
+    # sliding frame re-aggregates its whole frame for every row.
     helpers = [n.alias("_n")]
     if "temp_mean_c" in has:
         helpers += [
             F.avg(mean).over(w7).alias("_avg7"),
             F.avg(mean).over(w30).alias("_avg30"),
-            F.count(mean).over(w30).alias("_obs30"),
+            F.count(mean).over(running).alias("_cnt"),
             F.avg(mean).over(base).alias("_base_avg"),
             F.stddev_samp(mean).over(base).alias("_base_sd"),
-            F.count(mean).over(base).alias("_base_obs"),
         ]
     if "precipitation_mm" in has:
         helpers += [F.sum(precip).over(w7).alias("_p7"), F.sum(precip).over(w30).alias("_p30")]
     if "is_wet_day" in has:
-        helpers += [F.count_if(F.col("is_wet_day")).over(w30).alias("_wet30"), dry_count.alias("_dry_count")]
+        helpers += [F.count_if(F.col("is_wet_day")).over(running).alias("_wet_run"), dry_count.alias("_dry_count")]
     staged = calendar.select("*", *helpers)
+    ordered = series_window(entity, date)
+
+    def trailing_count(col: str, days: int, skip_current: bool = False) -> Column:
+        end = F.lag(col, 1, 0).over(ordered) if skip_current else F.col(col)
+        return end - F.lag(col, days + (1 if skip_current else 0), 0).over(ordered)
+
+    if "temp_mean_c" in has:
+        staged = staged.select(
+            "*",
+            trailing_count("_cnt", LONG_DAYS).alias("_obs30"),
+            trailing_count("_cnt", LONG_DAYS, skip_current=True).alias("_base_obs"),
+        )
+    if "is_wet_day" in has:
+        staged = staged.select("*", trailing_count("_wet_run", LONG_DAYS).alias("_wet30"))
     full7 = F.col("_n") >= SHORT_DAYS
     full30 = F.col("_n") >= LONG_DAYS
     baseline_ok = (F.col("_n") > LONG_DAYS) & (F.col("_base_obs") >= min_temperatures)
