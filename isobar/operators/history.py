@@ -114,9 +114,12 @@ def observed_restatements(versions: DataFrame) -> DataFrame:
     )
 
 
-def forecast_accuracy(versions: DataFrame) -> DataFrame:
+def forecast_accuracy(versions: DataFrame, by_month: bool = False) -> DataFrame:
     """Forecast error against each key's final observation, per city and lead time.
 
+    With ``by_month`` the groups are also split by the calendar month of the forecast date
+    (column ``month``), to show seasonal skill.
+
     The observation per key is an aggregate (combined map-side) joined back to the forecast
     versions; the grouping by ``(city, lead_days)`` is combined map-side before its shuffle.
     """
@@ -132,7 +135,10 @@ def forecast_accuracy(versions: DataFrame) -> DataFrame:
     paired = forecasts.join(observed, on="weather_key", how="inner")
     lead = F.datediff(F.col("date"), utc_date("loaded_at")).cast("int")
     err = F.col("temp_mean_c") - F.col("_obs.temp_mean_c")
-    return paired.groupBy("city", lead.alias("lead_days")).agg(
+    keys = [F.col("city"), lead.alias("lead_days")]
+    if by_month:
+        keys.append(F.month("date").cast("int").alias("month"))
+    return paired.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("forecasts"),
         F.avg(err).alias("temp_mean_bias_c"),
         F.avg(F.abs(err)).alias("temp_mean_mae_c"),

@@ -67,3 +67,8 @@ def build_observed_restatements(spark: SparkSession, base_dir: str) -> DataFrame
 
 def build_forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.forecast_accuracy(tables.read_daily_versions(spark, base_dir))
+
+
+def build_forecast_bias_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast skill per city, lead time and calendar month of the forecast date."""
+    return hist.forecast_accuracy(tables.read_daily_versions(spark, base_dir), by_month=True)

@@ -19,6 +19,7 @@ CASES = [
     ("version_churn", history.build_version_churn, ref.VERSION_CHURN_SQL),
     ("observed_restatements", history.build_observed_restatements, ref.OBSERVED_RESTATEMENTS_SQL),
     ("forecast_accuracy", history.build_forecast_accuracy, ref.FORECAST_ACCURACY_SQL),
+    ("forecast_bias_by_month", history.build_forecast_bias_by_month, ref.FORECAST_BIAS_BY_MONTH_SQL),
     ("gap_report", reports.build_gap_report, ref.GAP_REPORT_SQL),
     ("stale_forecast_rows", reports.build_stale_forecast_rows, ref.STALE_FORECAST_ROWS_SQL),
     ("coordinate_changes", reports.build_coordinate_changes, ref.COORDINATE_CHANGES_SQL),
