@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from ..operators import calendar as cal
 from ..operators import metrics as met
 from ..operators import summary as summ
-from ..operators.lookup import join_dimension
 from ..operators.rolling import rolling_aggregate
-from ..operators.staging import stage_daily
+from ..operators.staging import attach_conditions, stage_daily
 from ..sources import tables
 
 
@@ -55,14 +54,8 @@ def build_dedup_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_condition_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each staged day's weather code with its description and category."""
     staged = build_staging_daily(spark, base_dir, ("weather_key", "weather_code"))
-    codes = tables.read_condition_codes(spark, base_dir).select(
-        "weather_code",
-        F.col("description").alias("weather_description"),
-        F.col("category").alias("weather_category"),
-    )
-    return join_dimension(staged, codes, "weather_code").select(
-        "weather_key", "weather_code", "weather_description", "weather_category"
-    )
+    labelled = attach_conditions(staged, tables.read_condition_codes(spark, base_dir))
+    return labelled.select("weather_key", "weather_code", "weather_description", "weather_category")
 
 
 def build_calendar(spark: SparkSession, base_dir: str, measures: tuple[str, ...] | None = None) -> DataFrame:
