@@ -60,7 +60,11 @@ def _response_id(run_id: str, request: dict, attempt: int) -> int:
 def fetch_forecasts(requests: DataFrame, run_id: str, transport: Transport, partitions: int | None = None,
                     attempts: int = ATTEMPTS, timeout_s: float = TIMEOUT_S,
                     retry_delay_s: float = RETRY_DELAY_S) -> DataFrame:
-    """Call the service for every request row; one landed response row per attempt."""
+    """Call the service for every request row; one landed response row per attempt.
+
+    Requests are spread over ``partitions`` tasks (default: the cluster's parallelism),
+    which is also the most calls in flight at once.
+    """
     columns = [f.name for f in schemas.API_RESPONSES.fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,8 +96,8 @@ def fetch_forecasts(requests: DataFrame, run_id: str, transport: Transport, part
                         time.sleep(retry_delay_s)
             yield pd.DataFrame(out, columns=columns)
 
-    spread = requests.repartition(partitions) if partitions else requests
-    return spread.mapInPandas(run, schemas.API_RESPONSES)
+    tasks = partitions or requests.sparkSession.sparkContext.defaultParallelism
+    return requests.repartition(tasks).mapInPandas(run, schemas.API_RESPONSES)
 
 
 def land_responses(spark: SparkSession, responses: DataFrame, path: str) -> DataFrame:
