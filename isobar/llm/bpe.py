@@ -251,8 +251,8 @@ def encoder_for(spec: str, merger: Callable[[str], Merge] = PairMerger) -> TextE
     return _encoders[key]
 
 
-def encode_documents(docs: DataFrame, spec: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Token ids and their decoded text for every document.
+def encode_documents(docs: DataFrame, spec: str, decode: bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Token ids and, unless ``decode`` is false, their decoded text for every document.
 
     ``spec`` is the content of the vocabulary file, so that executors need no copy of the file.
     Returns the id column, ``ids`` (array of int) and ``decoded`` (string).
@@ -265,13 +265,13 @@ def encode_documents(docs: DataFrame, spec: str, id_col: str = "doc_id", text_co
                 ids = list(encoder.encode(x.as_py() for x in part.column(1)))
                 offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 flat = np.concatenate([*ids, np.empty(0, np.uint32)]).astype(np.int32)
-                decoded = pa.array([encoder.decode(x.tolist()) for x in ids], pa.binary()).cast(pa.string())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)), decoded], ["id", "ids", "decoded"]
-                )
+                columns = {"id": part.column(0), "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))}
+                if decode:
+                    columns["decoded"] = pa.array([encoder.decode(x.tolist()) for x in ids], pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    schema = f"id {chosen.schema['id'].dataType.simpleString()}, ids array<int>, decoded string"
+    schema = f"id {chosen.schema['id'].dataType.simpleString()}, ids array<int>{', decoded string' if decode else ''}"
     return chosen.mapInArrow(encode, schema).withColumnRenamed("id", id_col)
 
 

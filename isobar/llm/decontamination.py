@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -131,21 +132,42 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_edits: float
     Documents without an item have no row.
     """
     chosen = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    kinds = [t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (benchmark, "item_id"))]
+    schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, end_word int, edits int"
+    return reduce(DataFrame.union, (chosen.mapInArrow(_searcher(*block, max_edits), schema) for block in _item_blocks(benchmark)))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2) -> DataFrame:
+    """The rows of ``docs`` in whose text no benchmark item occurs."""
+    place = docs.columns.index("text")
+    for _, texts in _item_blocks(benchmark):
+        docs = docs.mapInArrow(_cleaner(texts, place, max_edits), docs.schema)
+    return docs
+
+
+def _cleaner(texts: list[str], place: int, max_edits: float):
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = ItemIndex([], [word_codes(t) for t in texts], max_edits)
+        for batch in batches:
+            kept = np.ones(batch.num_rows, bool)
+            for first, words, bounds in word_groups(x.as_py() for x in batch.column(place)):
+                kept[[first + text for text, *_ in index.passages(words, bounds)]] = False
+            yield batch.filter(pa.array(kept))
+
+    return clean
+
+
+def _item_blocks(benchmark: DataFrame) -> Iterator[tuple[list, list[str]]]:
+    """The ids and texts of all items, a bounded number of bytes at a time."""
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + 2 * size // BLOCK_BYTES if size > BLOCK_BYTES else 1
-    kinds = [t.schema[c].dataType.simpleString() for t, c in ((chosen, "doc_id"), (items, "item_id"))]
-    schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, end_word int, edits int"
-    found = [chosen.mapInArrow(_searcher(items, block, blocks, max_edits), schema) for block in range(blocks)]
-    result = found[0]
-    for more in found[1:]:
-        result = result.union(more)
-    return result
+    blocks = 1 if size <= BLOCK_BYTES else 1 + 2 * size // BLOCK_BYTES
+    for block in range(blocks):
+        rows = sorted(items.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)) == block).collect(), key=str)
+        yield [r.item_id for r in rows], [r.text for r in rows]
 
 
-def _searcher(items: DataFrame, block: int, blocks: int, max_edits: float):
-    rows = sorted(items.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)) == block).collect(), key=str)
-    ids, texts = [r.item_id for r in rows], [r.text for r in rows]
+def _searcher(ids: list, texts: list[str], max_edits: float):
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = ItemIndex(ids, [word_codes(t) for t in texts], max_edits)

@@ -25,6 +25,8 @@ from .boosting import BoostedTrees, fit
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+#: The probability of good quality from which the trees keep a document.
+LEAST_QUALITY = 0.5
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: What the trees see, and whether more of it may raise (1) or lower (-1) the quality, or both (0).
@@ -82,21 +84,16 @@ def repeated_words(words: list[bytes], size: int = 3) -> int:
     return int(covered.sum())
 
 
-def document_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", also: tuple[str, ...] = ()) -> DataFrame:
-    """The id, ``COUNTS`` and ``features`` of every document, and the columns named in ``also``."""
-    chosen = docs.select(F.col(text_col).cast("string").alias("text"), F.col(id_col).alias("id"), *also)
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema.fields[1:])
+def _measured(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The counts and the features of a batch, a row for each text."""
+    found = [statistics(x.as_py()) for x in texts]
+    counts = np.array([x for x, _ in found], np.int64).reshape(-1, len(COUNTS))
+    return counts, np.array([x for _, x in found], float).reshape(-1, len(FEATURES))
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [statistics(x.as_py()) for x in batch.column(0)]
-            counts = np.array([x for x, _ in found], np.int64).reshape(-1, len(COUNTS)).T
-            features = pa.array([x for _, x in found], pa.list_(pa.float64()))
-            columns = [*batch.columns[1:], *map(pa.array, counts), features]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[1:], *COUNTS, "features"])
 
-    schema = f"{kept}, {', '.join(f'{c} long' for c in COUNTS)}, features array<double>"
-    return chosen.mapInArrow(measure, schema)
+def _failed(n_words, n_repeat_words):
+    """Whether counts, as columns or arrays, break the fixed limits."""
+    return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEATED_PERCENT * n_words)
 
 
 def train(docs: DataFrame, labels: DataFrame, label_col: str = "quality", max_rows: int = 8000) -> BoostedTrees:
@@ -107,29 +104,47 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "quality", max_ro
     """
     sample = labels.where(F.col(label_col).isNotNull()).select("doc_id", F.col(label_col).cast("int").alias("label"))
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows)
-    joined = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    rows = sorted((r.label, r.features) for r in document_statistics(joined, also=("label",)).select("label", "features").collect())
+    joined = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(sample), "doc_id")
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = pa.array(list(_measured(batch.column(1))[1]), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), features], ["label", "features"])
+
+    rows = sorted(map(tuple, joined.select("label", "text").mapInArrow(measure, "label int, features array<double>").collect()))
     features = np.array([f for _, f in rows] or [[0.0] * len(FEATURES)])
     return fit(features, np.array([x for x, _ in rows] or [1], float), np.array(list(FEATURES.values())))
 
 
 def judge_documents(
-    docs: DataFrame, model: BoostedTrees, least: float = 0.5, id_col: str = "doc_id", text_col: str = "text", also: tuple[str, ...] = ()
+    docs: DataFrame, model: BoostedTrees, least: float = LEAST_QUALITY, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Every document's counts, ``base_failed``, the trees' ``quality`` and the verdict ``kept``."""
-    measured = document_statistics(docs, id_col, text_col, also)
-    kept = [c for c in measured.columns if c != "features"]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = np.array(batch.column("features").to_pylist(), float).reshape(-1, len(FEATURES))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(model.predict(features))], [*kept, "quality"])
+            counts, features = _measured(batch.column(1))
+            columns = [batch.column(0), *map(pa.array, counts.T), pa.array(model.predict(features))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", *COUNTS, "quality"])
 
-    schema = ", ".join(f"`{c}` {measured.schema[c].dataType.simpleString()}" for c in kept)
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    schema = f"id {chosen.schema['id'].dataType.simpleString()}, {', '.join(f'{c} long' for c in COUNTS)}, quality double"
     return (
-        measured.mapInArrow(judge, f"{schema}, quality double")
-        .withColumn("base_failed", failed)
+        chosen.mapInArrow(judge, schema)
+        .withColumn("base_failed", _failed(F.col("n_words"), F.col("n_repeat_words")))
         .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= least))
         .withColumnRenamed("id", id_col)
     )
+
+
+def keep_good(docs: DataFrame, model: BoostedTrees, least: float = LEAST_QUALITY) -> DataFrame:
+    """The rows of ``docs`` whose text ``judge_documents`` would keep."""
+    place = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts, features = _measured(batch.column(place))
+            failed = _failed(counts[:, COUNTS.index("n_words")], counts[:, COUNTS.index("n_repeat_words")])
+            yield batch.filter(pa.array(~failed & (model.predict(features) >= least)))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, decontamination, quality, sharding, simhash, toxicity, url_rules
+from . import bpe, decontamination, pii, quality, sharding, simhash, token_files, toxicity, url_rules
 
 #: Rules for the crawled pages: host, path, verdict.
 PAGE_RULES = [
@@ -78,3 +78,27 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The benchmark items that occur in documents, exactly or with a fifth of their words changed."""
     return decontamination.find_benchmark_items(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def token_file_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents' tokens to packed files, and describe each document from the files."""
+    path = token_files.write_token_files(read_table(spark, sf_dir, "documents"), vocabulary(), end_id=2)
+    found = token_files.read_documents(spark.read.parquet(path), token_files.checksum, "long")
+    return found.withColumnRenamed("value", "ids_crc32")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's personal data and revealing words: counts, a digest, and all spans."""
+    found = pii.find_personal_data(read_table(spark, sf_dir, "documents"))
+    base = F.filter("spans", lambda s: s["kind"] != "term")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "document.doc_id", *map(count, pii.PATTERNS),
+        F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    )

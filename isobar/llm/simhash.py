@@ -106,6 +106,15 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3, long_list: int = LON
     )
 
 
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each group; rows are told apart by their place, not by an id."""
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("document"))
+    rows = stored(rows, "documents")
+    texts = rows.select("row", F.col("document").getField(text_col).alias("text"))
+    first = near_duplicate_groups(texts, shingle_words, max_bits, "row").where("row = component_id")
+    return rows.join(first.select("row"), "row", "left_semi").select("document.*")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
