@@ -4,8 +4,8 @@ Items and documents are sequences of words. Windows of an item's size class are
 random walk: at each step the walk notes the word it stands on, and a random bit that depends on
 the step and the word says whether it moves on. After an edit, two walks soon fall into step again,
 so texts at a small edit distance differ in few of the noted words. Each repetition keeps a few of
-them as a key. Keys of every window of an item are compared with keys of a document's windows, at
-every ``stride``-th word; a passage thus has several windows and several repetitions to be found by.
+them as a key. Keys of every window of an item are compared with keys of a document's windows,
+which start every few words; a passage thus has several windows and several repetitions to be found by.
 
 Each candidate is verified: the item's edit distance, in words, to the best-fitting stretch of the
 document must be at most ``max_edits`` of the item's length.
@@ -34,9 +34,10 @@ from .words import word_codes, word_groups
 BLOCK_BYTES = 32 << 20
 REPETITIONS = 4
 SAMPLED = 4
-#: Words of a window, for items of at least so many words; shorter items are one window.
-WINDOW_SIZES = {19: 16, 11: 8}
-STRIDE = 4
+#: For items of at least so many words: the words of a window, and how far apart a document's
+#: windows start. Several windows fit into an item, so edits leave some of them whole. Shorter items
+#: are one window.
+WINDOWS = {19: (16, 4), 12: (8, 2), 8: (6, 1)}
 
 _ODD = np.random.default_rng(20_000).integers(0, 1 << 63, (REPETITIONS, 64), np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -77,9 +78,9 @@ class ItemIndex:
     def __post_init__(self) -> None:
         groups: dict[tuple[int, int], list[int]] = {}
         for n, words in enumerate(self.items):
-            size = next((w for least, w in WINDOW_SIZES.items() if len(words) >= least), len(words))
-            if size:
-                groups.setdefault((size, STRIDE if size < len(words) else 1), []).append(n)
+            if len(words):
+                window = next((w for least, w in WINDOWS.items() if len(words) >= least), (len(words), 1))
+                groups.setdefault(window, []).append(n)
         self.tables = []
         for (size, stride), members in groups.items():
             offsets = [np.arange(len(self.items[n]) - size + 1) for n in members]

@@ -120,6 +120,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     chosen = {"removed": F.col("share") >= REMOVED, "generalised": F.col("share") < REMOVED}
     patterns = words.groupBy("row").agg(*(F.collect_set(F.when(test, F.col("word"))).alias(name) for name, test in chosen.items()))
     patterns = patterns.select("row", *(F.when(F.size(name) > 0, _any_of(F.col(name))).alias(name) for name in chosen))
+    patterns = stored(patterns, "revealing-words")  # its size is then known, and a small one spares a shuffle of all texts
     terms = _named("term", F.array_sort(F.concat(*(find_spans(F.col("text"), F.col(name)) for name in chosen))))
     return found.join(patterns, "row", "left").select(
         "document", "text", F.when(F.coalesce("removed", "generalised").isNull(), F.col("base")).otherwise(F.concat("base", terms)).alias("spans"),
