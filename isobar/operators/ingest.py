@@ -27,7 +27,7 @@ REASON_MAX_CHARS = 300
 
 _MALFORMED = "_malformed"
 _PAYLOAD_WITH_MALFORMED = T.StructType(
-    schemas.PAYLOAD.fields + [T.StructField(_MALFORMED, T.StringType())]
+    [T.StructField("whole", schemas.PAYLOAD), T.StructField("end", T.BooleanType()), T.StructField(_MALFORMED, T.StringType())]
 )
 
 
@@ -83,16 +83,20 @@ def build_requests(locations: DataFrame, past_days: int = DEFAULT_PAST_DAYS,
 def _decode(responses: DataFrame) -> DataFrame:
     # The parsed body is produced by a generator (one element per row), so later filters
     # on its fields stay above it and every body is parsed exactly once.
-    payload = F.from_json("body", _PAYLOAD_WITH_MALFORMED, {"columnNameOfCorruptRecord": _MALFORMED})
+    # The body is a field of an object that another one follows, so an empty body is an error, and
+    # so is any text after the JSON.
+    whole = F.concat(F.lit('{"whole":'), F.col("body"), F.lit(',"end":true}'))
+    payload = F.from_json(whole, _PAYLOAD_WITH_MALFORMED, {"columnNameOfCorruptRecord": _MALFORMED})
     parsed = responses.select(
         "response_id", "run_id", "city", "latitude", "longitude", "requested_at", "http_status",
         F.explode(F.array(payload)).alias("_p"),
     )
-    valid = F.col(f"_p.{_MALFORMED}").isNull()
+    valid = F.col(f"_p.{_MALFORMED}").isNull() & F.col("_p.whole").isNotNull() & F.col("_p.end").isNotNull()
+    parsed = parsed.withColumn("_p", F.when(valid, F.col("_p.whole")))
     return parsed.select(
         "response_id", "run_id", "city", "latitude", "longitude",
         F.col("_p.timezone").alias("timezone"),
-        F.when(valid, F.coalesce(F.col("_p.utc_offset_seconds"), F.lit(0))).alias("utc_offset_seconds"),
+        F.when(F.col("_p").isNotNull(), F.coalesce(F.col("_p.utc_offset_seconds"), F.lit(0))).alias("utc_offset_seconds"),
         F.col("_p.daily.time").alias("time"),
         *[F.col(f"_p.daily.{name}").alias(name) for name in schemas.VARIABLE_NAMES],
         "requested_at", "http_status",

@@ -59,6 +59,11 @@ def models_from_raw(raw: DataFrame, codes: DataFrame, as_of: dt.datetime | None
     return ModelSet(raw, staged, metrics, summ.city_summary(metrics, as_of), codes)
 
 
+def unwritten_models(spark: SparkSession, base_dir: str) -> ModelSet:
+    """The models as plans only, for a single test that needs few of their columns."""
+    return models_from_raw(tables.read_daily_raw(spark, base_dir), tables.read_condition_codes(spark, base_dir))
+
+
 def load_models(spark: SparkSession, base_dir: str) -> ModelSet:
     """The models built from the tables and materialised once.
 
@@ -138,15 +143,15 @@ def build_check_temperature_order(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def build_check_rainfall(spark: SparkSession, base_dir: str) -> DataFrame:
-    return q.rainfall_violations(load_models(spark, base_dir).daily_metrics)
+    return q.rainfall_violations(unwritten_models(spark, base_dir).daily_metrics)
 
 
 def build_check_dry_spell(spark: SparkSession, base_dir: str) -> DataFrame:
-    return q.dry_spell_violations(load_models(spark, base_dir).daily_metrics)
+    return q.dry_spell_violations(unwritten_models(spark, base_dir).daily_metrics)
 
 
 def build_check_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    models = load_models(spark, base_dir)
+    models = unwritten_models(spark, base_dir)
     return q.coverage_violations(models.daily_metrics, models.city_summary)
 
 

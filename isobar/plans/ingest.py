@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ingest as ing
-from ..session import work_dir
+from ..session import fresh_path, work_dir
 from ..sources import tables
 
 
@@ -62,7 +62,15 @@ def run_batch(responses: DataFrame, run_id: str, loaded_at: dt.datetime) -> Data
     """
     work_dir(responses.sparkSession)
     rows = ing.responses_to_rows(ing.decode_responses(responses), run_id, keep_response_id=False)
-    return ing.conform_raw(rows, run_id, loaded_at).drop("reject_reason").checkpoint(eager=True)
+    return accepted_rows(ing.conform_raw(rows, run_id, loaded_at))
+
+
+def accepted_rows(conformed: DataFrame) -> DataFrame:
+    """The loadable rows of a conformed batch; the others go to a fresh quarantine folder."""
+    work_dir(conformed.sparkSession)
+    conformed = conformed.checkpoint(eager=True)
+    ing.rejected(conformed).write.parquet(fresh_path(conformed.sparkSession, "quarantine"))
+    return conformed.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
 def latest_good_response_rows(responses: DataFrame, run_id: str) -> DataFrame:

@@ -108,7 +108,7 @@ def daily_refresh(spark: SparkSession, base_dir: str, state_dir: str, run_id: st
         stored = current if current is not None else tables.read_daily_raw_or_empty(spark, base_dir)
         outcome = daily_ingest(spark, tables.read_locations(spark, base_dir), responses, stored, run, stamp, raw_dir)
         if not outcome.published:
-            steps.append(("daily_ingest_run", f"failed:{outcome.failed_gate}", outcome.detail[:500]))
+            steps.append(("daily_ingest_run", f"failed:{outcome.failed_gate}", outcome.detail))
             return steps
         _mark(spark, os.path.join(run_dir, "load"), run)
         steps.append(("daily_ingest_run", "published", run))

@@ -16,7 +16,7 @@ from ..operators import load as ld
 from ..operators import quality as q
 from ..session import work_dir
 from ..sources import published, tables
-from .ingest import latest_good_response_rows, run_batch, run_defaults
+from .ingest import accepted_rows, latest_good_response_rows, run_batch, run_defaults
 
 
 def _inputs(spark: SparkSession, base_dir: str, run_id: str | None, loaded_at: dt.datetime | None):
@@ -104,15 +104,14 @@ def daily_ingest(spark: SparkSession, locations: DataFrame, responses: DataFrame
     problems = ing.location_violations(locations).limit(5).collect()
     if problems:
         return LoadOutcome(stored, False, "validate_locations", f"location violations, first: {problems}")
-    batch_rows = latest_good_response_rows(responses, run_id)
-    covered = batch_rows.select("city").distinct()
-    uncovered = (
-        locations.select("city").distinct().join(covered, on="city", how="left_anti").limit(5).collect()
-    )
+    cities = locations.select("city").distinct()
+    asked = responses.where(F.col("run_id") == run_id).join(cities, on="city", how="left_semi")
+    answered = ing.decode_responses(asked).where(ing.is_well_formed()).select("city").distinct()
+    uncovered = cities.join(answered, on="city", how="left_anti").limit(5).collect()
     if uncovered:
         names = [r.city for r in uncovered]
         return LoadOutcome(stored, False, "responses", f"locations without a usable response: {names}")
-    batch = ing.conform_raw(batch_rows, run_id, loaded_at).drop("reject_reason")
+    batch = accepted_rows(ing.conform_raw(latest_good_response_rows(asked, run_id), run_id, loaded_at))
     return audited_load(spark, stored, batch, table_dir, batch_key_check=True)
 
 
@@ -164,8 +163,9 @@ def replay_runs(spark: SparkSession, responses: DataFrame, stored: DataFrame, st
         rows = None
         for rank, run_id, last_at in group:
             batch = ing.conform_raw(latest_good_response_rows(responses, run_id), run_id, last_at)
-            batch = batch.drop("reject_reason").withColumn("_rank", F.lit(rank))
+            batch = batch.withColumn("_rank", F.lit(rank))
             rows = batch if rows is None else rows.unionByName(batch)
+        rows = accepted_rows(rows)
         version = published.publish(ld.replace_in_order(table, rows, "_rank", "_rank"), table_dir)
         table = spark.read.parquet(version)
         applied.extend(run_id for _, run_id, _ in group)
