@@ -2,7 +2,8 @@
 
 Features of a day come only from the city's earlier observed rows: the latest non-null
 mean (the persistence forecast), trailing 3-, 7- and 30-row averages, and the seasonal
-position of the target date. Each city gets its own ridge-regularised linear model, fitted
+position of the target date. Each city gets its own ridge-regularised linear model of the
+change from the persistence forecast, whatever the length of its record, fitted
 on its rows before the held-out window, so no prediction uses a row dated on or after its
 own date. Features are window columns over the city partitioning; the fit runs per city
 with ``applyInPandas``, whose input is bounded by one city's calendar.
@@ -18,8 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 HOLDOUT_DAYS = 30
-MIN_TRAINING_ROWS = 60
-RIDGE = 1e-3
+#: Pull towards the persistence forecast; a city overcomes it as far as its own rows support.
+RIDGE = 30.0
 FEATURES = ("last", "avg3", "avg7", "avg30", "season_sin", "season_cos")
 
 OUTPUT_SCHEMA = "city string, date date, predicted_temp_mean_c double"
@@ -46,6 +47,12 @@ def model_inputs(staged: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFra
     )
 
 
+def _changes(features: pd.DataFrame) -> np.ndarray:
+    """The features as differences from the latest mean, with a constant."""
+    averages = features[["avg3", "avg7", "avg30"]].sub(features["last"], axis=0)
+    return np.column_stack([np.ones(len(features)), averages, features[["season_sin", "season_cos"]]]).astype(float)
+
+
 def _fit_predict(pdf: pd.DataFrame) -> pd.DataFrame:
     target = pdf[pdf["held_out"] & pdf["y"].notna() & pdf["last"].notna()]
     if target.empty:
@@ -55,15 +62,9 @@ def _fit_predict(pdf: pd.DataFrame) -> pd.DataFrame:
     feats = target[cols].copy()
     for c in ("avg3", "avg7", "avg30"):
         feats[c] = feats[c].fillna(feats["last"])
-    if len(train) >= MIN_TRAINING_ROWS:
-        x = np.column_stack([np.ones(len(train)), train[cols].to_numpy(dtype=float)])
-        yv = train["y"].to_numpy(dtype=float)
-        gram = x.T @ x + RIDGE * len(train) * np.diag([0.0] + [1.0] * len(cols))
-        beta = np.linalg.solve(gram, x.T @ yv)
-        xt = np.column_stack([np.ones(len(feats)), feats.to_numpy(dtype=float)])
-        pred = xt @ beta
-    else:
-        pred = feats["last"].to_numpy(dtype=float)
+    x, change = _changes(train[cols]), (train["y"] - train["last"]).to_numpy(dtype=float)
+    beta = np.linalg.solve(x.T @ x + RIDGE * np.eye(x.shape[1]), x.T @ change)
+    pred = feats["last"].to_numpy(dtype=float) + _changes(feats) @ beta
     return pd.DataFrame(
         {"city": target["city"].to_numpy(), "date": target["date"].to_numpy(), "predicted_temp_mean_c": pred}
     )
