@@ -1,19 +1,17 @@
 """Current conditions per city, maintained as raw-table loads stream in.
 
-The stream keeps, per ``(city, date)``, the most recently loaded row in Spark's state
-store (the same ordering as staging: ``loaded_at``, then precipitation, then run id), so a
-late load never loses to an older one and a replayed file changes nothing. Each micro-batch
-emits the keys it updated; each attempt is written to its own folder of an update log, so
-nothing is ever overwritten, and a replayed batch only repeats rows the view already takes
-the latest of. The view reads the completed attempts, keeps the latest row per key, and
-takes each city's newest observed day.
+Each micro-batch is reduced to the most recently loaded row per ``(city, date)`` (the same
+ordering as staging: ``loaded_at``, then precipitation, then run id) and appended to an update
+log. The view takes the latest row per key over the whole log, so a late load never loses to an
+older one, a replayed micro-batch changes nothing, and the stream keeps no state of its own.
+From those rows the view shows each city's newest observed day.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -22,7 +20,6 @@ from ..operators.dedup import DEFAULT_ORDER
 from ..sources import published
 from .sources import read_stream
 
-VIEW_COLUMNS = ("city", "date", "temp_mean_c", "precipitation_mm", "weather_code", "loaded_at")
 _PAYLOAD = ("temp_max_c", "temp_min_c", "temp_mean_c", "weather_code", "is_forecast")
 
 
@@ -31,24 +28,18 @@ def _latest_struct() -> F.Column:
     return F.max(F.struct(*order, *[F.col(c) for c in _PAYLOAD])).alias("_row")
 
 
-def latest_rows_stream(raw_stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: the latest row per ``(city, date)``."""
-    return raw_stream.groupBy("city", "date").agg(_latest_struct())
-
-
-def start_conditions_stream(spark: SparkSession, raw_path: str, state_dir: str, files_per_trigger: int = 1):
-    """Start the stream; returns the running query. Progress and state live in ``state_dir``."""
+def start_conditions_stream(spark: SparkSession, raw_path: str, state_dir: str, files_per_trigger: int = 1000):
+    """Start the stream; returns the running query. Progress and updates live in ``state_dir``."""
     updates_dir = os.path.join(state_dir, "updates")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         attempt = published.unique_name(f"batch-{batch_id:012d}")
-        batch.write.mode("errorifexists").parquet(os.path.join(updates_dir, attempt))
+        latest = batch.groupBy("city", "date").agg(_latest_struct())
+        latest.write.mode("errorifexists").parquet(os.path.join(updates_dir, attempt))
 
     stream = read_stream(spark, raw_path, schemas.RAW, files_per_trigger)
     return (
-        latest_rows_stream(stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
+        stream.writeStream.option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
         .foreachBatch(write_batch)
         .start()
     )
@@ -91,10 +82,3 @@ def read_conditions(spark: SparkSession, state_dir: str) -> DataFrame:
              "weather_code: int, is_forecast: boolean>"
     updates = spark.read.parquet(*attempts) if attempts else spark.createDataFrame([], schema)
     return conditions_view(updates)
-
-
-def batch_conditions(staged: DataFrame) -> DataFrame:
-    """The same view computed in batch from staged rows."""
-    obs = staged.where(~F.col("is_forecast"))
-    w = Window.partitionBy("city").orderBy(F.desc("date"))
-    return obs.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(*VIEW_COLUMNS)

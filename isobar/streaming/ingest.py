@@ -1,12 +1,13 @@
-"""Continuous ingest: apply each landed response to the raw table as it arrives.
-
-Each micro-batch decodes its responses and applies every well-formed 200 response as a
-range replacement in ``requested_at`` order: a response's row survives unless a later
-response of the same city in the batch covers its date, and a stored row survives unless
-any response of its city covers it. The new table is published as a version named by the
-micro-batch id, so a batch that is replayed after a restart is recognised and skipped:
-nothing is skipped or applied twice. Malformed responses go to a quarantine folder. Every
-write goes to a new folder; nothing is overwritten.
+"""Continuous ingest: landed responses applied to the raw table as they arrive.
+
+Each micro-batch decodes its responses and appends the day rows of every well-formed 200
+response to a log; malformed responses go to a quarantine. The current table is the initial
+one with all logged responses applied as range replacements in ``requested_at`` order, and is
+computed when it is read. So the order holds whatever micro-batch a response came in, and no
+micro-batch rewrites the table.
+
+Every attempt of a micro-batch writes to its own folders. A batch that is replayed after a stop
+leaves several attempts, of which readers take one finished one.
 """
 
 from __future__ import annotations
@@ -19,23 +20,23 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..operators import ingest as ing
 from ..operators.load import replace_in_order
+from ..session import work_dir
 from ..sources import published
 from .sources import read_stream
 
 
-def _applied_batches(spark: SparkSession, table_dir: str) -> int:
-    versions = published.complete_versions(spark, table_dir)
-    ids = [int(v.rsplit("v-batch-", 1)[1].split("-")[0]) for v in versions if "v-batch-" in v]
-    return max(ids) if ids else -1
+def _attempts(spark: SparkSession, folder: str) -> list[str]:
+    """One finished attempt of every micro-batch, in order."""
+    by_batch = {path.rsplit("/", 1)[1].split("-")[1]: path for path in published.complete_children(spark, folder)}
+    return [by_batch[batch] for batch in sorted(by_batch)]
 
 
-def apply_responses(stored: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The table after applying the responses in order, and the malformed 200 responses."""
+def decode_batch(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The day rows of the well-formed 200 responses with their order, and the malformed responses."""
+    work_dir(responses.sparkSession)
     decoded = ing.decode_responses(responses).withColumn("_ok", ing.is_well_formed()).checkpoint(eager=True)
+    malformed = responses.join(decoded.where(~F.col("_ok")).select("response_id"), on="response_id", how="left_semi")
     good = decoded.where(F.col("_ok")).drop("_ok")
-    malformed = responses.join(
-        decoded.where(~F.col("_ok")).select("response_id"), on="response_id", how="left_semi"
-    )
     rows = ing.responses_to_rows(good, carry=("run_id", "requested_at")).select(
         *[c for c in schemas.RAW_COLUMNS if c not in ("load_run_id", "loaded_at")],
         F.col("run_id").alias("load_run_id"),
@@ -43,43 +44,46 @@ def apply_responses(stored: DataFrame, responses: DataFrame) -> tuple[DataFrame,
         "response_id",
         F.struct("requested_at", "response_id").alias("_order"),
     )
-    return replace_in_order(stored, rows, "response_id", "_order"), malformed
-
+    return rows, malformed
 
-def start_response_ingest(spark: SparkSession, responses_path: str, initial: DataFrame, state_dir: str,
-                          files_per_trigger: int = 1000):
-    """Start the ingest stream over landed responses; returns the running query.
 
-    Each micro-batch rewrites the table once, however many responses it holds, so the
-    trigger takes up to ``files_per_trigger`` landed files at a time.
-    """
-    table_dir = os.path.join(state_dir, "table")
-    quarantine_dir = os.path.join(state_dir, "quarantine")
+def start_response_ingest(spark: SparkSession, responses_path: str, state_dir: str, files_per_trigger: int = 1000):
+    """Start the ingest stream over landed responses; returns the running query."""
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= _applied_batches(spark, table_dir):
-            return
-        current = published.read_current(spark, table_dir)
-        stored = current if current is not None else initial
-        table, malformed = apply_responses(stored, batch)
+    def log_batch(batch: DataFrame, batch_id: int) -> None:
         attempt = published.unique_name(f"batch-{batch_id:012d}")
-        malformed.write.mode("errorifexists").parquet(os.path.join(quarantine_dir, attempt))
-        published.publish_as(table, os.path.join(table_dir, f"v-{attempt}"))
+        rows, malformed = decode_batch(batch)
+        malformed.write.mode("errorifexists").parquet(os.path.join(state_dir, "quarantine", attempt))
+        rows.write.mode("errorifexists").parquet(os.path.join(state_dir, "rows", attempt))
 
     stream = read_stream(spark, responses_path, schemas.API_RESPONSES, files_per_trigger)
     return (
         stream.writeStream.option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
-        .foreachBatch(apply_batch)
+        .foreachBatch(log_batch)
         .start()
     )
 
 
-def run_response_ingest(spark: SparkSession, responses_path: str, initial: DataFrame, state_dir: str) -> DataFrame:
+def read_ingested(spark: SparkSession, initial: DataFrame, state_dir: str) -> DataFrame:
+    """The raw table: ``initial`` after every response that was logged so far."""
+    attempts = _attempts(spark, os.path.join(state_dir, "rows"))
+    if not attempts:
+        return initial.select(*schemas.RAW_COLUMNS)
+    return replace_in_order(initial, spark.read.parquet(*attempts), "response_id", "_order")
+
+
+def read_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The malformed 200 responses so far."""
+    attempts = _attempts(spark, os.path.join(state_dir, "quarantine"))
+    return spark.read.schema(schemas.API_RESPONSES).parquet(*attempts) if attempts else spark.createDataFrame([], schemas.API_RESPONSES)
+
+
+def run_response_ingest(spark: SparkSession, responses_path: str, initial: DataFrame, state_dir: str,
+                        files_per_trigger: int = 1000) -> DataFrame:
     """Process every available response, stop, and return the resulting table."""
-    query = start_response_ingest(spark, responses_path, initial, state_dir)
+    query = start_response_ingest(spark, responses_path, state_dir, files_per_trigger)
     try:
         query.processAllAvailable()
     finally:
         query.stop()
-    current = published.read_current(spark, os.path.join(state_dir, "table"))
-    return current if current is not None else initial
+    return read_ingested(spark, initial, state_dir)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
+import shutil
 
 import pytest
 
+from isobar import schemas
 from isobar.plans import reference_sql as ref
 from isobar.plans import streams
 from isobar.sources import tables
@@ -44,3 +48,24 @@ def test_conditions_restart_is_stable(spark, sf001, tmp_path):
     second = sorted(map(repr, conditions.run_conditions_stream(spark, path, state).collect()))
     assert first == second
     assert os.path.isdir(os.path.join(state, "checkpoint"))
+
+
+def test_order_holds_across_batches_and_replays(spark, tmp_path):
+    # Made-up responses for the test: the older one lands later, and one is malformed.
+    folder, state = str(tmp_path / "responses"), str(tmp_path / "state")
+    for number, day, value in ((3, 20, 5.0), (2, 10, 9.0), (1, 25, None)):
+        daily = {name: [value, value] for name in schemas.VARIABLE_NAMES} if value else {}
+        body = json.dumps({"daily": {"time": ["2026-09-20", "2026-09-21"], **daily}})
+        sent = dt.datetime(2026, 9, day, tzinfo=dt.timezone.utc)
+        row = (number, f"run-{day}", "Testville", 1.0, 2.0, None, 1, 1, sent, 200, body)
+        spark.createDataFrame([row], schemas.API_RESPONSES).coalesce(1).write.mode("append").parquet(folder)
+    initial = spark.createDataFrame([], schemas.RAW)
+    table = ingest.run_response_ingest(spark, folder, initial, state, files_per_trigger=1)
+    expected = [("2026-09-20", 5.0, "run-20"), ("2026-09-21", 5.0, "run-20")]
+    assert sorted((str(r.date), r.temp_max_c, r.load_run_id) for r in table.collect()) == expected
+    assert len(os.listdir(os.path.join(state, "rows"))) == 3
+    for kind in ("rows", "quarantine"):
+        for attempt in os.listdir(os.path.join(state, kind)):
+            shutil.copytree(os.path.join(state, kind, attempt), os.path.join(state, kind, f"{attempt}-again"))
+    assert ingest.read_ingested(spark, initial, state).count() == 2
+    assert [r.response_id for r in ingest.read_quarantine(spark, state).collect()] == [1]
