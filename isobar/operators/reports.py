@@ -121,3 +121,25 @@ def monthly_climatology(staged: DataFrame) -> DataFrame:
         round_half_away(F.col("_avg_precip")).alias("avg_daily_precip_mm"),
         round_half_away(F.try_divide(F.col("_wet"), F.col("_known")), 3).alias("wet_day_share"),
     )
+
+
+def temperature_and_rain_records(staged: DataFrame) -> DataFrame:
+    """Per city, the warmest, coldest and wettest observed days; the earliest of days that share a record.
+
+    One grouping, combined map-side. A city without any value for a record has null for it and its date.
+    """
+    earlier = (-F.unix_date("date")).alias("earlier")
+
+    def greatest(value: str) -> Column:
+        return F.max(F.when(F.col(value).isNotNull(), F.struct(F.col(value).alias("value"), earlier, "date")))
+
+    coldest = F.min(F.when(F.col("temp_min_c").isNotNull(), F.struct(F.col("temp_min_c").alias("value"), "date")))
+    records = staged.where(~F.col("is_forecast")).groupBy("city").agg(
+        greatest("temp_max_c").alias("warmest"), coldest.alias("coldest"), greatest("precipitation_mm").alias("wettest")
+    )
+    return records.select(
+        "city",
+        F.col("warmest.date").alias("warmest_date"), F.col("warmest.value").alias("warmest_temp_max_c"),
+        F.col("coldest.date").alias("coldest_date"), F.col("coldest.value").alias("coldest_temp_min_c"),
+        F.col("wettest.date").alias("wettest_date"), F.col("wettest.value").alias("wettest_precipitation_mm"),
+    )

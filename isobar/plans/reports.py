@@ -70,3 +70,9 @@ def build_city_month_climatology(spark: SparkSession, base_dir: str) -> DataFram
     columns = ("city", "date", "temp_max_c", "temp_min_c", "temp_mean_c", "precipitation_mm", "is_wet_day",
                "is_forecast")
     return rep.monthly_climatology(build_staging_daily(spark, base_dir, columns))
+
+
+def build_city_extremes_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city, the record warmest, coldest and wettest observed days."""
+    columns = ("city", "date", "temp_max_c", "temp_min_c", "precipitation_mm", "is_forecast")
+    return rep.temperature_and_rain_records(build_staging_daily(spark, base_dir, columns))

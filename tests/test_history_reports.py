@@ -32,6 +32,7 @@ CASES = [
     ("chart_filtered", reports.build_chart_filtered, ref.CHART_FILTERED_SQL),
     ("dashboard_series", reports.build_dashboard_series, ref.DASHBOARD_SERIES_SQL),
     ("city_month_climatology", reports.build_city_month_climatology, ref.CITY_MONTH_CLIMATOLOGY_SQL),
+    ("city_extremes_report", reports.build_city_extremes_report, ref.CITY_EXTREMES_REPORT_SQL),
 ]
 
 
