@@ -1,7 +1,6 @@
 """Column expressions shared by the operators; all are built-in Spark functions."""
 
 from .columns import (
-    day_index,
     impute_mean,
     is_wet,
     local_today,
@@ -12,7 +11,6 @@ from .columns import (
 )
 
 __all__ = [
-    "day_index",
     "impute_mean",
     "is_wet",
     "local_today",

@@ -61,10 +61,6 @@ def utc_date(at: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(at)) / F.lit(86400)).cast("int"))
 
 
-def day_index(date: Column | str, first_date: Column | str) -> Column:
-    """1 for a series' first date, 2 for the next calendar day, and so on."""
-    return F.datediff(_col(date), _col(first_date)) + 1
-
 
 def null_safe_differs(a: Column, b: Column) -> Column:
     """True when the two values differ, treating null as equal to null only."""

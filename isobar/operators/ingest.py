@@ -179,7 +179,8 @@ def responses_to_rows(decoded: DataFrame, run_id: str | None = None, keep_respon
 
 def failed_fetches(responses: DataFrame, max_chars: int = REASON_MAX_CHARS) -> DataFrame:
     """Run and city pairs without any 200 response, with the last answer's start."""
-    last = F.max_by(F.struct("http_status", "body"), F.struct("requested_at", "response_id"))
+    answer = F.struct("http_status", F.substring("body", 1, max_chars).alias("reason"))
+    last = F.max_by(answer, F.struct("requested_at", "response_id"))
     per_city = responses.groupBy("run_id", "city").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("http_status") == 200).alias("_ok"),
@@ -188,7 +189,7 @@ def failed_fetches(responses: DataFrame, max_chars: int = REASON_MAX_CHARS) -> D
     return per_city.where(F.col("_ok") == 0).select(
         "run_id", "city", "attempts",
         F.col("_last.http_status").alias("last_status"),
-        F.substring(F.col("_last.body"), 1, max_chars).alias("reason"),
+        F.col("_last.reason").alias("reason"),
     )
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.instants import instant, latest_instant
 from ..operators import history as hist
 from ..operators import quality as q
 from ..session import work_dir
@@ -16,8 +17,7 @@ from .models import build_staging_daily
 
 def next_capture_time(versions: DataFrame) -> dt.datetime:
     """One day after the newest capture: the time of the next daily capture."""
-    newest = versions.agg(F.max("valid_from")).first()[0]
-    return newest + dt.timedelta(days=1)
+    return latest_instant(versions, "valid_from") + dt.timedelta(days=1)
 
 
 def midpoint_of_captures(versions: DataFrame) -> dt.datetime:
@@ -25,7 +25,7 @@ def midpoint_of_captures(versions: DataFrame) -> dt.datetime:
     row = versions.agg(
         F.min(F.unix_seconds("valid_from")).alias("lo"), F.max(F.unix_seconds("valid_from")).alias("hi")
     ).first()
-    return dt.datetime.fromtimestamp((row.lo + row.hi) // 2, tz=dt.timezone.utc).replace(tzinfo=None)
+    return instant((row.lo + row.hi) // 2 * 1_000_000)
 
 
 def capture_history(spark: SparkSession, versions: DataFrame, staged: DataFrame, captured_at: dt.datetime,

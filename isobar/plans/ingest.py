@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.instants import latest_instant
 from ..operators import ingest as ing
 from ..session import fresh_path, work_dir
 from ..sources import tables
@@ -50,7 +51,7 @@ def run_defaults(responses: DataFrame, run_id: str | None, loaded_at: dt.datetim
     """Resolve a run (default: the greatest run id) and a load time (default: its last request)."""
     run = run_id if run_id is not None else ing.latest_run_id(responses)
     if loaded_at is None:
-        loaded_at = responses.where(F.col("run_id") == run).agg(F.max("requested_at")).first()[0]
+        loaded_at = latest_instant(responses.where(F.col("run_id") == run), "requested_at")
     return run, loaded_at
 
 

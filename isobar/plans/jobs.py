@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.instants import latest_instant
 from ..operators import calendar as cal
 from ..operators import metrics as met
 from ..operators import summary as summ
@@ -80,7 +81,7 @@ def build_model_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the modelling job over the tables and return its step report."""
     raw = tables.read_daily_raw(spark, base_dir)
     versions = tables.read_daily_versions(spark, base_dir)
-    as_of = raw.agg(F.max("loaded_at")).first()[0]
+    as_of = latest_instant(raw, "loaded_at")
     out = published.fresh_state_dir(work_dir(spark), "models")
     steps = refresh_models(
         spark, raw, tables.read_condition_codes(spark, base_dir), versions, out, as_of, next_capture_time(versions)
@@ -120,7 +121,7 @@ def daily_refresh(spark: SparkSession, base_dir: str, state_dir: str, run_id: st
     versions = published.read_current(spark, versions_dir)
     if versions is None:
         versions = tables.read_daily_versions(spark, base_dir)
-    newest = versions.agg(F.max("valid_from")).first()[0]
+    newest, stamp = latest_instant(versions, "valid_from"), stamp.astimezone(dt.timezone.utc)
     capture_at = stamp if newest is None or stamp > newest else newest + dt.timedelta(seconds=1)
     model_steps = refresh_models(
         spark, raw, tables.read_condition_codes(spark, base_dir), versions,

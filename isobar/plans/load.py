@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..functions.instants import instant
 from ..operators import ingest as ing
 from ..operators import load as ld
 from ..operators import quality as q
@@ -131,9 +132,9 @@ def build_daily_ingest_run(spark: SparkSession, base_dir: str, run_id: str | Non
 def landed_runs(responses: DataFrame) -> list[tuple[str, dt.datetime]]:
     """``(run_id, last request)`` of every landed run, oldest first (one row per run)."""
     runs = responses.groupBy("run_id").agg(
-        F.min("requested_at").alias("first_at"), F.max("requested_at").alias("last_at")
+        F.min("requested_at").alias("first_at"), F.max(F.unix_micros("requested_at")).alias("last_at")
     )
-    return [(r.run_id, r.last_at) for r in runs.orderBy("first_at", "run_id").collect()]
+    return [(r.run_id, instant(r.last_at)) for r in runs.orderBy("first_at", "run_id").collect()]
 
 
 def _read_progress(spark: SparkSession, progress_dir: str) -> list[str]:

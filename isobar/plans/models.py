@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.instants import latest_instant
 from ..operators import calendar as cal
 from ..operators import metrics as met
 from ..operators import summary as summ
@@ -76,7 +77,7 @@ def build_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def newest_load_time(spark: SparkSession, base_dir: str) -> dt.datetime | None:
     """The latest ``loaded_at`` of the raw table: the moment its content is current as of."""
-    return tables.read_daily_raw(spark, base_dir).agg(F.max("loaded_at")).first()[0]
+    return latest_instant(tables.read_daily_raw(spark, base_dir), "loaded_at")
 
 
 def build_city_summary(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import schemas
 
@@ -53,7 +54,7 @@ def http_transport(base_url: str) -> Transport:
 
 
 def _response_id(run_id: str, request: dict, attempt: int) -> int:
-    key = f"{run_id}|{request['city']}|{request['latitude']}|{request['longitude']}|{attempt}"
+    key = f"{run_id}|{request['request']}|{attempt}"
     return xxhash.xxh64_intdigest(key) & 0x7FFF_FFFF_FFFF_FFFF
 
 
@@ -69,10 +70,10 @@ def fetch_forecasts(requests: DataFrame, run_id: str, transport: Transport, part
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for request in pdf.to_dict("records"):
+                out = []
                 for attempt in range(attempts):
-                    requested_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                    requested_at = dt.datetime.now(dt.timezone.utc)
                     try:
                         status, body = transport(request, timeout_s)
                     except Exception as exc:  # network errors are landed like error statuses
@@ -94,10 +95,11 @@ def fetch_forecasts(requests: DataFrame, run_id: str, transport: Transport, part
                         break
                     if attempt + 1 < attempts and retry_delay_s > 0:
                         time.sleep(retry_delay_s)
-            yield pd.DataFrame(out, columns=columns)
+                yield pd.DataFrame(out, columns=columns)
 
     tasks = partitions or requests.sparkSession.sparkContext.defaultParallelism
-    return requests.repartition(tasks).mapInPandas(run, schemas.API_RESPONSES)
+    numbered = requests.withColumn("request", F.monotonically_increasing_id())  # equal locations are requests of their own
+    return numbered.repartition(tasks).mapInPandas(run, schemas.API_RESPONSES)
 
 
 def land_responses(spark: SparkSession, responses: DataFrame, path: str) -> DataFrame:

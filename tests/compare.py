@@ -37,6 +37,11 @@ def _norm(value):
     return value
 
 
+def _utc(value):
+    """Spark returns timestamps as naive datetimes in the machine's zone."""
+    return value.astimezone(dt.timezone.utc) if isinstance(value, dt.datetime) else value
+
+
 def _sort_key(row):
     exact = tuple((v is None, "" if v is None or isinstance(v, float) else repr(v)) for v in row)
     approx = tuple(round(v, 4) if isinstance(v, float) and not math.isnan(v) else 0.0 for v in row)
@@ -61,7 +66,7 @@ def assert_same(df, base_dir: str, sql: str, tol: float = 1e-9, max_report: int
     """
     cols, expected = duckdb_rows(base_dir, sql)
     assert list(df.columns) == cols, f"columns differ: {df.columns} vs {cols}"
-    actual = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_sort_key)
+    actual = sorted((tuple(_norm(_utc(v)) for v in r) for r in df.collect()), key=_sort_key)
     wanted = sorted((tuple(_norm(v) for v in r) for r in expected), key=_sort_key)
     bad = [(w, a) for w, a in zip(wanted, actual) if not _close(w, a, tol)]
     if len(actual) != len(wanted) or bad:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pyarrow.parquet as pq
 import pyspark.sql.functions as F
@@ -66,8 +67,6 @@ def test_daily_refresh_restart_does_not_repeat(spark, sf001, tmp_path):
 
 
 def test_fetch_retries_until_success(spark, sf001):
-    calls = {"n": 0}
-
     def flaky(request, timeout_s):
         # Made-up service answers for the test: fail twice, then succeed.
         attempt = request.setdefault("_k", 0)
@@ -79,7 +78,19 @@ def test_fetch_retries_until_success(spark, sf001):
     assert len(out) == 9
     assert sorted(r.http_status for r in out).count(200) == 3
     assert len({r.response_id for r in out}) == 9
-    del calls
+
+
+def test_equal_locations_are_requests_of_their_own(spark, sf001):
+    one = build_requests(tables.read_locations(spark, sf001)).limit(1)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        begun = time.time()
+        fetched = fetch_forecasts(one.union(one), "test-run", lambda request, timeout_s: (200, "{}"), partitions=2)
+        out = fetched.select("response_id", F.unix_seconds("requested_at").alias("at")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert len({r.response_id for r in out}) == 2
+    assert all(begun - 1 <= r.at <= time.time() for r in out)
 
 
 def test_daily_ingest_run_publishes_on_clean_tables(spark, sf001, tmp_path):
