@@ -180,6 +180,10 @@ class TextEncoder:
         self._tokens = [b""] * self._library.get_vocab_size()
         for token, number in self._library.get_vocab().items():
             self._tokens[number] = token.encode()
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the remembered words."""
         self._known: dict[bytes, bytes] = {}
         self._held = 0
 
@@ -230,7 +234,7 @@ class TextEncoder:
 
     def _encode_group(self, group: list[list[bytes]]) -> Iterator[np.ndarray]:
         if self._held > CACHE_BYTES:
-            self._known, self._held = {}, 0
+            self.forget()
         self._learn(set().union(*group) - self._known.keys())
         for stretches in group:
             yield np.frombuffer(b"".join(map(self._known.__getitem__, stretches)), "<u4")
@@ -256,6 +260,9 @@ def encode_documents(docs: DataFrame, spec: str, decode: bool = True, id_col: st
 
     ``spec`` is the content of the vocabulary file, so that executors need no copy of the file.
     Returns the id column, ``ids`` (array of int) and ``decoded`` (string).
+
+    A finished task gives its memory back, as Spark keeps the Python process waiting beside the
+    executor's next tasks.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,6 +276,8 @@ def encode_documents(docs: DataFrame, spec: str, decode: bool = True, id_col: st
                 if decode:
                     columns["decoded"] = pa.array([encoder.decode(x.tolist()) for x in ids], pa.binary()).cast(pa.string())
                 yield pa.RecordBatch.from_pydict(columns)
+        encoder.forget()
+        pa.default_memory_pool().release_unused()
 
     chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     schema = f"id {chosen.schema['id'].dataType.simpleString()}, ids array<int>{', decoded string' if decode else ''}"
