@@ -225,9 +225,10 @@ def latest_run_id(responses: DataFrame) -> str | None:
 
 # -- conforming --------------------------------------------------------------------------
 
-def conform_raw(rows: DataFrame, run_id: str, loaded_at: dt.datetime) -> DataFrame:
+def conform_raw(rows: DataFrame, run_id: str | Column, loaded_at: dt.datetime | Column) -> DataFrame:
     """Raw-schema rows with lineage and a ``reject_reason`` (null when accepted).
 
+    Rows of several runs name their run and load time in columns.
     Rules, first failing wins: missing_required, city_too_long, timezone_too_long,
     run_id_too_long. Lengths count characters.
     """

@@ -1,13 +1,11 @@
 """Incremental rebuild of the daily metrics after a load.
 
-A city's metrics depend only on that city's raw rows, so after a load only the cities the
-batch touched need recomputing. The metrics table is stored as immutable bucket folders
-(cities hashed into ``buckets``) plus a manifest per table version naming the folder of
-every bucket. A refresh recomputes the touched cities, carries the untouched cities of the
-same buckets over, writes new folders for just those buckets, and publishes a manifest that
-points the other buckets at their existing folders. Nothing is overwritten or deleted, a
-refresh becomes visible atomically when its manifest is complete, and partition pruning by
-bucket keeps every untouched bucket unread.
+A city's metrics depend only on that city's raw rows, so after a load only the cities that the
+batch touched are computed and written. The metrics table consists of parts, one for the first
+build and one for each refresh, and of a list that names the part holding each city's newest rows.
+Publishing a new list makes a refresh visible at once; before that, readers see the table as it
+was. Nothing is overwritten or deleted. Rows that a later part replaces stay in their files until
+the table is built anew.
 """
 
 from __future__ import annotations
@@ -20,94 +18,56 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import load as ld
-from ..operators.lookup import is_small
 from ..session import work_dir
 from ..sources import published, tables
 from .ingest import run_batch, run_defaults
 from .models import metrics_from_raw
 
-TOUCHED_BROADCAST_LIMIT = 200_000
 
+def _cities_dir(table_dir: str) -> str:
+    return os.path.join(table_dir, "cities")
 
-def city_bucket(buckets: int) -> F.Column:
-    """The bucket of a city: the partition Spark's hash partitioning into ``buckets`` gives it."""
-    return F.pmod(F.hash("city"), F.lit(buckets)).cast("int")
 
+def _part_dir(table_dir: str, part: str) -> str:
+    return os.path.join(table_dir, "data", f"part={part}")
 
-def _write_buckets(spark: SparkSession, metrics: DataFrame, table_dir: str, buckets: int) -> dict[int, str]:
-    """Write rows into new bucket folders; returns bucket -> folder for the buckets written."""
-    write_dir = os.path.join(table_dir, "data", published.unique_name("w"))
-    (metrics.withColumn("city_bucket", city_bucket(buckets))
-     .write.mode("errorifexists").partitionBy("city_bucket").parquet(write_dir))
-    written = {}
-    for folder in _bucket_folders(spark, write_dir):
-        written[int(folder.rsplit("city_bucket=", 1)[1])] = folder
-    return written
 
+def write_metrics_table(raw: DataFrame, codes: DataFrame, table_dir: str) -> None:
+    """Build the whole metrics table and publish it."""
+    part = published.unique_name("p")
+    path = _part_dir(table_dir, part)
+    metrics_from_raw(raw, codes).write.parquet(path)
+    cities = raw.sparkSession.read.parquet(path).select("city").distinct()
+    published.publish(cities.withColumn("part", F.lit(part)), _cities_dir(table_dir))
 
-def _bucket_folders(spark: SparkSession, write_dir: str) -> list[str]:
-    fs, root, _ = published._fs(spark, write_dir)
-    return [s.getPath().toString() for s in fs.listStatus(root)
-            if s.isDirectory() and s.getPath().getName().startswith("city_bucket=")]
 
-
-def _publish_manifest(spark: SparkSession, table_dir: str, folders: dict[int, str], buckets: int) -> None:
-    rows = [(b, path, buckets) for b, path in sorted(folders.items())]
-    manifest = spark.createDataFrame(rows, "city_bucket int, path string, buckets int").coalesce(1)
-    published.publish(manifest, os.path.join(table_dir, "manifest"))
-
-
-def _current_manifest(spark: SparkSession, table_dir: str) -> tuple[dict[int, str], int | None]:
-    current = published.read_current(spark, os.path.join(table_dir, "manifest"))
+def city_parts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``city`` and the ``part`` that holds its newest rows."""
+    current = published.read_current(spark, _cities_dir(table_dir))
     if current is None:
-        return {}, None
-    rows = current.collect()
-    return {r.city_bucket: r.path for r in rows}, (rows[0].buckets if rows else None)
-
-
-def write_metrics_table(raw: DataFrame, codes: DataFrame, table_dir: str, buckets: int | None = None) -> None:
-    """Build the whole metrics table and publish it as the table's first version.
-
-    The metrics are computed over a city partitioning with exactly ``buckets`` partitions
-    (default: the session's shuffle partitions), so each task holds one bucket and the
-    bucketed write needs no extra shuffle. The bucket count is recorded in the manifest and
-    kept by every later refresh.
-    """
-    spark = raw.sparkSession
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    folders = _write_buckets(spark, metrics_from_raw(raw, codes, buckets), table_dir, buckets)
-    _publish_manifest(spark, table_dir, folders, buckets)
+        raise ValueError(f"no published metrics table in {table_dir}")
+    return current
 
 
 def read_metrics_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest published version of a bucketed metrics table."""
-    folders, _ = _current_manifest(spark, table_dir)
-    return spark.read.parquet(*folders.values()).select(*schemas.METRICS_COLUMNS)
+    """The newest rows of every city."""
+    cities = city_parts(spark, table_dir)
+    parts = [_part_dir(table_dir, r.part) for r in cities.select("part").distinct().collect()]
+    root = os.path.join(table_dir, "data")
+    rows = spark.read.option("basePath", root).parquet(*(parts or [root]))
+    return rows.join(cities, on=["city", "part"], how="left_semi").select(*schemas.METRICS_COLUMNS)
 
 
 def refresh_cities(spark: SparkSession, table_dir: str, raw: DataFrame, codes: DataFrame,
                    touched: DataFrame) -> None:
-    """Recompute the ``touched`` cities from ``raw`` and publish a version with new buckets for them."""
-    folders, buckets = _current_manifest(spark, table_dir)
-    if buckets is None:
-        raise ValueError(f"no published metrics table in {table_dir}")
-    cities = touched.select("city").distinct().withColumn("city_bucket", city_bucket(buckets))
-    if is_small(cities, TOUCHED_BROADCAST_LIMIT):
-        cities = F.broadcast(cities)
-    bucket_ids = sorted(r.city_bucket for r in cities.select("city_bucket").distinct().collect())
-    if not bucket_ids:
-        return
-    fresh = metrics_from_raw(raw.join(cities.select("city"), on="city", how="left_semi"), codes, buckets)
-    old_paths = [folders[b] for b in bucket_ids if b in folders]
-    rebuilt = fresh
-    if old_paths:
-        carried = spark.read.parquet(*old_paths).join(cities.select("city"), on="city", how="left_anti")
-        rebuilt = fresh.unionByName(carried.select(*schemas.METRICS_COLUMNS))
-    written = _write_buckets(spark, rebuilt, table_dir, buckets)
-    updated = {b: p for b, p in folders.items() if b not in bucket_ids}
-    updated.update(written)
-    _publish_manifest(spark, table_dir, updated, buckets)
+    """Recompute the ``touched`` cities from ``raw`` and publish their rows as a new part."""
+    part = published.unique_name("p")
+    chosen = touched.select("city").distinct().withColumn("part", F.lit(part))
+    others = city_parts(spark, table_dir).join(chosen, on="city", how="left_anti")
+    version = published.stage(others.unionByName(chosen), _cities_dir(table_dir))
+    chosen = spark.read.parquet(version).where(F.col("part") == part).select("city")
+    metrics_from_raw(raw, codes, chosen).write.parquet(_part_dir(table_dir, part))
+    published.commit(spark, version)
 
 
 def build_incremental_metrics_refresh(spark: SparkSession, base_dir: str, run_id: str | None = None,

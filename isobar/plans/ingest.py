@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.instants import latest_instant
 from ..operators import ingest as ing
+from ..operators.dedup import latest_per_key
 from ..session import fresh_path, work_dir
 from ..sources import tables
 
@@ -74,16 +75,11 @@ def accepted_rows(conformed: DataFrame) -> DataFrame:
     return conformed.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
-def latest_good_response_rows(responses: DataFrame, run_id: str) -> DataFrame:
-    """Rows of each city's latest well-formed 200 response within one run."""
-    decoded = ing.decode_responses(responses.where(F.col("run_id") == run_id))
-    good = decoded.where(ing.is_well_formed())
-    newest = good.groupBy("city").agg(
-        F.max_by("response_id", F.struct("requested_at", "response_id")).alias("response_id")
-    )
-    latest = good.join(newest, on=["city", "response_id"], how="left_semi")
-    work_dir(responses.sparkSession)
-    return ing.responses_to_rows(latest, run_id, keep_response_id=False).checkpoint(eager=True)
+def latest_good_response_rows(responses: DataFrame) -> DataFrame:
+    """Rows, with their ``run_id``, of the latest well-formed 200 response of each run and city."""
+    good = ing.decode_responses(responses).where(ing.is_well_formed())
+    latest = latest_per_key(good, keys=("run_id", "city"), order=("requested_at", "response_id"))
+    return ing.responses_to_rows(latest, keep_response_id=False, carry=("run_id",))
 
 
 def build_conform_raw(spark: SparkSession, base_dir: str, run_id: str | None = None,

@@ -112,7 +112,7 @@ def daily_ingest(spark: SparkSession, locations: DataFrame, responses: DataFrame
     if uncovered:
         names = [r.city for r in uncovered]
         return LoadOutcome(stored, False, "responses", f"locations without a usable response: {names}")
-    batch = accepted_rows(ing.conform_raw(latest_good_response_rows(asked, run_id), run_id, loaded_at))
+    batch = accepted_rows(ing.conform_raw(latest_good_response_rows(asked), run_id, loaded_at))
     return audited_load(spark, stored, batch, table_dir, batch_key_check=True)
 
 
@@ -161,13 +161,11 @@ def replay_runs(spark: SparkSession, responses: DataFrame, stored: DataFrame, st
     pending = [(i, run, last) for i, (run, last) in enumerate(landed_runs(responses)) if run not in applied]
     for start in range(0, len(pending), runs_per_write):
         group = pending[start:start + runs_per_write]
-        rows = None
-        for rank, run_id, last_at in group:
-            batch = ing.conform_raw(latest_good_response_rows(responses, run_id), run_id, last_at)
-            batch = batch.withColumn("_rank", F.lit(rank))
-            rows = batch if rows is None else rows.unionByName(batch)
-        rows = accepted_rows(rows)
-        version = published.publish(ld.replace_in_order(table, rows, "_rank", "_rank"), table_dir)
+        runs = F.broadcast(spark.createDataFrame(group, "_rank int, run_id string, last_at timestamp"))
+        rows = latest_good_response_rows(responses.join(runs.select("run_id"), on="run_id", how="left_semi"))
+        batches = accepted_rows(ing.conform_raw(rows.join(runs, on="run_id"), F.col("run_id"), F.col("last_at")))
+        ranked = batches.join(runs.select("_rank", F.col("run_id").alias("load_run_id")), on="load_run_id")
+        version = published.publish(ld.replace_in_order(table, ranked, "_rank", "_rank"), table_dir)
         table = spark.read.parquet(version)
         applied.extend(run_id for _, run_id, _ in group)
         marker = spark.createDataFrame([(json.dumps(applied),)], "applied string")

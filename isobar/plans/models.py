@@ -22,22 +22,27 @@ from ..operators.staging import attach_conditions, stage_daily
 from ..sources import tables
 
 
-def staging_from_raw(raw: DataFrame, partitions: int | None = None,
-                     columns: tuple[str, ...] | None = None) -> DataFrame:
+def staging_from_raw(raw: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Staged rows, hash partitioned by city for the per-city steps downstream.
 
     Deduplication shuffles on ``(city, date)``, which spreads a busy city over many
     tasks; only the deduplicated rows (at most one per city and day) are then moved to
-    their city's partition. With ``partitions`` the city partitioning has exactly that
-    many partitions, so partition ``i`` holds the cities with ``pmod(hash(city), n) = i``.
+    their city's partition.
     ``columns`` limits the staged columns (and so the columns read from the raw table).
     """
-    staged = stage_daily(raw, columns=columns)
-    return staged.repartition(partitions, "city") if partitions else staged.repartition("city")
+    return stage_daily(raw, columns=columns).repartition("city")
 
 
-def metrics_from_raw(raw: DataFrame, codes: DataFrame, partitions: int | None = None) -> DataFrame:
-    return met.daily_metrics(cal.calendar_gap_fill(staging_from_raw(raw, partitions)), codes)
+def metrics_from_raw(raw: DataFrame, codes: DataFrame, cities: DataFrame | None = None) -> DataFrame:
+    """Daily metrics of all cities, or of those in ``cities`` (column ``city``).
+
+    The cities are chosen among deduplicated rows. If their list is small enough to broadcast, Spark
+    moves the choice below the deduplication; if not, a busy city's raw rows still stay spread out.
+    """
+    staged = stage_daily(raw)
+    if cities is not None:
+        staged = staged.join(cities, on="city", how="left_semi")
+    return met.daily_metrics(cal.calendar_gap_fill(staged.repartition("city")), codes)
 
 
 def build_staging_daily(spark: SparkSession, base_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:

@@ -91,9 +91,3 @@ def complete_children(spark: SparkSession, folder: str) -> list[str]:
 def unique_name(prefix: str) -> str:
     """A folder name that sorts by creation time and is never reused."""
     return f"{prefix}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
-def publish_as(df: DataFrame, version: str) -> str:
-    """Write and commit ``df`` at an explicit new version path (it must not exist)."""
-    df.write.mode("errorifexists").parquet(version)
-    return commit(df.sparkSession, version)

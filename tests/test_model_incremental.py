@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from isobar.operators.temperature_model import persistence_baseline
 from isobar.plans import incremental, modelling
 from isobar.plans import reference_sql as ref
-from isobar.plans.models import staging_from_raw
+from isobar.plans.models import metrics_from_raw, staging_from_raw
 from isobar.sources import tables
 
 from .compare import assert_same
@@ -54,19 +54,31 @@ def test_incremental_equals_full_rebuild(spark, request, folder):
                 ref.INCREMENTAL_METRICS_REFRESH_SQL)
 
 
-def test_refresh_rewrites_only_touched_buckets(spark, sf001, tmp_path):
+def test_refresh_writes_only_touched_cities(spark, sf001, tmp_path):
     raw = tables.read_daily_raw(spark, sf001)
     codes = tables.read_condition_codes(spark, sf001)
     table = str(tmp_path / "metrics")
-    incremental.write_metrics_table(raw, codes, table, buckets=16)
-    before, _ = incremental._current_manifest(spark, table)
-    one_city = raw.select("city").distinct().orderBy("city").limit(1)
-    incremental.refresh_cities(spark, table, raw, codes, one_city)
-    after, _ = incremental._current_manifest(spark, table)
-    changed = [b for b in after if after[b] != before.get(b)]
-    assert len(changed) == 1
-    assert set(before) == set(after)
-    full = sorted(map(repr, incremental.read_metrics_table(spark, table).collect()))
-    from isobar.plans.models import metrics_from_raw
+    incremental.write_metrics_table(raw, codes, table)
+    before = {r.city: r.part for r in incremental.city_parts(spark, table).collect()}
+    changed, gone = sorted(before)[:2]
+    warmer = raw.where(F.col("city") != gone).withColumn(
+        "temp_max_c", F.when(F.col("city") == changed, F.col("temp_max_c") + 1).otherwise(F.col("temp_max_c")))
+    touched = spark.createDataFrame([(changed,), (gone,), (changed,)], "city string")
+    incremental.refresh_cities(spark, table, warmer, codes, touched)
+    after = {r.city: r.part for r in incremental.city_parts(spark, table).collect()}
+    assert {c for c in after if after[c] != before[c]} == {changed, gone}
+    written = spark.read.parquet(str(tmp_path / "metrics" / "data" / f"part={after[changed]}"))
+    assert {r.city for r in written.select("city").distinct().collect()} == {changed}
+    found = sorted(map(repr, incremental.read_metrics_table(spark, table).collect()))
+    assert found == sorted(map(repr, metrics_from_raw(warmer, codes).collect()))
 
-    assert full == sorted(map(repr, metrics_from_raw(raw, codes).collect()))
+
+def test_refresh_of_an_empty_table(spark, sf001, tmp_path):
+    raw = tables.read_daily_raw(spark, sf001)
+    codes = tables.read_condition_codes(spark, sf001)
+    table = str(tmp_path / "metrics")
+    incremental.write_metrics_table(raw.limit(0), codes, table)
+    assert incremental.read_metrics_table(spark, table).count() == 0
+    city = raw.select("city").limit(1)
+    incremental.refresh_cities(spark, table, raw, codes, city)
+    assert incremental.read_metrics_table(spark, table).select("city").distinct().count() == 1
