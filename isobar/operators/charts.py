@@ -44,6 +44,15 @@ def dashboard_series(metrics: DataFrame) -> DataFrame:
     )
 
 
+def revisions(then: DataFrame, now: DataFrame) -> DataFrame:
+    """Two states of ``dashboard_series`` side by side, for every date and city in either."""
+    names = [c for c in now.columns if c not in ("date", "city")]
+    sides = {"then": then, "now": now}
+    then, now = (rows.withColumnsRenamed({c: f"{side}_{c}" for c in names}) for side, rows in sides.items())
+    both = then.unionByName(now, allowMissingColumns=True)
+    return both.groupBy("date", "city").agg(*[F.max(f"{side}_{c}").alias(f"{side}_{c}") for c in names for side in sides])
+
+
 def filtered(
     metrics: DataFrame,
     name: str,

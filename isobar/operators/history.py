@@ -3,14 +3,14 @@
 A capture compares each staged row with its key's newest open version on five tracked
 columns, null-safely. Everything per key is an aggregate combined map-side, never a window
 over a key's rows, so a key with very many versions (or copies of one version) is never
-gathered into a single task.
+gathered into a single task. Only the repair needs a key's versions in order; it drops copies first.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -79,6 +79,21 @@ def as_of(versions: DataFrame, moment: dt.datetime | Column) -> DataFrame:
     return picked.select("weather_key", *[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
+def repair(versions: DataFrame) -> DataFrame:
+    """The history with one gapless chain of versions per key, whose last one is open.
+
+    A version that repeats the tracked values of the one before it goes, and each version ends
+    where the next one starts. Sound keys stay as they are.
+    """
+    ordered = Window.partitionBy("weather_key").orderBy("valid_from")
+    tracked = F.struct(*TRACKED)
+    compared = versions.dropDuplicates(["weather_key", "valid_from"]).withColumn(
+        "_changed", null_safe_differs(tracked, F.lag(tracked).over(ordered))
+    )
+    kept = compared.where("_changed").withColumn("valid_to", F.lead("valid_from").over(ordered))
+    return kept.select(*schemas.VERSION_COLUMNS)
+
+
 def version_churn(versions: DataFrame) -> DataFrame:
     return versions.groupBy("weather_key").agg(
         F.first("city").alias("city"),

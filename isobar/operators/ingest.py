@@ -113,11 +113,14 @@ def decode_responses(responses: DataFrame) -> DataFrame:
 
 
 def _shape_problems() -> Column:
-    """Array of ``(variable, actual_length)`` for each missing or misaligned array."""
+    """Array of ``(variable, actual_length)`` for each missing or misaligned array.
+
+    Without a ``time`` list, no array is aligned.
+    """
     expected = F.array_size("time")
     checks = [
         F.when(
-            F.col(name).isNull() | (F.array_size(name) != expected),
+            F.col(name).isNull() | ~F.array_size(name).eqNullSafe(expected),
             F.struct(F.lit(name).alias("variable"), F.array_size(name).alias("actual_length")),
         )
         for name in schemas.VARIABLE_NAMES
@@ -137,12 +140,8 @@ def payload_shape_violations(decoded: DataFrame) -> DataFrame:
 
 def is_well_formed() -> Column:
     """True when no daily array is missing or misaligned with ``time``."""
-    expected = F.array_size("time")
-    ok = F.lit(True)
-    for name in schemas.VARIABLE_NAMES:
-        bad = F.col(name).isNull() | (F.array_size(name) != expected)
-        ok = ok & ~F.coalesce(bad, F.lit(False))
-    return ok
+    lengths = [F.array_size(name) for name in ("time", *schemas.VARIABLE_NAMES)]
+    return reduce(lambda ok, length: ok & length.isNotNull() & length.eqNullSafe(lengths[0]), lengths, F.lit(True))
 
 
 def responses_to_rows(decoded: DataFrame, run_id: str | None = None, keep_response_id: bool = True,

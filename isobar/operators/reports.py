@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import utc_date
+from .ingest import decode_responses, is_well_formed, location_violations
 
 QUANTILE_ACCURACY = 10_000
 
@@ -143,3 +144,33 @@ def temperature_and_rain_records(staged: DataFrame) -> DataFrame:
         F.col("coldest.date").alias("coldest_date"), F.col("coldest.value").alias("coldest_temp_min_c"),
         F.col("wettest.date").alias("wettest_date"), F.col("wettest.value").alias("wettest_precipitation_mm"),
     )
+
+
+def refresh_alerts(locations: DataFrame, responses: DataFrame, staged: DataFrame, max_age_days: int = 3) -> DataFrame:
+    """The cities that need attention after a run, one row per ``city`` and ``alert``.
+
+    ``responses`` are those of the run. A configured city has ``invalid_location``, ``fetch_failed``
+    (no successful answer), ``malformed_response`` (no usable one among them) or ``outdated`` (nothing
+    observed in the ``max_age_days`` before the run). ``unconfigured`` cities have rows, but no location.
+    """
+    configured = locations.where("city IS NOT NULL").select("city", F.lit(True).alias("configured")).distinct()
+    invalid = location_violations(locations).where("city IS NOT NULL").select("city", F.lit(True).alias("invalid")).distinct()
+    observed = staged.where("city IS NOT NULL").groupBy("city").agg(
+        F.max(F.when(~F.col("is_forecast"), F.col("date"))).alias("last_observed_date")
+    )
+    answered = decode_responses(responses).groupBy("city").agg(F.bool_or(is_well_formed()).alias("usable"))
+    oldest = responses.agg(F.date_sub(utc_date(F.min("requested_at")), max_age_days).alias("oldest"))
+    cities = (
+        configured.join(observed, on="city", how="full").join(invalid, on="city", how="left")
+        .join(answered, on="city", how="left").join(F.broadcast(oldest))
+    )
+    stale = F.col("last_observed_date").isNull() | (F.col("last_observed_date") < F.col("oldest"))
+    alerts = {
+        "invalid_location": F.col("invalid"),
+        "fetch_failed": F.col("configured") & F.col("usable").isNull(),
+        "malformed_response": F.col("configured") & ~F.col("usable"),
+        "outdated": F.col("configured") & stale,
+        "unconfigured": F.col("configured").isNull(),
+    }
+    raised = F.array_compact(F.array(*[F.when(applies, F.lit(name)) for name, applies in alerts.items()]))
+    return cities.select("city", F.explode(raised).alias("alert"), "last_observed_date")

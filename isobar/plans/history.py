@@ -72,3 +72,10 @@ def build_forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_forecast_bias_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forecast skill per city, lead time and calendar month of the forecast date."""
     return hist.forecast_accuracy(tables.read_daily_versions(spark, base_dir), by_month=True)
+
+
+def build_history_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The repaired version history, published as a whole."""
+    repaired = hist.repair(tables.read_daily_versions(spark, base_dir))
+    target = published.fresh_state_dir(work_dir(spark), "daily_versions")
+    return spark.read.parquet(published.publish(repaired, target))

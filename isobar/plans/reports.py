@@ -6,9 +6,16 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..functions import is_wet, round_half_away
+from ..functions.instants import latest_instant
 from ..operators import charts
 from ..operators import reports as rep
+from ..operators.calendar import calendar_gap_fill
+from ..operators.history import as_of
+from ..operators.ingest import latest_run_id
+from ..operators.metrics import metric_columns
 from ..sources import tables
 from .models import build_calendar, build_daily_metrics, build_staging_daily, newest_load_time
 
@@ -76,3 +83,27 @@ def build_city_extremes_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per city, the record warmest, coldest and wettest observed days."""
     columns = ("city", "date", "temp_max_c", "temp_min_c", "precipitation_mm", "is_forecast")
     return rep.temperature_and_rain_records(build_staging_daily(spark, base_dir, columns))
+
+
+def build_refresh_alerts(spark: SparkSession, base_dir: str, run_id: str | None = None, max_age_days: int = 3) -> DataFrame:
+    """Cities that need attention after the run (default: the greatest run id)."""
+    responses = tables.read_api_responses(spark, base_dir)
+    run = run_id if run_id is not None else latest_run_id(responses)
+    staged = build_staging_daily(spark, base_dir, ("city", "date", "is_forecast"))
+    return rep.refresh_alerts(tables.read_locations(spark, base_dir), responses.where(F.col("run_id") == run), staged, max_age_days)
+
+
+def series_of_versions(rows: DataFrame) -> DataFrame:
+    """The dashboard series of one state of the version history."""
+    staged = rows.select("city", "date", "temp_mean_c", "precipitation_mm", "is_forecast", is_wet("precipitation_mm").alias("is_wet_day"))
+    derived = ("temp_mean_c", "temp_mean_ma_7d_c", "precip_rolling_7d_mm", "temp_anomaly_c", "dry_spell_length_days")
+    metrics = metric_columns(calendar_gap_fill(staged.repartition("city")), *derived)
+    return charts.dashboard_series(metrics.withColumn("temp_mean_c", round_half_away("temp_mean_c")))
+
+
+def build_dashboard_revisions(spark: SparkSession, base_dir: str, moment: dt.datetime | None = None) -> DataFrame:
+    """The dashboard as the history knew it at ``moment`` (default: a week before the newest capture) and now."""
+    versions = tables.read_daily_versions(spark, base_dir)
+    newest = latest_instant(versions, "valid_from")
+    then = moment if moment is not None else newest - dt.timedelta(days=7)
+    return charts.revisions(*(series_of_versions(as_of(versions, at)) for at in (then, newest)))

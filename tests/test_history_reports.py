@@ -5,11 +5,16 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from isobar import schemas
+from isobar.functions.instants import latest_instant
+from isobar.operators import charts
 from isobar.operators import history as hist
 from isobar.plans import history, reports
 from isobar.plans import reference_sql as ref
+from isobar.plans.models import metrics_from_raw
+from isobar.sources import tables
 
 from .compare import assert_same
 
@@ -20,6 +25,8 @@ CASES = [
     ("observed_restatements", history.build_observed_restatements, ref.OBSERVED_RESTATEMENTS_SQL),
     ("forecast_accuracy", history.build_forecast_accuracy, ref.FORECAST_ACCURACY_SQL),
     ("forecast_bias_by_month", history.build_forecast_bias_by_month, ref.FORECAST_BIAS_BY_MONTH_SQL),
+    ("history_repair", history.build_history_repair, ref.HISTORY_REPAIR_SQL),
+    ("refresh_alerts", reports.build_refresh_alerts, ref.REFRESH_ALERTS_SQL),
     ("gap_report", reports.build_gap_report, ref.GAP_REPORT_SQL),
     ("stale_forecast_rows", reports.build_stale_forecast_rows, ref.STALE_FORECAST_ROWS_SQL),
     ("coordinate_changes", reports.build_coordinate_changes, ref.COORDINATE_CHANGES_SQL),
@@ -71,6 +78,36 @@ def test_scd2_sequence(spark):
     assert sorted(map(repr, again.collect())) == sorted(map(repr, v.collect()))
 
 
+def test_repair_closes_gaps_and_drops_repeats(spark):
+    t = [dt.datetime(2026, 1, d) for d in range(1, 6)]
+    spans = [(1.0, t[0], t[1]), (1.0, t[0], t[1]), (1.0, t[1], None), (None, t[2], None), (1.0, t[3], t[4])]
+    rows = [("k", "A", dt.date(2026, 1, 1), 1.0, 1.0, mean, None, True, start, start, end) for mean, start, end in spans]
+    repaired = hist.repair(_versions(spark, rows))
+    found = sorted((r.valid_from, r.valid_to, r.temp_mean_c) for r in repaired.collect())
+    assert found == [(t[0], t[2], 1.0), (t[2], t[3], None), (t[3], None, 1.0)]
+    assert sorted(map(repr, hist.repair(repaired).collect())) == sorted(map(repr, repaired.collect()))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_dashboard_revisions_equal_the_series_of_each_state(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    versions = tables.read_daily_versions(spark, base)
+    newest = latest_instant(versions, "valid_from")
+    out = reports.build_dashboard_revisions(spark, base).collect()
+    assert len({(r.date, r.city) for r in out}) == len(out)
+    for side, at in (("then", newest - dt.timedelta(days=7)), ("now", newest)):
+        state = hist.as_of(versions, at)
+        # Without a minimum and a maximum, a missing mean stays missing, as it is in the history.
+        known = ("city", "date", "temp_mean_c", "precipitation_mm", "is_forecast", "loaded_at")
+        raw = state.select(*[(F.col(f.name) if f.name in known else F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.RAW])
+        series = charts.dashboard_series(metrics_from_raw(raw, tables.read_condition_codes(spark, base)))
+        expected = {(r.date, r.city): tuple(r)[2:] for r in series.collect()}
+        names = [c for c in series.columns if c not in ("date", "city")]
+        found = {(r.date, r.city): tuple(r[f"{side}_{c}"] for c in names) for r in out}
+        assert {k: v for k, v in found.items() if k in expected} == expected
+        assert all(set(v) == {None} for k, v in found.items() if k not in expected)
+
+
 def test_as_of_picks_valid_version(spark):
     t = [dt.datetime(2026, 1, d) for d in range(1, 5)]
     rows = [("k", "A", dt.date(2026, 1, 1), 1.0, 1.0, float(i), None, True, t[i], t[i], t[i + 1] if i < 2 else None)

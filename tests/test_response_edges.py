@@ -38,3 +38,10 @@ def test_long_city_names_stay_out_of_the_batch(spark):
     assert set(kept.columns) == set(schemas.RAW_COLUMNS)
     assert {r.city for r in kept.collect()} == {"C"}
     assert conformed.where(F.col("reject_reason") == "city_too_long").count() == 1
+
+
+def test_arrays_without_a_time_list_are_misaligned(spark):
+    timeless = _body().replace('"time":["2026-09-10"],', "")
+    decoded = ing.decode_responses(_responses(spark, [("A", timeless), ("B", _body())]))
+    assert {r.city for r in decoded.where(ing.is_well_formed()).collect()} == {"B"}
+    assert ing.payload_shape_violations(decoded).count() == len(schemas.VARIABLE_NAMES)
