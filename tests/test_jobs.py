@@ -9,23 +9,30 @@ import pyarrow.parquet as pq
 import pyspark.sql.functions as F
 
 from isobar.operators.ingest import build_requests
-from isobar.plans import jobs
+from isobar.plans import jobs, load
+from isobar.plans import reference_sql as ref
 from isobar.sources import tables
 from isobar.sources.fetch import fetch_forecasts
 
+from .compare import assert_same
+
 
 def test_model_refresh_reports_every_step(spark, sf001):
-    steps = {r.step: r.status for r in jobs.build_model_refresh_run(spark, sf001).collect()}
-    assert steps["daily_metrics"] == "published" and steps["city_summary"] == "published"
-    assert steps["check_suite"] in ("passed", "failed")
-    assert steps["daily_versions"] == ("captured" if steps["check_suite"] == "passed" else "skipped")
+    steps = {r.step: (r.status, r.detail) for r in jobs.build_model_refresh_run(spark, sf001).collect()}
+    for table, sql in (("daily_metrics", ref.DAILY_METRICS_SQL), ("city_summary", ref.CITY_SUMMARY_SQL)):
+        status, written = steps[table]
+        assert status == "published"
+        assert_same(spark.read.parquet(written), sf001, sql)
+    # Some days of these tables have a minimum above their maximum, so nothing may be captured.
+    assert steps["check_suite"][0] == "failed"
+    assert steps["daily_versions"][0] == "skipped"
 
 
 def _clean_tables(spark, sf_dir, folder):
-    """A copy of the tables with a deduplicated raw table and a valid location list.
+    """A copy of the tables with a sound, deduplicated raw table and a valid location list.
 
-    Only cities with a well-formed response in the newest run are configured, so the load
-    job can pass every gate.
+    Only cities with a well-formed and sound response in the newest run are configured, so the
+    load job can pass every gate and the models every test.
     """
     os.makedirs(folder)
     for name in ("api_responses", "condition_codes", "daily_versions"):
@@ -34,12 +41,14 @@ def _clean_tables(spark, sf_dir, folder):
     from isobar.operators.dedup import latest_per_key
 
     deduplicated = latest_per_key(tables.read_daily_raw(spark, sf_dir))
+    deduplicated = deduplicated.where("NOT coalesce(temp_min_c > temp_max_c, false)")
     pq.write_table(deduplicated.toArrow(), tables.table_path(folder, "daily_raw"))
 
     responses = tables.read_api_responses(spark, sf_dir)
     run = ing.latest_run_id(responses)
     good = ing.decode_responses(responses.where(F.col("run_id") == run)).where(ing.is_well_formed())
-    cities = [r.city for r in good.select("city").distinct().collect()]
+    unsound = ing.responses_to_rows(good).where("temp_min_c > temp_max_c").select("city")
+    cities = [r.city for r in good.select("city").distinct().join(unsound, "city", "left_anti").collect()]
     locations = (
         tables.read_locations(spark, sf_dir)
         .where(F.col("city").isin(cities) & (F.char_length("city") <= 50))
@@ -60,10 +69,9 @@ def test_daily_refresh_restart_does_not_repeat(spark, sf001, tmp_path):
     state = str(tmp_path / "state")
     first = jobs.daily_refresh(spark, base, state)
     assert first[0][1] == "published", first
+    assert first[-1][:2] == ("daily_versions", "captured"), first
     second = jobs.daily_refresh(spark, base, state)
-    assert second[0][1] == "already_done"
-    if any(step == "daily_versions" and status == "captured" for step, status, _ in first):
-        assert second[1][1] == "already_done"
+    assert [status for _, status, _ in second] == ["already_done", "already_done"]
 
 
 def test_fetch_retries_until_success(spark, sf001):
@@ -94,11 +102,6 @@ def test_equal_locations_are_requests_of_their_own(spark, sf001):
 
 
 def test_daily_ingest_run_publishes_on_clean_tables(spark, sf001, tmp_path):
-    from isobar.plans import load
-    from isobar.plans import reference_sql as ref
-
-    from .compare import assert_same
-
     base = _clean_tables(spark, sf001, str(tmp_path / "tables"))
     out = load.build_daily_ingest_run(spark, base)
     assert out.count() != tables.read_daily_raw(spark, base).count()
