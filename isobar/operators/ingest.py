@@ -140,8 +140,8 @@ def payload_shape_violations(decoded: DataFrame) -> DataFrame:
 
 def is_well_formed() -> Column:
     """True when no daily array is missing or misaligned with ``time``."""
-    lengths = [F.array_size(name) for name in ("time", *schemas.VARIABLE_NAMES)]
-    return reduce(lambda ok, length: ok & length.isNotNull() & length.eqNullSafe(lengths[0]), lengths, F.lit(True))
+    aligned = [F.coalesce(F.array_size(name) == F.array_size("time"), F.lit(False)) for name in schemas.VARIABLE_NAMES]
+    return reduce(Column.__and__, aligned)
 
 
 def responses_to_rows(decoded: DataFrame, run_id: str | None = None, keep_response_id: bool = True,
