@@ -4,8 +4,9 @@ Items and documents are sequences of words. Windows of an item's size class are
 random walk: at each step the walk notes the word it stands on, and a random bit that depends on
 the step and the word says whether it moves on. After an edit, two walks soon fall into step again,
 so texts at a small edit distance differ in few of the noted words. Each repetition keeps a few of
-them as a key. Keys of every window of an item are compared with keys of a document's windows,
-which start every few words; a passage thus has several windows and several repetitions to be found by.
+them as a key. Keys of every window of an item are compared with keys of a document's windows.
+Windows start at every word and are much shorter than the item, so a passage has many of them to be
+found by, and some lie between its edits.
 
 Each candidate is verified: the item's edit distance, in words, to the best-fitting stretch of the
 document must be at most ``max_edits`` of the item's length.
@@ -33,11 +34,10 @@ from .words import word_codes, word_groups
 
 BLOCK_BYTES = 32 << 20
 REPETITIONS = 4
-SAMPLED = 4
-#: For items of at least so many words: the words of a window, and how far apart a document's
-#: windows start. Several windows fit into an item, so edits leave some of them whole. Shorter items
-#: are one window.
-WINDOWS = {19: (16, 4), 12: (8, 2), 8: (6, 1)}
+SAMPLED = 8
+#: For items of at least so many words: the words of a window. Shorter items allow no edit and are
+#: one window.
+WINDOWS = {24: 12, 12: 8, 8: 6, 5: 3}
 
 _ODD = np.random.default_rng(20_000).integers(0, 1 << 63, (REPETITIONS, 64), np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -76,13 +76,13 @@ class ItemIndex:
     max_edits: float
 
     def __post_init__(self) -> None:
-        groups: dict[tuple[int, int], list[int]] = {}
+        groups: dict[int, list[int]] = {}
         for n, words in enumerate(self.items):
             if len(words):
-                window = next((w for least, w in WINDOWS.items() if len(words) >= least), (len(words), 1))
-                groups.setdefault(window, []).append(n)
+                size = next((w for least, w in WINDOWS.items() if len(words) >= least), len(words))
+                groups.setdefault(size, []).append(n)
         self.tables = []
-        for (size, stride), members in groups.items():
+        for size, members in groups.items():
             offsets = [np.arange(len(self.items[n]) - size + 1) for n in members]
             item, offset = np.repeat(members, [len(o) for o in offsets]), np.concatenate(offsets)
             for repetition in range(REPETITIONS if size > 1 else 1):
@@ -90,13 +90,13 @@ class ItemIndex:
                 order = np.argsort(keys, kind="stable")
                 slots = np.zeros(1 << 20, bool)
                 slots[keys >> np.uint64(44)] = True
-                self.tables.append((size, stride, repetition, keys[order], item[order], offset[order], slots))
+                self.tables.append((size, repetition, keys[order], item[order], offset[order], slots))
 
     def candidates(self, words: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int]]:
         """Texts, items, and the places among the words where the items may start in the texts."""
         found: set[tuple[int, int, int]] = set()
-        for size, stride, repetition, keys, item, offset, slots in self.tables:
-            starts = np.arange(0, len(words) - size + 1, stride)
+        for size, repetition, keys, item, offset, slots in self.tables:
+            starts = np.arange(len(words) - size + 1)
             own = window_keys(words, starts, size, repetition)
             likely = np.flatnonzero(slots[own >> np.uint64(44)])
             first, last = (np.searchsorted(keys, own[likely], side) for side in ("left", "right"))
@@ -119,7 +119,10 @@ class ItemIndex:
                 best[text, n] = (0, start - low + len(item))
                 continue
             first = max(low, start - 2 * allowed)
-            edits, end = fewest_edits(item, words[first : min(high, start + len(item) + 2 * allowed)])
+            region = words[first : min(high, start + len(item) + 2 * allowed)]
+            if np.count_nonzero(np.isin(item, region, invert=True)) > allowed:  # each missing word is an edit
+                continue
+            edits, end = fewest_edits(item, region)
             if edits <= allowed:
                 here = (edits, first - low + end)
                 best[text, n] = min(best.get((text, n), here), here)

@@ -163,6 +163,24 @@ def test_benchmark_items_with_edits(spark):
     assert decontamination.find_benchmark_items(docs, benchmark.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("length", [5, 8, 12, 19, 20, 22, 25, 30])
+def test_most_passages_with_all_allowed_edits_are_found(length):
+    rng = random.Random(length)
+    items = [words(rng, length) for _ in range(200)]
+    texts = []
+    for item in items:
+        edited = list(item)
+        for place in rng.sample(range(length), length // 5):
+            edited[place] = "other"
+        texts.append(word_codes(" ".join([*words(rng, rng.randint(0, 30)), *edited, *words(rng, 20)])))
+    codes = [word_codes(" ".join(item)) for item in items]
+    near = {(n, n) for n, text in enumerate(texts) if decontamination.fewest_edits(codes[n], text)[0] <= length // 5}
+    assert len(near) == len(items)
+    index = decontamination.ItemIndex(list(range(len(items))), codes, 0.2)
+    found = {(text, n) for text, n, *_ in index.passages(np.concatenate(texts), np.cumsum([0, *map(len, texts)]))}
+    assert len(found & near) >= 0.9 * len(near)
+
+
 def test_fewest_edits_by_hand():
     item, region = word_codes("a b c d"), word_codes("x a b y c d z")
     assert decontamination.fewest_edits(item, region) == (1, 6)
