@@ -76,6 +76,7 @@ class ItemIndex:
     max_edits: float
 
     def __post_init__(self) -> None:
+        self.distinct = [set(words.tolist()) for words in self.items]
         groups: dict[int, list[int]] = {}
         for n, words in enumerate(self.items):
             if len(words):
@@ -120,7 +121,7 @@ class ItemIndex:
                 continue
             first = max(low, start - 2 * allowed)
             region = words[first : min(high, start + len(item) + 2 * allowed)]
-            if np.count_nonzero(np.isin(item, region, invert=True)) > allowed:  # each missing word is an edit
+            if len(self.distinct[n].difference(region.tolist())) > allowed:  # each missing word is an edit
                 continue
             edits, end = fewest_edits(item, region)
             if edits <= allowed:
