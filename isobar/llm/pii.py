@@ -12,6 +12,11 @@ a word counts only if it is seen with the entity in ``MIN_CONTEXTS`` different s
 number weighs each surrounding by how often it occurs, which makes a thousand near-copies count
 as about one.
 
+Most entities are too rare for that. For them a word's share is estimated from all entities of the
+same kind: a name that the corpus has only beside addresses gives away an address seen once. The
+estimate leans towards chance as if one more surrounding had been seen that says nothing, so a word
+from a single text stays.
+
 * A null text counts as empty. Repeated rows, and rows with equal or null ids, stay separate.
 """
 
@@ -66,7 +71,7 @@ def _surroundings(text: Column, spans: Column) -> Column:
         after = F.substring(text, span["end"] + 1, F.lit(NEAR_CHARS))
         before, after = (_words(F.regexp_replace(x, r"\S*[0-9@]\S*", " ")) for x in (before, after))
         last = F.slice(before, F.greatest(F.size(before) - NEAR_WORDS, F.lit(0)) + 1, F.lit(NEAR_WORDS))
-        return F.struct(F.lower(span["value"]).alias("entity"), F.array_distinct(F.concat(last, F.slice(after, 1, NEAR_WORDS))).alias("words"))
+        return F.struct(span["kind"].alias("kind"), F.lower(span["value"]).alias("entity"), F.array_distinct(F.concat(last, F.slice(after, 1, NEAR_WORDS))).alias("words"))
 
     return F.transform(spans, near)
 
@@ -74,27 +79,44 @@ def _surroundings(text: Column, spans: Column) -> Column:
 def revealing_words(found: DataFrame) -> DataFrame:
     """``entity``, ``word`` and ``share``: how much of an entity's information a word discloses.
 
-    ``found`` has the ``row``, ``text`` and ``near`` of every document. Words with few different
-    surroundings, or with a share below ``GENERALISED``, are left out.
+    ``found`` has the ``row``, ``text`` and ``near`` of every document. Pairs with few different
+    surroundings get the share of the entity's kind. Shares below ``GENERALISED`` are left out.
     """
     near = found.select("row", F.inline("near"))
-    pairs = near.select("row", "entity", F.explode("words").alias("word"), "words").withColumn(
+    pairs = near.select("row", "kind", "entity", F.explode("words").alias("word"), "words").withColumn(
         "surrounding", F.array_min(F.transform(F.array_remove("words", F.col("word")), lambda w: F.xxhash64(w)))
     )
-    seen = pairs.groupBy("entity", "word", "surrounding").agg(F.count("*").alias("n"))
-    together = seen.groupBy("entity", "word").agg(F.sum("n").alias("together"), F.sum(F.col("n").cast("double") * F.col("n")).alias("squares"))
-    together = together.where(F.col("together").cast("double") * F.col("together") >= MIN_CONTEXTS * F.col("squares")).drop("squares")
+    together = _contexts(pairs, "kind", "entity", "word")
+    often = F.col("contexts") >= MIN_CONTEXTS
     entities = near.select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("entity_rows"))
     words = found.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).groupBy("word").agg(F.count("*").alias("word_rows"))
     rows = found.agg(F.count("*").alias("rows"))
     information = F.log(F.col("rows") / F.col("entity_rows"))
     share = 1 + F.log(F.least("together", "word_rows") / F.col("word_rows")) / information
-    return (
-        together.join(words, "word").join(entities, "entity").join(F.broadcast(rows))
+    own = (
+        together.where(often).join(words, "word").join(entities, "entity").join(F.broadcast(rows))
         .where("rows > entity_rows")
         .select("entity", "word", share.alias("share"))
         .where(F.col("share") >= GENERALISED)
     )
+    kinds = near.select("kind", "row").distinct().groupBy("kind").agg(F.count("*").alias("kind_rows"))
+    once = pairs.groupBy("kind", "word", "row").agg(F.min("surrounding").alias("surrounding"))
+    chance = F.col("kind_rows") / F.col("rows")
+    likely = (F.col("contexts") * F.col("together") / F.col("word_rows") + chance) / (F.col("contexts") + 1)
+    of_kind = (
+        _contexts(once, "kind", "word").join(words, "word").join(F.broadcast(kinds), "kind").join(F.broadcast(rows))
+        .where("rows > kind_rows")
+        .select("kind", "word", (1 - F.log(likely) / F.log(chance)).alias("share"))
+        .where(F.col("share") >= GENERALISED)
+    )
+    return own.union(together.where(~often).join(of_kind, ["kind", "word"]).select("entity", "word", "share"))
+
+
+def _contexts(pairs: DataFrame, *keys: str) -> DataFrame:
+    """How often each key is seen (``together``), and in how many different surroundings (``contexts``)."""
+    seen = pairs.groupBy(*keys, "surrounding").agg(F.count("*").alias("n"))
+    total, squares = F.sum("n"), F.sum(F.col("n").cast("double") * F.col("n"))
+    return seen.groupBy(*keys).agg(total.alias("together"), (total.cast("double") * total / squares).alias("contexts"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
