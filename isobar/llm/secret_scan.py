@@ -1,6 +1,7 @@
 """Credentials in texts, told from harmless strings by a random forest.
 
-Every long run of letters and digits is a candidate. Most are no secrets: card numbers, hashes,
+Every long run of letters and digits is a candidate, and so is every value that is assigned to a
+credential's name, whatever its length and characters. Most are no secrets: card numbers, hashes,
 paths, made-up examples. The forest is trained on labelled findings and sees a candidate's length,
 how often it changes between digits, capitals and small letters, how much of it consists of words
 that the corpus knows, the document's path, and the words next to it.
@@ -20,13 +21,19 @@ from pyspark.sql import functions as F
 from .spans import find_spans
 from .storage import stored
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
+_RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
+#: The first two conditions are cheap and rule out nearly all places. A quoted value ends at its quote.
+_ASSIGNED = (
+    r"(?<=[:=\s\"'])(?<=[:=]\s{0,4}[\"']?)(?<=(?i:pass|pwd|secret|token|key|auth|cred)[A-Za-z0-9_-]{0,24}[\"']?\s{0,4}[:=]\s{0,4}[\"']?)"
+    r"(?:(?<=\")[^\"\r\n]++|(?<=')[^'\r\n]++|(?<![\"'])[^\s\"':=][^\s\"',;]*+)"
+)
+CANDIDATE = f"{_ASSIGNED}|{_RUN}"
 #: Characters before and after a candidate that are looked at.
 BEFORE, AFTER = 40, 20
 #: Documents that must have a word for the dictionary to know it.
 MIN_WORD_DOCUMENTS = 5
 
-_NAMED = r"(?i)(?:pass|pwd|secret|token|key|auth|cred)[a-z_]*\s*[:=]\s*[\"']?$"
+_NAMED = r"(?i)(?:pass|pwd|secret|token|key|auth|cred)[a-z0-9_-]*[\"']?\s*[:=]\s*[\"']?$"
 _PRETENDED = r"(?i)example|sample|dummy|fake|your"
 _TEST_PATH = r"(?i)test|example|sample|docs?/|mock|fixture"
 _CHANGE = r"(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]|(?<=[a-z])[A-Z]|(?<=[A-Z])[a-z]"

@@ -1,0 +1,16 @@
+"""Values that are assigned to a credential's name."""
+
+from __future__ import annotations
+
+from isobar.llm import secret_scan
+
+
+def test_assigned_values_of_any_form_are_candidates(spark):
+    # All values are made up for this test.
+    texts = {
+        'password = "Tr0ub4dor&3" end': "Tr0ub4dor&3", "é API_KEY=abcdefgh, next": "abcdefgh", '{"auth_token": "two words"}': "two words",
+        "secret: 'x'": "x", "colour = blue, size: 12": None,
+    }
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = {r.id: (r.value, r.named) for r in secret_scan.find_candidates(docs, "source").collect()}
+    assert found == {i: (value, 1.0) for i, value in enumerate(texts.values()) if value}
