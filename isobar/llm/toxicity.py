@@ -6,7 +6,9 @@ words, the pairs of neighbouring words and the pairs with one word between them;
 in a text, so long texts are not more toxic for their length.
 
 Training takes at most ``max_rows`` labelled documents, half of them toxic where there are enough,
-chosen by a hash of their ids, each with its whole text. Scoring covers all documents.
+chosen by a hash of their ids, each with its whole text. The bias is then corrected to the share of
+toxic documents among all labels, so scores mean the same for tables of any size. Scoring covers all
+documents.
 
 * A null or empty text has no features and gets the score of the bias alone.
 * Documents without a label, or with a null one, are not trained on. Repeated labels count again.
@@ -102,7 +104,12 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", max_rows
     rows = texts.select("label", "text").mapInArrow(extract, "label int, features binary").collect()
     rows.sort(key=lambda r: (r.label, r.features))
     found = [np.frombuffer(r.features, "<i4") for r in rows]
-    return fit(found, np.array([r.label for r in rows], float))
+    model = fit(found, np.array([r.label for r in rows], float))
+    totals = {r.label: r["count"] for r in known.where("label in (0, 1)").groupBy("label").count().collect()}
+    if len(totals) == 2:
+        clean, toxic = (totals[x] / min(totals[x], max_rows // 2) for x in (0, 1))
+        model.bias += float(np.log(toxic / clean))
+    return model
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
