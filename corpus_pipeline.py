@@ -38,8 +38,8 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document."""
-    return bpe.encode_documents(docs, vocabulary(), decode=False)
+    """The token ids of every document, and the text that they decode to."""
+    return bpe.encode_documents(docs, vocabulary())
 
 
 STAGES = [
