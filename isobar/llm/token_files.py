@@ -15,7 +15,7 @@ find a document by the smallest and largest id of each block.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -133,10 +133,15 @@ def read_documents(blocks: DataFrame, value: Callable[[np.ndarray], object] = np
     ``start`` counts the tokens of all documents before it. ``value`` is the ids themselves by
     default; pass a function and its Spark type to reduce them where they are unpacked.
     """
+    return _unpacked(blocks, blocks, lambda ids: range(len(ids)), value, kind)
+
+
+def _unpacked(blocks: DataFrame, wanted: DataFrame, places: Callable[[list], Iterable[int]], value: Callable, kind: str) -> DataFrame:
+    """The documents at some ``places`` of the ``wanted`` blocks; all ``blocks`` count for where they start."""
     totals = blocks.groupBy("shard").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, x: a + x)).alias("total"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = totals.select("shard", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("shard_start"))
-    chosen = blocks.join(F.broadcast(shards), "shard").select(
+    chosen = wanted.join(F.broadcast(shards), "shard").select(
         "doc_ids", "counts", (F.col("shard_start") + F.col("first")).alias("start"), "width", "packed"
     )
 
@@ -146,8 +151,11 @@ def read_documents(blocks: DataFrame, value: Callable[[np.ndarray], object] = np
                 ids, counts, start, width, packed = (c[row] for c in batch.columns)
                 ends = np.cumsum([0, *counts.as_py()])
                 data, bits = packed.as_buffer(), width.as_py()
-                values = [value(unpack(data, bits, a, b)) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
-                columns = [ids.values, pa.array(ends[:-1] + start.as_py()), pa.array(np.diff(ends)), pa.array(values)]
+                at = np.array(places(ids.as_py()), np.int64)
+                if not len(at):
+                    continue
+                values = [value(unpack(data, bits, a, b)) for a, b in zip(ends[at].tolist(), ends[at + 1].tolist())]
+                columns = [ids.values.take(pa.array(at)), pa.array(ends[at] + start.as_py()), pa.array(np.diff(ends)[at]), pa.array(values)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "value"])
 
     id_kind = blocks.schema["doc_ids"].dataType.elementType.simpleString()
@@ -155,5 +163,6 @@ def read_documents(blocks: DataFrame, value: Callable[[np.ndarray], object] = np
 
 
 def find_document(blocks: DataFrame, doc_id: int) -> DataFrame:
-    """The ids of one document; only blocks that may hold it are read."""
-    return read_documents(blocks).where(F.col("doc_id") == doc_id)
+    """The ids of one document; only blocks that may hold it are read, and only its own tokens unpacked."""
+    wanted = blocks.where(F.lit(doc_id).between(F.col("low"), F.col("high")))
+    return _unpacked(blocks, wanted, lambda ids: [n for n, own in enumerate(ids) if own == doc_id], np.ndarray.tolist, "array<long>")
