@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import re
+import string
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -28,8 +29,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 CACHE_BYTES = 96 << 20
-#: Characters of text that are encoded together.
-GROUP_CHARS = 2_000_000
+#: Bytes of text that are encoded together.
+GROUP_BYTES = 4 << 20
 
 Merge = Callable[[bytes], tuple[np.ndarray, np.ndarray]]
 
@@ -37,6 +38,8 @@ Merge = Callable[[bytes], tuple[np.ndarray, np.ndarray]]
 #: version, and no character combines with another.
 _UNSETTLED = re.compile(b"[\xc9-\xff]")
 _BREAK = ord("\n")
+_SPACE = np.zeros(256, bool)
+_SPACE[list(b" \t\n\v\f\r")] = True
 _NONE = np.int64(1) << 62
 _NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 
@@ -177,6 +180,7 @@ class TextEncoder:
         self._added = {x["content"].encode(): np.uint32(x["id"]).tobytes() for x in parsed["added_tokens"]}
         self._marks = re.compile(b"(" + b"|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) + b")")
         self._merge = merger(spec)
+        self._letters_stay = self._pattern.findall(string.ascii_lowercase * 9) == [string.ascii_lowercase * 9]
         self._tokens = [b""] * self._library.get_vocab_size()
         for token, number in self._library.get_vocab().items():
             self._tokens[number] = token.encode()
@@ -203,41 +207,69 @@ class TextEncoder:
         return pieces
 
     def _learn(self, stretches: set[bytes]) -> None:
-        marked = {s: self._marks.split(s) for s in stretches if self._marks.search(s)}
-        parts = {x for split in marked.values() for x in split if x and x not in self._added and x not in self._known}
-        plain = list((stretches - marked.keys()) | parts)
-        if plain:
-            pieces = self._pieces(plain)
+        marked = {}
+        if self._marks.search(b"\n".join(stretches)):
+            marked = {s: self._marks.split(s) for s in stretches if self._marks.search(s)}
+            parts = {x for split in marked.values() for x in split if x and x not in self._added and x not in self._known}
+            stretches = (stretches - marked.keys()) | parts
+        letters = [s for s in stretches if s.isalpha()] if self._letters_stay else []
+        if letters:  # each is one word
+            self._remember(letters, b"\n".join(letters).lower(), np.arange(1, len(letters) + 1))
+        others = list(stretches.difference(letters))
+        if others:
+            pieces = self._pieces(others)
             breaks = np.array([i for i, x in enumerate(pieces) if x == "\n"])
-            words = breaks - np.arange(len(breaks))
-            ids, counts = self._merge("\n".join([x for x in pieces if x != "\n"]).encode())
-            cuts = (4 * np.append(0, np.cumsum(counts))[words]).tolist()
-            packed = ids.tobytes()
-            self._known.update(zip(plain, [packed[a:b] for a, b in zip([0, *cuts], cuts)]))
-            self._held += len(packed) + sum(map(len, plain)) + 200 * len(plain)
+            self._remember(others, "\n".join([x for x in pieces if x != "\n"]).encode(), breaks - np.arange(len(breaks)))
         for stretch, split in marked.items():
             self._known[stretch] = b"".join(self._added.get(x) or self._known[x] for x in split if x)
 
+    def _remember(self, stretches: list[bytes], words: bytes, ends: np.ndarray) -> None:
+        """Keep the ids of stretches whose words follow one another; ``ends`` counts the words up to each stretch's end."""
+        ids, counts = self._merge(words) if words else (np.empty(0, np.uint32), np.empty(0, np.int64))
+        cuts = (4 * np.append(0, np.cumsum(counts))[ends]).tolist()
+        packed = ids.tobytes()
+        self._known.update(zip(stretches, [packed[a:b] for a, b in zip([0, *cuts], cuts)]))
+        self._held += len(packed) + sum(map(len, stretches)) + 200 * len(stretches)
+
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text in turn, as unsigned 32-bit integers."""
-        group: list[list[bytes]] = []
+        group: list[bytes] = []
         size = 0
         for text in texts:
             raw = (text or "").encode()
             lowered = raw.lower()
-            group.append((raw if self._marks.search(lowered) else lowered).split())
-            size += len(text or "")
-            if size >= GROUP_CHARS:
+            group.append(raw if self._marks.search(lowered) else lowered)
+            size += len(raw)
+            if size >= GROUP_BYTES:
                 yield from self._encode_group(group)
                 group, size = [], 0
-        yield from self._encode_group(group)
+        if group:
+            yield from self._encode_group(group)
 
-    def _encode_group(self, group: list[list[bytes]]) -> Iterator[np.ndarray]:
+    def _encode_group(self, group: list[bytes]) -> Iterator[np.ndarray]:
+        """Look each different stretch of the texts up once, then put the ids in the texts' order."""
         if self._held > CACHE_BYTES:
             self.forget()
-        self._learn(set().union(*group) - self._known.keys())
-        for stretches in group:
-            yield np.frombuffer(b"".join(map(self._known.__getitem__, stretches)), "<u4")
+        joined = b"\n".join([*group, b""])
+        ends = np.flatnonzero(_SPACE[np.frombuffer(joined, np.uint8)]) + 1
+        offsets = np.append(0, ends).astype(np.int32)
+        stretches = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(joined)])
+        coded = stretches.dictionary_encode()
+        _, bounds, content = coded.dictionary.buffers()
+        bounds, content = np.frombuffer(bounds, np.int32, len(coded.dictionary) + 1).tolist(), content.to_pybytes()
+        different = [content[a : b - 1] for a, b in zip(bounds, bounds[1:])]
+        self._learn(set(different) - self._known.keys())
+        known = list(map(self._known.__getitem__, different))
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        places = coded.indices.to_numpy()
+        own = sizes[places]
+        after = np.cumsum(own)
+        source = np.repeat((np.cumsum(sizes) - sizes)[places] - after + own, own)
+        ids = np.frombuffer(b"".join(known), "<u4")[source + np.arange(len(source))]
+        last = np.searchsorted(ends, np.cumsum([len(x) + 1 for x in group]))
+        cuts = after[last].tolist()
+        for start, end in zip([0, *cuts], cuts):
+            yield ids[start:end]
 
     def decode(self, ids: Sequence[int]) -> bytes:
         """The tokens of the ids, special ones included, joined by spaces, in UTF-8."""

@@ -72,9 +72,12 @@ class LibraryMerger:
         self._final = np.zeros(self._library.get_vocab_size(), bool)
         self._final[[n for token, n in vocabulary.items() if token.endswith("</w>")]] = True
         self._characters = {b: c for b, c in enumerate(byte_characters()) if b != ord("\n")}
+        self._unchanged = bytes(b for b, c in enumerate(byte_characters()) if b < 128 and chr(b) == c) + b"\n"
 
     def __call__(self, joined: bytes) -> tuple[np.ndarray, np.ndarray]:
-        words = joined.decode("latin-1").translate(self._characters)
+        words = joined.decode("latin-1")
+        if joined.translate(None, self._unchanged):
+            words = words.translate(self._characters)
         ids = np.array(self._library.encode_batch_fast([words], add_special_tokens=False)[0].ids, np.uint32)
         return ids, np.diff(np.flatnonzero(self._final[ids]) + 1, prepend=0)
 
@@ -106,8 +109,8 @@ def write_token_files(docs: DataFrame, spec: str, end_id: int, path: str | None
         for batch in batches:
             id_type = batch.column(0).type
             found = encoder.encode(x.as_py() for x in batch.column(1))
-            for doc_id, own in zip(batch.column(0), found):
-                ids.append(doc_id.as_py())
+            for doc_id, own in zip(batch.column(0).to_pylist(), found):
+                ids.append(doc_id)
                 tokens.append(np.concatenate([own, end]))
                 held += len(tokens[-1])
                 if held >= BLOCK_TOKENS:
@@ -154,7 +157,9 @@ def _unpacked(blocks: DataFrame, wanted: DataFrame, places: Callable[[list], Ite
                 at = np.array(places(ids.as_py()), np.int64)
                 if not len(at):
                     continue
-                values = [value(unpack(data, bits, a, b)) for a, b in zip(ends[at].tolist(), ends[at + 1].tolist())]
+                first, last = int(ends[at[0]]), int(ends[at[-1] + 1])
+                tokens = unpack(data, bits, first, last)
+                values = [value(tokens[a:b]) for a, b in zip((ends[at] - first).tolist(), (ends[at + 1] - first).tolist())]
                 columns = [ids.values.take(pa.array(at)), pa.array(ends[at] + start.as_py()), pa.array(np.diff(ends)[at]), pa.array(values)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "value"])
 
