@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, decontamination, pii, quality, sharding, simhash, token_files, toxicity, url_rules
+from . import bpe, decontamination, packing, pii, quality, sharding, simhash, token_files, toxicity, url_rules, whitening
+from . import hard_negatives as mining
 
 #: Rules for the crawled pages: host, path, verdict.
 PAGE_RULES = [
@@ -102,3 +103,30 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         "document.doc_id", *map(count, pii.PATTERNS),
         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
     )
+
+
+def hard_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Negatives for every hundredth embedding, with a seventh of the labels moved on by one as label noise."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    table = read_table(spark, sf_dir, "embeddings").withColumn("label", moved)
+    return mining.mine_hard_negatives(table, F.col("vec_id") % 100 == 0, scale=256)
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's 32 strongest whitened components, one row for each."""
+    table = read_table(spark, sf_dir, "embeddings")
+    model = whitening.fit(table, components=32, scale=64, offset=1_000_000)
+    error = whitening.identity_error(table, model)
+    shares = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances)).cast("array<double>")
+    rows = whitening.whiten(table, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 2048 tokens, with a checksum of its ids."""
+    docs = read_table(spark, sf_dir, "documents")
+    packed = packing.pack_documents(docs, vocabulary(), end_id=0, size=2048, value=token_files.checksum, kind="long")
+    return packed.select("doc_id", "piece", "start", "length", F.col("value").alias("ids_crc32"), "sequence_id", "offset")
