@@ -94,6 +94,14 @@ def repair(versions: DataFrame) -> DataFrame:
     return kept.select(*schemas.VERSION_COLUMNS)
 
 
+def distinct_versions(versions: DataFrame) -> DataFrame:
+    """Each version once, with the first and the last capture that opened it.
+
+    Rows that are equal in all but their validity are one version: copies, or a version opened twice.
+    """
+    return versions.groupBy(*CAPTURED).agg(F.min("valid_from").alias("first_from"), F.max("valid_from").alias("last_from"))
+
+
 def version_churn(versions: DataFrame) -> DataFrame:
     return versions.groupBy("weather_key").agg(
         F.first("city").alias("city"),
@@ -107,12 +115,11 @@ def version_churn(versions: DataFrame) -> DataFrame:
 
 
 def observed_restatements(versions: DataFrame) -> DataFrame:
-    """Keys observed more than once, with their first and latest observed values."""
-    obs = versions.where(~F.col("is_forecast"))
+    """Keys observed with more than one version, with their first and latest observed values."""
     values = F.struct("temp_mean_c", "precipitation_mm")
-    first = F.min_by(values, F.struct(F.col("valid_from"), -F.unix_micros("loaded_at")))
-    latest = F.max_by(values, F.struct("valid_from", "loaded_at"))
-    per_key = obs.groupBy("weather_key").agg(
+    first = F.min_by(values, F.struct(F.col("first_from"), -F.unix_micros("loaded_at")))
+    latest = F.max_by(values, F.struct("last_from", "loaded_at"))
+    per_key = distinct_versions(versions.where(~F.col("is_forecast"))).groupBy("weather_key").agg(
         F.first("city").alias("city"),
         F.first("date").alias("date"),
         F.count(F.lit(1)).alias("_n"),
@@ -132,6 +139,8 @@ def observed_restatements(versions: DataFrame) -> DataFrame:
 def forecast_accuracy(versions: DataFrame, by_month: bool = False) -> DataFrame:
     """Forecast error against each key's final observation, per city and lead time.
 
+    Copies of a forecast version count once.
+
     With ``by_month`` the groups are also split by the calendar month of the forecast date
     (column ``month``), to show seasonal skill.
 
@@ -144,9 +153,7 @@ def forecast_accuracy(versions: DataFrame, by_month: bool = False) -> DataFrame:
         .agg(F.max_by(F.struct("temp_mean_c", "temp_max_c", "precipitation_mm"),
                       F.struct("valid_from", "loaded_at")).alias("_obs"))
     )
-    forecasts = versions.where(F.col("is_forecast")).select(
-        "weather_key", "city", "date", "loaded_at", "temp_mean_c", "temp_max_c", "precipitation_mm"
-    )
+    forecasts = distinct_versions(versions.where(F.col("is_forecast")))
     paired = forecasts.join(observed, on="weather_key", how="inner")
     lead = F.datediff(F.col("date"), utc_date("loaded_at")).cast("int")
     err = F.col("temp_mean_c") - F.col("_obs.temp_mean_c")

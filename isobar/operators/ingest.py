@@ -24,11 +24,11 @@ CITY_MAX_CHARS = 50
 TIMEZONE_MAX_CHARS = 50
 RUN_ID_MAX_CHARS = 250
 REASON_MAX_CHARS = 300
+#: Why a row is not loaded; the first that applies counts.
+REJECT_REASONS = ("missing_required", "city_too_long", "timezone_too_long", "run_id_too_long")
 
-_MALFORMED = "_malformed"
-_PAYLOAD_WITH_MALFORMED = T.StructType(
-    [T.StructField("whole", schemas.PAYLOAD), T.StructField("end", T.BooleanType()), T.StructField(_MALFORMED, T.StringType())]
-)
+# A body is read as the first element of a list whose second one ends it.
+_ENDED_PAYLOAD = T.ArrayType(T.StructType([*schemas.PAYLOAD.fields, T.StructField("end", T.BooleanType())]))
 
 
 # -- locations ---------------------------------------------------------------------------
@@ -83,16 +83,14 @@ def build_requests(locations: DataFrame, past_days: int = DEFAULT_PAST_DAYS,
 def _decode(responses: DataFrame) -> DataFrame:
     # The parsed body is produced by a generator (one element per row), so later filters
     # on its fields stay above it and every body is parsed exactly once.
-    # The body is a field of an object that another one follows, so an empty body is an error, and
-    # so is any text after the JSON.
-    whole = F.concat(F.lit('{"whole":'), F.col("body"), F.lit(',"end":true}'))
-    payload = F.from_json(whole, _PAYLOAD_WITH_MALFORMED, {"columnNameOfCorruptRecord": _MALFORMED})
+    # An empty body, several values and any text after the JSON break the list or change its length.
+    listed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(',{"end":true}]')), _ENDED_PAYLOAD)
     parsed = responses.select(
         "response_id", "run_id", "city", "latitude", "longitude", "requested_at", "http_status",
-        F.explode(F.array(payload)).alias("_p"),
+        F.explode(F.array(listed)).alias("_p"),
     )
-    valid = F.col(f"_p.{_MALFORMED}").isNull() & F.col("_p.whole").isNotNull() & F.col("_p.end").isNotNull()
-    parsed = parsed.withColumn("_p", F.when(valid, F.col("_p.whole")))
+    whole = (F.size("_p") == 2) & F.col("_p")[1]["end"]
+    parsed = parsed.withColumn("_p", F.when(whole, F.col("_p")[0]))
     return parsed.select(
         "response_id", "run_id", "city", "latitude", "longitude",
         F.col("_p.timezone").alias("timezone"),
@@ -228,8 +226,7 @@ def conform_raw(rows: DataFrame, run_id: str | Column, loaded_at: dt.datetime |
     """Raw-schema rows with lineage and a ``reject_reason`` (null when accepted).
 
     Rows of several runs name their run and load time in columns.
-    Rules, first failing wins: missing_required, city_too_long, timezone_too_long,
-    run_id_too_long. Lengths count characters.
+    The first failing rule of ``REJECT_REASONS`` is the reason. Lengths count characters.
     """
     run = F.lit(run_id).cast("string")
     missing = (

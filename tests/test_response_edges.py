@@ -24,10 +24,11 @@ def _responses(spark, cities_and_bodies):
 
 
 def test_only_whole_json_bodies_are_decoded(spark):
-    bodies = [_body(), "", "<html></html>", _body() + " and more", _body() + "}", "null", _body(0)]
+    more = [_body() + x for x in (" and more", "}", "]", ', "b": 1', ',{"end":true}')]
+    bodies = [_body(), "", "<html></html>", "null", _body(0), *more]
     decoded = ing.decode_responses(_responses(spark, [("A", b) for b in bodies])).collect()
-    assert {r.response_id for r in decoded if r.time is not None} == {0, 6}
-    assert {r.response_id for r in decoded if r.utc_offset_seconds is not None} == {0, 6}
+    assert {r.response_id for r in decoded if r.time is not None} == {0, 4}
+    assert {r.response_id for r in decoded if r.utc_offset_seconds is not None} == {0, 4}
 
 
 def test_long_city_names_stay_out_of_the_batch(spark):
