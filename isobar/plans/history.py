@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from ..functions.instants import instant, latest_instant
 from ..operators import history as hist
-from ..operators import quality as q
 from ..session import work_dir
 from ..sources import published, tables
+from ..sources.versions import VersionTable
 from .models import build_staging_daily
 
 
@@ -28,27 +28,24 @@ def midpoint_of_captures(versions: DataFrame) -> dt.datetime:
     return instant((row.lo + row.hi) // 2 * 1_000_000)
 
 
-def capture_history(spark: SparkSession, versions: DataFrame, staged: DataFrame, captured_at: dt.datetime,
-                    table_dir: str, suite: DataFrame | None = None) -> DataFrame:
-    """Capture staged rows into the history and publish it as a new version.
+def capture_history(versions: DataFrame, staged: DataFrame, captured_at: dt.datetime, table_dir: str) -> DataFrame:
+    """Capture staged rows into the history in ``table_dir``, which starts as ``versions``; returns all of it.
 
-    With a check suite given, the capture runs only when every test passes. A rerun after
-    a stop compares against the newest published history, so it adds no versions.
+    A rerun after a stop compares against the newest published history, so it adds no versions.
     """
-    if suite is not None:
-        q.require_passed(suite)
-    current = published.read_current(spark, table_dir)
-    base = current if current is not None else versions
-    version = published.publish(hist.capture(base, staged, captured_at), table_dir)
-    return spark.read.parquet(version)
+    table = VersionTable.open(versions, table_dir)
+    return table.publish(hist.capture(table.open_versions(), staged, captured_at)).rows()
 
 
-def build_scd2_snapshot(spark: SparkSession, base_dir: str, captured_at: dt.datetime | None = None) -> DataFrame:
+def build_scd2_snapshot(spark: SparkSession, base_dir: str, captured_at: dt.datetime | None = None,
+                        suite_passed: bool = True) -> DataFrame:
+    """The history after capturing the staged rows, or as it was if the check suite failed."""
     versions = tables.read_daily_versions(spark, base_dir)
+    if not suite_passed:
+        return versions
     at = captured_at if captured_at is not None else next_capture_time(versions)
     staged = build_staging_daily(spark, base_dir)
-    target = published.fresh_state_dir(work_dir(spark), "daily_versions")
-    return capture_history(spark, versions, staged, at, target)
+    return capture_history(versions, staged, at, published.fresh_state_dir(work_dir(spark), "daily_versions"))
 
 
 def build_snapshot_as_of(spark: SparkSession, base_dir: str, moment: dt.datetime | Column | None = None) -> DataFrame:

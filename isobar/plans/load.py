@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 import os
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions.instants import instant
+from ..functions.instants import instant, latest_instant
 from ..operators import ingest as ing
 from ..operators import load as ld
 from ..operators import quality as q
 from ..session import work_dir
 from ..sources import published, tables
+from ..sources.fetch import RETRY_DELAY_S, Service, fetch_forecasts, recorded_service
+from ..sources.months import MonthTable, dated_within, month_of
 from .ingest import accepted_rows, latest_good_response_rows, run_batch, run_defaults
 
 
@@ -33,10 +37,10 @@ def build_load_statistics(spark: SparkSession, base_dir: str, run_id: str | None
 
 def build_replace_range_load(spark: SparkSession, base_dir: str, run_id: str | None = None,
                              loaded_at: dt.datetime | None = None) -> DataFrame:
-    """The raw table after replacing the run's date ranges, written as a new table version."""
+    """The raw table after replacing the run's date ranges; only the months of these ranges are written."""
     raw, batch, _, _ = _inputs(spark, base_dir, run_id, loaded_at)
-    target = os.path.join(work_dir(spark), "daily_raw_replaced")
-    return spark.read.parquet(published.publish(ld.replace_ranges(raw, batch), target))
+    table = MonthTable.open(raw, published.fresh_state_dir(work_dir(spark), "daily_raw"))
+    return _replaced(table, batch, _touched_months(batch)).publish().rows()
 
 
 def build_reconcile_counts(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
@@ -58,43 +62,71 @@ class LoadOutcome:
     detail: str = ""
 
 
-def audited_load(spark: SparkSession, stored: DataFrame, batch: DataFrame, table_dir: str,
-                 batch_key_check: bool = False) -> LoadOutcome:
+def _refused(stored: DataFrame, gate: str, detail: str) -> LoadOutcome:
+    logging.getLogger(__name__).warning("load refused by gate %s: %s", gate, detail)
+    return LoadOutcome(stored, False, gate, detail)
+
+
+def _touched_months(batch: DataFrame) -> list[str]:
+    """The months that the batch's date ranges reach into."""
+    day = F.explode(F.sequence(F.trunc("first_date", "month"), F.trunc("last_date", "month"), F.expr("interval 1 month")))
+    days = ld.batch_ranges(batch).select(day.alias("date")).distinct()
+    return [r.month for r in days.select(month_of().alias("month")).collect()]
+
+
+def _replaced(table: MonthTable, batch: DataFrame, months: Collection[str]) -> MonthTable:
+    return table.stage(ld.replace_ranges(table.rows(months), batch), months)
+
+
+def _repeated_keys(rows: DataFrame) -> dict[str, int]:
+    """How many keys occur more than once, for each month that has such keys."""
+    found = q.duplicate_keys(rows.select("city", "date")).groupBy(month_of().alias("month")).count()
+    return {r["month"]: r["count"] for r in found.collect()}
+
+
+def audited_load(stored: DataFrame, batch: DataFrame, table_dir: str, batch_key_check: bool = False) -> LoadOutcome:
     """Replace ranges, then publish only if the batch is non-empty and every gate passes.
 
-    The candidate is written once, as a staged (not yet visible) version of the table, so
-    the gates and the publication read the same rows without recomputing the load; passing
-    every gate commits it without copying. On any failure the stored table is returned
-    unchanged and the staged version is never visible.
+    The table in ``table_dir`` starts as ``stored``. A load writes the months that it changes, not yet
+    visible to readers; the gates read them there, and passing every gate publishes them. Equal
+    dates share a month, so the other months keep the number of repeated keys that an earlier load
+    found in them; only a table's first load counts them all. On any failure the table stays as it was.
     """
+    table = MonthTable.open(stored, table_dir)
     if batch.isEmpty():
-        return LoadOutcome(stored, False, "non_empty_batch", "the batch has no rows")
+        return _refused(table.rows(), "non_empty_batch", "the batch has no rows")
     if batch_key_check:
         sample = q.first_keys(q.duplicate_keys(batch), ("city", "date"))
         if sample:
-            return LoadOutcome(stored, False, "batch_keys", f"repeated batch keys, first: {sample}")
-    candidate_path = published.stage(ld.replace_ranges(stored, batch), table_dir)
-    candidate = spark.read.parquet(candidate_path)
-    sample = q.first_keys(q.duplicate_keys(candidate), ("city", "date"))
-    if sample:
-        return LoadOutcome(stored, False, "duplicate_keys", f"duplicate keys, first {len(sample)}: {sample}")
-    mismatched = ld.reconcile_counts(candidate, batch).where(F.col("expected") != F.col("found"))
+            return _refused(table.rows(), "batch_keys", f"repeated batch keys, first: {sample}")
+    months = _touched_months(batch)
+    candidate = _replaced(table, batch, months)
+    repeated = table.repeated if table.repeated is not None else _repeated_keys(table.rows().where(~dated_within(months)))
+    repeated = {m: n for m, n in repeated.items() if m not in months} | _repeated_keys(candidate.rows(months))
+    if repeated:
+        sample = q.first_keys(q.duplicate_keys(candidate.rows(repeated)), ("city", "date"))
+        return _refused(table.rows(), "duplicate_keys", f"{sum(repeated.values())} duplicate keys, first: {sample}")
+    mismatched = ld.reconcile_counts(candidate.rows(months), batch).where(F.col("expected") != F.col("found"))
     bad = [tuple(r) for r in mismatched.orderBy("city").limit(5).collect()]
     if bad:
-        return LoadOutcome(stored, False, "count_reconciliation", f"count mismatch, first: {bad}")
-    published.commit(spark, candidate_path)
-    return LoadOutcome(candidate, True)
+        return _refused(table.rows(), "count_reconciliation", f"count mismatch, first: {bad}")
+    return LoadOutcome(candidate.counted(repeated).publish().rows(), True)
 
 
 def build_audited_publish(spark: SparkSession, base_dir: str, run_id: str | None = None,
                           loaded_at: dt.datetime | None = None) -> DataFrame:
     """The raw table after an audited load of the run, or unchanged when a gate fails."""
     raw, batch, _, _ = _inputs(spark, base_dir, run_id, loaded_at)
-    return audited_load(spark, raw, batch, os.path.join(work_dir(spark), "daily_raw")).table
+    return audited_load(raw, batch, published.fresh_state_dir(work_dir(spark), "daily_raw")).table
+
+
+def _location_problem(locations: DataFrame) -> str:
+    problems = ing.location_violations(locations).limit(5).collect()
+    return f"location violations, first: {problems}" if problems else ""
 
 
-def daily_ingest(spark: SparkSession, locations: DataFrame, responses: DataFrame, stored: DataFrame,
-                 run_id: str, loaded_at: dt.datetime, table_dir: str) -> LoadOutcome:
+def daily_ingest(locations: DataFrame, responses: DataFrame, stored: DataFrame, run_id: str, loaded_at: dt.datetime,
+                 table_dir: str) -> LoadOutcome:
     """The whole load job for one run; every gate must pass or nothing changes.
 
     Gates in order: the location list is valid; every location has a well-formed 200
@@ -102,18 +134,24 @@ def daily_ingest(spark: SparkSession, locations: DataFrame, responses: DataFrame
     repeated keys; after the load the whole table has no repeated key and every replaced
     range holds exactly the batch's rows.
     """
-    problems = ing.location_violations(locations).limit(5).collect()
-    if problems:
-        return LoadOutcome(stored, False, "validate_locations", f"location violations, first: {problems}")
+    problem = _location_problem(locations)
+    if problem:
+        return _refused(MonthTable.open(stored, table_dir).rows(), "validate_locations", problem)
+    return _load_answers(locations, responses, stored, run_id, loaded_at, table_dir)
+
+
+def _load_answers(locations: DataFrame, responses: DataFrame, stored: DataFrame, run_id: str, loaded_at: dt.datetime,
+                  table_dir: str) -> LoadOutcome:
+    """The load job after the location list was found valid."""
     cities = locations.select("city").distinct()
     asked = responses.where(F.col("run_id") == run_id).join(cities, on="city", how="left_semi")
     answered = ing.decode_responses(asked).where(ing.is_well_formed()).select("city").distinct()
     uncovered = cities.join(answered, on="city", how="left_anti").limit(5).collect()
     if uncovered:
         names = [r.city for r in uncovered]
-        return LoadOutcome(stored, False, "responses", f"locations without a usable response: {names}")
+        return _refused(MonthTable.open(stored, table_dir).rows(), "responses", f"locations without a usable response: {names}")
     batch = accepted_rows(ing.conform_raw(latest_good_response_rows(asked), run_id, loaded_at))
-    return audited_load(spark, stored, batch, table_dir, batch_key_check=True)
+    return audited_load(stored, batch, table_dir, batch_key_check=True)
 
 
 def build_daily_ingest_run(spark: SparkSession, base_dir: str, run_id: str | None = None,
@@ -121,12 +159,86 @@ def build_daily_ingest_run(spark: SparkSession, base_dir: str, run_id: str | Non
     responses = tables.read_api_responses(spark, base_dir)
     run, stamp = run_defaults(responses, run_id, loaded_at)
     outcome = daily_ingest(
-        spark, tables.read_locations(spark, base_dir), responses, tables.read_daily_raw(spark, base_dir),
-        run, stamp, os.path.join(work_dir(spark), "daily_raw"),
+        tables.read_locations(spark, base_dir), responses, tables.read_daily_raw(spark, base_dir),
+        run, stamp, published.fresh_state_dir(work_dir(spark), "daily_raw"),
     )
     return outcome.table
 
 
+# -- from requests to the loaded table ------------------------------------------------------
+
+def fetch_to_load(locations: DataFrame, service: Service, stored: DataFrame, run_id: str, state_dir: str,
+                  loaded_at: dt.datetime | None = None, retry_delay_s: float = RETRY_DELAY_S) -> LoadOutcome:
+    """Ask the service for every location and load the answers all together or not at all.
+
+    An invalid location list stops the job before any request. The answers of the run and the raw
+    table (``stored`` at first) are kept below ``state_dir``; a restarted job repeats no finished
+    round of requests. ``loaded_at`` is the newest answer's time by default.
+    """
+    table_dir = os.path.join(state_dir, "daily_raw")
+    problem = _location_problem(locations)
+    if problem:
+        return _refused(MonthTable.open(stored, table_dir).rows(), "validate_locations", problem)
+    answers = fetch_forecasts(ing.build_requests(locations), run_id, service, answers_dir(state_dir, run_id), retry_delay_s=retry_delay_s)
+    return _load_answers(locations, answers, stored, run_id, loaded_at or latest_instant(answers, "requested_at"), table_dir)
+
+
+def answers_dir(state_dir: str, run_id: str) -> str:
+    """Where a run's requests and answers are kept."""
+    return os.path.join(state_dir, "runs", run_id.replace("/", "_").replace(":", "_"), "answers")
+
+
+def fetch_to_load_report(locations: DataFrame, answers: DataFrame, stored: DataFrame, run_id: str) -> DataFrame:
+    """What became of each location's requests: attempts, last status, and days decoded, rejected, loaded and replaced."""
+    asked = answers.groupBy("city").agg(
+        F.max("attempt").cast("long").alias("attempts"), F.max_by("http_status", "attempt").alias("last_status")
+    )
+    work_dir(stored.sparkSession)
+    conformed = ing.conform_raw(latest_good_response_rows(answers), run_id, F.current_timestamp()).checkpoint(eager=True)
+    reason = F.min(F.array_position(F.array(*map(F.lit, ing.REJECT_REASONS)), F.col("reject_reason")))
+    days = conformed.groupBy("city").agg(
+        F.count(F.lit(1)).alias("decoded_days"), F.count_if("is_forecast").alias("forecast_days"),
+        F.count("reject_reason").alias("quarantined_days"), reason.cast("int").alias("_reason"),
+    )
+    replaced = ld.load_statistics(stored, ing.accepted(conformed)).select("city", F.col("deleted_rows").alias("replaced_rows"))
+    found = locations.select("city").join(asked, "city", "left").join(days, "city", "left").join(replaced, "city", "left")
+
+    def number(name: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(0).cast("long"))
+
+    return found.select(
+        "city", number("attempts").alias("attempts"), "last_status",
+        *(number(c).alias(c) for c in ("decoded_days", "forecast_days", "quarantined_days")),
+        F.get(F.array(*map(F.lit, ing.REJECT_REASONS)), F.col("_reason") - 1).alias("reject_reason"),
+        (number("decoded_days") - number("quarantined_days")).alias("loaded_days"), number("replaced_rows").alias("replaced_rows"),
+    )
+
+
+def pilot_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The pilot deployment's locations, its raw table, and the recorded answers of its service."""
+    return (
+        tables.read_locations(spark, base_dir, "pilot_locations"), tables.read_daily_raw(spark, base_dir, "pilot_daily"),
+        tables.read_table(spark, base_dir, "service_answers"),
+    )
+
+
+def build_fetch_to_load_run(spark: SparkSession, base_dir: str, run_id: str = "fetch_to_load",
+                            loaded_at: dt.datetime | None = None) -> DataFrame:
+    """The pilot's raw table after asking its recorded service for every location and loading the answers."""
+    locations, stored, recorded = pilot_tables(spark, base_dir)
+    state = published.fresh_state_dir(work_dir(spark), "fetch_to_load")
+    stamp = loaded_at or latest_instant(recorded, "answered_at")
+    return fetch_to_load(locations, recorded_service(recorded), stored, run_id, state, stamp, retry_delay_s=0).table
+
+
+def build_fetch_to_load_report(spark: SparkSession, base_dir: str, run_id: str = "fetch_to_load") -> DataFrame:
+    """The operator's report on asking the pilot's recorded service, one row for each location."""
+    locations, stored, recorded = pilot_tables(spark, base_dir)
+    folder = answers_dir(published.fresh_state_dir(work_dir(spark), "fetch_to_load"), run_id)
+    answers = fetch_forecasts(ing.build_requests(locations), run_id, recorded_service(recorded), folder, retry_delay_s=0)
+    return fetch_to_load_report(locations, answers, stored, run_id)
+
+
 # -- backfill ------------------------------------------------------------------------------
 
 def landed_runs(responses: DataFrame) -> list[tuple[str, dt.datetime]]:

@@ -1,16 +1,18 @@
-"""The fetch job: one forecast request per location, run on the executors.
-
-Requests are spread over ``partitions`` tasks with ``mapInPandas``, which bounds how many
-calls run at once. Every attempt, failed or not, becomes a landed response row with its
-status and body; a request is retried until it gets a 200 or runs out of attempts. The
-transport is a plain function ``(request, timeout_s) -> (status, body)`` so any client (or
-a test double) can be plugged in. Land the result once with ``land_responses`` before any
-check reads it: recomputing the DataFrame would repeat the calls.
+"""The fetch job: forecast requests, answered in written rounds.
+
+The requests are written once, each with its own number. Every round asks the service for the
+requests that have no success so far and writes all answers, failures included, before the next
+round starts. A finished task's answers stay on shared storage, so a lost executor repeats only the
+calls of its unfinished tasks, and a restarted job goes on with the first unfinished round.
+
+A service is a function ``(requests, attempt) -> answers``: the request rows with ``answered_at``,
+``http_status`` and ``body``. A request that got no answer has a null status.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 import time
 import urllib.error
 import urllib.parse
@@ -18,32 +20,31 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
+from . import published
 
+Service = Callable[[DataFrame, int], DataFrame]
+#: One call: the request and a time limit in seconds give a status and a body.
 Transport = Callable[[dict, float], tuple[int, str]]
 
 TIMEOUT_S = 30.0
 ATTEMPTS = 4
 RETRY_DELAY_S = 60.0
+#: Calls of one task; so many are repeated at most when an executor is lost.
+CALLS_PER_TASK = 16
+
+_ANSWER = "answered_at timestamp, http_status int, body string"
 
 
 def http_transport(base_url: str) -> Transport:
     """A transport issuing ``GET base_url?...`` with the request's parameters."""
 
     def call(request: dict, timeout_s: float) -> tuple[int, str]:
-        params = {
-            "latitude": request["latitude"],
-            "longitude": request["longitude"],
-            "daily": request["daily"],
-            "past_days": request["past_days"],
-            "forecast_days": request["forecast_days"],
-            "timezone": request["timezone"],
-        }
-        url = f"{base_url}?{urllib.parse.urlencode(params)}"
+        names = ("latitude", "longitude", "daily", "past_days", "forecast_days", "timezone")
+        url = f"{base_url}?{urllib.parse.urlencode({name: request[name] for name in names})}"
         try:
             with urllib.request.urlopen(url, timeout=timeout_s) as resp:
                 return resp.status, resp.read().decode("utf-8", errors="replace")
@@ -53,56 +54,77 @@ def http_transport(base_url: str) -> Transport:
     return call
 
 
-def _response_id(run_id: str, request: dict, attempt: int) -> int:
-    key = f"{run_id}|{request['request']}|{attempt}"
-    return xxhash.xxh64_intdigest(key) & 0x7FFF_FFFF_FFFF_FFFF
+def calling_service(transport: Transport, timeout_s: float = TIMEOUT_S, calls_per_task: int = CALLS_PER_TASK) -> Service:
+    """A service that calls ``transport`` once for each request, on the executors.
+
+    A call that raises an error got no answer; the error's text becomes the body.
+    """
+
+    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for requests in batches:
+            for request in requests.to_dict("records"):
+                try:
+                    status, body = transport(request, timeout_s)
+                except Exception as exc:
+                    status, body = None, f"{type(exc).__name__}: {exc}"
+                answer = {"answered_at": dt.datetime.now(dt.timezone.utc), "http_status": status, "body": body}
+                yield pd.DataFrame([{**request, **answer}]).astype({"http_status": "Int32"})
+
+    def service(requests: DataFrame, attempt: int) -> DataFrame:
+        tasks = -(-requests.count() // calls_per_task)
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in requests.schema)
+        return requests.repartition(max(tasks, 1), "request").mapInPandas(call, f"{columns}, {_ANSWER}")
+
+    return service
+
+
+def recorded_service(answers: DataFrame) -> Service:
+    """A service that repeats recorded answers, to rehearse a load without a network.
+
+    ``answers`` holds ``city``, ``attempt``, ``answered_at``, ``http_status`` and ``body``. A
+    city's n-th request gets its answer of attempt n, or none.
+    """
+
+    def service(requests: DataFrame, attempt: int) -> DataFrame:
+        given = answers.where(F.col("attempt") == attempt).select("city", "answered_at", "http_status", "body")
+        return requests.join(given, "city", "left")
+
+    return service
 
 
-def fetch_forecasts(requests: DataFrame, run_id: str, transport: Transport, partitions: int | None = None,
-                    attempts: int = ATTEMPTS, timeout_s: float = TIMEOUT_S,
+def fetch_forecasts(requests: DataFrame, run_id: str, service: Service, folder: str, attempts: int = ATTEMPTS,
                     retry_delay_s: float = RETRY_DELAY_S) -> DataFrame:
-    """Call the service for every request row; one landed response row per attempt.
+    """Ask for every request until it succeeds, ``attempts`` times at most; returns all answers.
 
-    Requests are spread over ``partitions`` tasks (default: the cluster's parallelism),
-    which is also the most calls in flight at once.
+    Answers have the columns of landed responses and their ``attempt``. ``folder`` keeps the
+    requests and the rounds. Called again with the same folder, the job repeats no finished round.
     """
-    columns = [f.name for f in schemas.API_RESPONSES.fields]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for request in pdf.to_dict("records"):
-                out = []
-                for attempt in range(attempts):
-                    requested_at = dt.datetime.now(dt.timezone.utc)
-                    try:
-                        status, body = transport(request, timeout_s)
-                    except Exception as exc:  # network errors are landed like error statuses
-                        status, body = 599, f"{type(exc).__name__}: {exc}"
-                    out.append({
-                        "response_id": _response_id(run_id, request, attempt),
-                        "run_id": run_id,
-                        "city": request["city"],
-                        "latitude": request["latitude"],
-                        "longitude": request["longitude"],
-                        "timezone": request["timezone"],
-                        "past_days": request["past_days"],
-                        "forecast_days": request["forecast_days"],
-                        "requested_at": requested_at,
-                        "http_status": int(status),
-                        "body": body,
-                    })
-                    if status == 200:
-                        break
-                    if attempt + 1 < attempts and retry_delay_s > 0:
-                        time.sleep(retry_delay_s)
-                yield pd.DataFrame(out, columns=columns)
-
-    tasks = partitions or requests.sparkSession.sparkContext.defaultParallelism
-    numbered = requests.withColumn("request", F.monotonically_increasing_id())  # equal locations are requests of their own
-    return numbered.repartition(tasks).mapInPandas(run, schemas.API_RESPONSES)
-
-
-def land_responses(spark: SparkSession, responses: DataFrame, path: str) -> DataFrame:
-    """Write fetched responses once and read them back, so no later step refetches."""
-    responses.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    spark = requests.sparkSession
+    asked_dir = os.path.join(folder, "requests")
+    asked = published.read_current(spark, asked_dir)
+    if asked is None:  # equal locations are requests of their own
+        published.publish(requests.withColumn("request", F.monotonically_increasing_id()), asked_dir)
+        asked = published.read_current(spark, asked_dir)
+    rounds: list[DataFrame] = []
+    for attempt in range(1, attempts + 1):
+        round_dir = os.path.join(folder, f"round-{attempt}")
+        answers = published.read_current(spark, round_dir)
+        if answers is None:
+            waiting = asked
+            if rounds:
+                failed = rounds[-1].where(~F.col("http_status").eqNullSafe(200)).select("request")
+                waiting = asked.join(failed, "request", "left_semi")
+                if waiting.isEmpty():
+                    break
+                time.sleep(retry_delay_s)
+            published.publish(service(waiting, attempt).withColumn("attempt", F.lit(attempt)), round_dir)
+            answers = published.read_current(spark, round_dir)
+        rounds.append(answers)
+    landed = rounds[0]
+    for answers in rounds[1:]:
+        landed = landed.unionByName(answers)
+    named = {
+        "response_id": F.xxhash64(F.lit(run_id), "request", "attempt"), "run_id": F.lit(run_id), "requested_at": F.col("answered_at"),
+    }
+    columns = [named.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in schemas.API_RESPONSES.fields]
+    return landed.select(*columns, "attempt")

@@ -88,6 +88,12 @@ def complete_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(done)
 
 
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders in ``folder``."""
+    fs, root, _ = _fs(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
+
+
 def unique_name(prefix: str) -> str:
     """A folder name that sorts by creation time and is never reused."""
     return f"{prefix}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -22,9 +22,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def read_daily_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+def read_daily_raw(spark: SparkSession, base_dir: str, name: str = "daily_raw") -> DataFrame:
     """The raw daily table, conformed to the 16-column raw schema."""
-    df = read_table(spark, base_dir, "daily_raw")
+    df = read_table(spark, base_dir, name)
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schemas.RAW.fields])
 
 
@@ -56,8 +56,8 @@ def read_api_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schemas.API_RESPONSES.fields])
 
 
-def read_locations(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = read_table(spark, base_dir, "locations")
+def read_locations(spark: SparkSession, base_dir: str, name: str = "locations") -> DataFrame:
+    df = read_table(spark, base_dir, name)
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schemas.LOCATIONS.fields])
 
 

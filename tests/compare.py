@@ -9,7 +9,9 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("daily_raw", "condition_codes", "api_responses", "locations", "daily_versions")
+TABLES = (
+    "daily_raw", "condition_codes", "api_responses", "locations", "daily_versions", "pilot_locations", "pilot_daily", "service_answers",
+)
 
 
 def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

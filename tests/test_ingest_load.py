@@ -115,19 +115,19 @@ def test_shape_check_and_null_elements(spark):
 def test_audited_load_keeps_table_on_duplicate(spark, tmp_path):
     stored = _raw(spark, [("A", 1, 1.0), ("B", 1, 1.0), ("B", 1, 2.0)])
     batch = _raw(spark, [("A", 2, 5.0)])
-    out = load_plans.audited_load(spark, stored, batch, str(tmp_path / "t"))
+    out = load_plans.audited_load(stored, batch, str(tmp_path / "t"))
     assert not out.published and out.failed_gate == "duplicate_keys"
     assert out.table.count() == 3
-    empty = load_plans.audited_load(spark, stored, batch.limit(0), str(tmp_path / "t"))
+    empty = load_plans.audited_load(stored, batch.limit(0), str(tmp_path / "t"))
     assert empty.failed_gate == "non_empty_batch"
 
 
 def test_audited_load_publishes_and_is_idempotent(spark, tmp_path):
     stored = _raw(spark, [("A", 1, 1.0), ("B", 1, 1.0)])
     batch = _raw(spark, [("A", 1, 5.0), ("A", 2, 6.0)])
-    first = load_plans.audited_load(spark, stored, batch, str(tmp_path / "t"))
+    first = load_plans.audited_load(stored, batch, str(tmp_path / "t"))
     assert first.published
-    second = load_plans.audited_load(spark, first.table, batch, str(tmp_path / "t"))
+    second = load_plans.audited_load(first.table, batch, str(tmp_path / "t"))
     assert sorted(map(tuple, first.table.collect())) == sorted(map(tuple, second.table.collect()))
 
 

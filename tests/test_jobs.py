@@ -1,18 +1,15 @@
-"""Whole jobs: modelling refresh, scheduled refresh with restart, and the fetch job."""
+"""Whole jobs: modelling refresh and scheduled refresh with restart."""
 
 from __future__ import annotations
 
 import os
-import time
 
 import pyarrow.parquet as pq
 import pyspark.sql.functions as F
 
-from isobar.operators.ingest import build_requests
 from isobar.plans import jobs, load
 from isobar.plans import reference_sql as ref
 from isobar.sources import tables
-from isobar.sources.fetch import fetch_forecasts
 
 from .compare import assert_same
 
@@ -74,33 +71,6 @@ def test_daily_refresh_restart_does_not_repeat(spark, sf001, tmp_path):
     assert [status for _, status, _ in second] == ["already_done", "already_done"]
 
 
-def test_fetch_retries_until_success(spark, sf001):
-    def flaky(request, timeout_s):
-        # Made-up service answers for the test: fail twice, then succeed.
-        attempt = request.setdefault("_k", 0)
-        request["_k"] = attempt + 1
-        return (200, '{"daily": {}}') if attempt >= 2 else (503, "<html>busy</html>")
-
-    requests = build_requests(tables.read_locations(spark, sf001)).limit(3)
-    out = fetch_forecasts(requests, "test-run", flaky, partitions=2, retry_delay_s=0.0).collect()
-    assert len(out) == 9
-    assert sorted(r.http_status for r in out).count(200) == 3
-    assert len({r.response_id for r in out}) == 9
-
-
-def test_equal_locations_are_requests_of_their_own(spark, sf001):
-    one = build_requests(tables.read_locations(spark, sf001)).limit(1)
-    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-    try:
-        begun = time.time()
-        fetched = fetch_forecasts(one.union(one), "test-run", lambda request, timeout_s: (200, "{}"), partitions=2)
-        out = fetched.select("response_id", F.unix_seconds("requested_at").alias("at")).collect()
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert len({r.response_id for r in out}) == 2
-    assert all(begun - 1 <= r.at <= time.time() for r in out)
-
-
 def test_daily_ingest_run_publishes_on_clean_tables(spark, sf001, tmp_path):
     base = _clean_tables(spark, sf001, str(tmp_path / "tables"))
     out = load.build_daily_ingest_run(spark, base)
