@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, decontamination, packing, pii, quality, sharding, simhash, token_files, toxicity, url_rules, whitening
+from . import bpe, decontamination, packing, pii, quality, secret_scan, sharding, simhash, token_files, toxicity, url_rules, whitening
 from . import hard_negatives as mining
+from .storage import stored
 
 #: Rules for the crawled pages: host, path, verdict.
 PAGE_RULES = [
@@ -73,7 +74,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's statistics and whether it is good enough to keep."""
     docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
-    return quality.judge_documents(docs, quality.train(docs, labels.where(~held_out())))
+    judged = quality.judge_documents(docs, quality.train(docs, labels.where(~held_out())))
+    return judged.select(*(c for c in judged.columns if c != "quality"), "quality")
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -88,6 +90,15 @@ def token_file_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.withColumnRenamed("value", "ids_crc32")
 
 
+def secrets_found(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every string in the documents that the forest takes for a secret."""
+    candidates = secret_scan.find_candidates(read_table(spark, sf_dir, "documents"), path_col="source")
+    candidates = stored(candidates, "scored-candidates")
+    model = secret_scan.train(secret_scan.label_by_format(candidates))
+    found = secret_scan.score_candidates(candidates.withColumn("named", F.lit(0.0)), model).where("score >= 0.5")
+    return found.select(F.col("id").alias("doc_id"), "start", "end", "value", "score")
+
+
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's personal data and revealing words: counts, a digest, and all spans."""
     found = pii.find_personal_data(read_table(spark, sf_dir, "documents"))

@@ -6,8 +6,12 @@ paths, made-up examples. The forest is trained on labelled findings and sees a c
 how often it changes between digits, capitals and small letters, how much of it consists of words
 that the corpus knows, the document's path, and the words next to it.
 
+Where no reviewed findings exist, ``label_by_format`` labels the clear ones by the formats of
+well-known credentials. The forest then judges the unclear ones by what it learned from these.
+
 * A null or empty text has no candidates. A null path counts as an empty one.
-* Repeated rows each give their own findings.
+* Repeated rows each give their own findings. An empty table gives none.
+* If all labels are equal, every candidate gets that label as its score. Without labels it is 0.
 """
 
 from __future__ import annotations
@@ -33,6 +37,10 @@ BEFORE, AFTER = 40, 20
 #: Documents that must have a word for the dictionary to know it.
 MIN_WORD_DOCUMENTS = 5
 
+_ACCESS_KEY = "(?i)^AKIA[0-9A-Z]{16}$"
+_MIXED = r"^(?=.*[0-9])(?=.*[A-Za-z])\S{8,}$"
+_RANDOM = "^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/]{32,}$"
+
 _NAMED = r"(?i)(?:pass|pwd|secret|token|key|auth|cred)[a-z0-9_-]*[\"']?\s*[:=]\s*[\"']?$"
 _PRETENDED = r"(?i)example|sample|dummy|fake|your"
 _TEST_PATH = r"(?i)test|example|sample|docs?/|mock|fixture"
@@ -88,16 +96,37 @@ def _with_features(found: DataFrame, coverage: DataFrame) -> DataFrame:
     return found.select("id", "path", "start", "end", "value", "before", "after", *(c.cast("double").alias(n) for n, c in features.items()))
 
 
-def train(findings: DataFrame, max_rows: int = 20_000, trees: int = 30) -> RandomForestClassificationModel:
-    """Fit on at most ``max_rows`` findings with ``FEATURES`` and a ``label`` (1 for a secret), chosen by a hash."""
+def label_by_format(candidates: DataFrame) -> DataFrame:
+    """The candidates with ``label``: 1 for a clear secret, 0 for a clearly harmless string, null for others.
+
+    A cloud access key is a secret, and so are letters mixed with digits that are assigned to a
+    credential's name. Other assigned values and long mixed strings are unclear. ``named`` becomes 0,
+    as a forest that saw the name would only learn this rule.
+    """
+    assigned = F.col("named") == 1
+    secret = F.regexp_like("value", F.lit(_ACCESS_KEY)) | (assigned & F.regexp_like("value", F.lit(_MIXED)))
+    unclear = assigned | F.regexp_like("value", F.lit(_RANDOM))
+    return candidates.withColumn("label", F.when(secret, 1).when(~unclear, 0)).withColumn("named", F.lit(0.0))
+
+
+def train(findings: DataFrame, max_rows: int = 20_000, trees: int = 30) -> RandomForestClassificationModel | float:
+    """Fit on at most ``max_rows`` findings with ``FEATURES`` and a ``label`` (1 for a secret), chosen by a hash.
+
+    Returns a score for all candidates instead of a forest if there are not two different labels.
+    """
     chosen = findings.where("label is not null").orderBy(F.xxhash64("value", "start"), "value", "start").limit(max_rows)
     rows = _assembled(chosen).select(F.col("label").cast("double").alias("label"), "features")
+    labels = [r.label for r in rows.select("label").distinct().collect()]
+    if len(labels) < 2:
+        return labels[0] if labels else 0.0
     return RandomForestClassifier(numTrees=trees, maxDepth=6, seed=1).fit(rows)
 
 
-def score_candidates(candidates: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
+def score_candidates(candidates: DataFrame, model: RandomForestClassificationModel | float) -> DataFrame:
     """The candidates with ``score``, the forest's probability that each is a secret."""
     kept = [c for c in candidates.columns if c not in FEATURES]
+    if isinstance(model, float):
+        return candidates.select(*kept, F.lit(model).alias("score"))
     return model.transform(_assembled(candidates)).select(*kept, vector_to_array("probability")[1].alias("score"))
 
 

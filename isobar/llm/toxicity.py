@@ -12,6 +12,7 @@ documents.
 
 * A null or empty text has no features and gets the score of the bias alone.
 * Documents without a label, or with a null one, are not trained on. Repeated labels count again.
+* Without any label no text is called toxic: all get the same score below 0.5. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -104,6 +105,8 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", max_rows
     rows = texts.select("label", "text").mapInArrow(extract, "label int, features binary").collect()
     rows.sort(key=lambda r: (r.label, r.features))
     found = [np.frombuffer(r.features, "<i4") for r in rows]
+    if not rows:
+        return ToxicityModel(-1.0, np.empty(0, np.int64), np.empty(0))
     model = fit(found, np.array([r.label for r in rows], float))
     totals = {r.label: r["count"] for r in known.where("label in (0, 1)").groupBy("label").count().collect()}
     if len(totals) == 2:
