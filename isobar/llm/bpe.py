@@ -191,6 +191,11 @@ class TextEncoder:
         self._known: dict[bytes, bytes] = {}
         self._held = 0
 
+    def finish(self) -> None:
+        """Give memory back after a task, as Spark keeps the Python process waiting beside the executor's next ones."""
+        self.forget()
+        pa.default_memory_pool().release_unused()
+
     def _pieces(self, stretches: list[bytes]) -> list[str]:
         """The words of all stretches, with a line feed after each stretch."""
         joined = b"\n".join([*stretches, b""])
@@ -292,9 +297,6 @@ def encode_documents(docs: DataFrame, spec: str, decode: bool = True, id_col: st
 
     ``spec`` is the content of the vocabulary file, so that executors need no copy of the file.
     Returns the id column, ``ids`` (array of int) and ``decoded`` (string).
-
-    A finished task gives its memory back, as Spark keeps the Python process waiting beside the
-    executor's next tasks.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -308,8 +310,7 @@ def encode_documents(docs: DataFrame, spec: str, decode: bool = True, id_col: st
                 if decode:
                     columns["decoded"] = pa.array([encoder.decode(x.tolist()) for x in ids], pa.binary()).cast(pa.string())
                 yield pa.RecordBatch.from_pydict(columns)
-        encoder.forget()
-        pa.default_memory_pool().release_unused()
+        encoder.finish()
 
     chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     schema = f"id {chosen.schema['id'].dataType.simpleString()}, ids array<int>{', decoded string' if decode else ''}"

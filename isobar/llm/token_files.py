@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from ..session import fresh_path
-from .bpe import byte_characters, encoder_for
+from .bpe import byte_characters, encoder_for, slices
 
 BLOCK_TOKENS = 1 << 16
 
@@ -108,16 +108,18 @@ def write_token_files(docs: DataFrame, spec: str, end_id: int, path: str | None
 
         for batch in batches:
             id_type = batch.column(0).type
-            found = encoder.encode(x.as_py() for x in batch.column(1))
-            for doc_id, own in zip(batch.column(0).to_pylist(), found):
-                ids.append(doc_id)
-                tokens.append(np.concatenate([own, end]))
-                held += len(tokens[-1])
-                if held >= BLOCK_TOKENS:
-                    yield block()
-                    first, ids, tokens, held = first + held, [], [], 0
+            for part in slices(batch):
+                found = encoder.encode(x.as_py() for x in part.column(1))
+                for doc_id, own in zip(part.column(0).to_pylist(), found):
+                    ids.append(doc_id)
+                    tokens.append(np.concatenate([own, end]))
+                    held += len(tokens[-1])
+                    if held >= BLOCK_TOKENS:
+                        yield block()
+                        first, ids, tokens, held = first + held, [], [], 0
         if ids:
             yield block()
+        encoder.finish()
 
     schema = f"shard int, first long, width int, doc_ids array<{kind}>, counts array<int>, packed binary"
     written = ordered.mapInArrow(blocks, schema)
