@@ -25,8 +25,8 @@ AGGREGATES: dict[str, Callable[[Column], Column]] = {
     "stddev_samp": F.stddev_samp,
 }
 
-#: Longer frames are put together from blocks.
-LONGEST_SLIDING_FRAME = 31
+#: Longer frames are put together from blocks. Up to about this length a sliding frame is the faster way.
+LONGEST_SLIDING_FRAME = 180
 
 
 def series_window(entity: str = "city", date: str = "date") -> WindowSpec:
@@ -57,7 +57,8 @@ def rolling_aggregate(calendar: DataFrame, measure: str, agg: str, days: int,
     """``agg`` of ``measure`` over the last ``days`` calendar rows per entity, no gate.
 
     ``count`` gives 0 for a frame without values; the other aggregates give null, and
-    ``stddev_samp`` needs two values. The cost does not grow with ``days``.
+    ``stddev_samp`` needs two values. The cost of frames beyond
+    ``LONGEST_SLIDING_FRAME`` rows does not grow with ``days``.
     """
     if days < 1:
         raise ValueError("days must be at least 1")
