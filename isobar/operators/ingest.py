@@ -222,10 +222,11 @@ def latest_run_id(responses: DataFrame) -> str | None:
 
 # -- conforming --------------------------------------------------------------------------
 
-def conform_raw(rows: DataFrame, run_id: str | Column, loaded_at: dt.datetime | Column) -> DataFrame:
+def conform_raw(rows: DataFrame, run_id: str | Column, loaded_at: dt.datetime | Column,
+                carry: tuple[str, ...] = ()) -> DataFrame:
     """Raw-schema rows with lineage and a ``reject_reason`` (null when accepted).
 
-    Rows of several runs name their run and load time in columns.
+    Rows of several runs name their run and load time in columns. ``carry`` names further columns to keep.
     The first failing rule of ``REJECT_REASONS`` is the reason. Lengths count characters.
     """
     run = F.lit(run_id).cast("string")
@@ -249,6 +250,7 @@ def conform_raw(rows: DataFrame, run_id: str | Column, loaded_at: dt.datetime |
         run.alias("load_run_id"),
         F.lit(loaded_at).cast("timestamp").alias("loaded_at"),
         reason.alias("reject_reason"),
+        *carry,
     )
 
 

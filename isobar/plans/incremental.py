@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import load as ld
+from ..operators.summary import city_summary
 from ..session import work_dir
 from ..sources import published, tables
 from .ingest import run_batch, run_defaults
@@ -28,16 +29,28 @@ def _cities_dir(table_dir: str) -> str:
     return os.path.join(table_dir, "cities")
 
 
-def _part_dir(table_dir: str, part: str) -> str:
-    return os.path.join(table_dir, "data", f"part={part}")
+def _part_dir(table_dir: str, part: str, kind: str = "data") -> str:
+    return os.path.join(table_dir, kind, f"part={part}")
 
 
-def write_metrics_table(raw: DataFrame, codes: DataFrame, table_dir: str) -> None:
-    """Build the whole metrics table and publish it."""
-    part = published.unique_name("p")
+def is_published(spark: SparkSession, table_dir: str) -> bool:
+    return bool(published.complete_versions(spark, _cities_dir(table_dir)))
+
+
+def _write_part(metrics: DataFrame, table_dir: str, part: str, summaries: bool) -> DataFrame:
+    """Write metrics, and their city summaries if asked for; returns the written metrics."""
     path = _part_dir(table_dir, part)
-    metrics_from_raw(raw, codes).write.parquet(path)
-    cities = raw.sparkSession.read.parquet(path).select("city").distinct()
+    metrics.write.parquet(path)
+    written = metrics.sparkSession.read.parquet(path)
+    if summaries:
+        city_summary(written).write.parquet(_part_dir(table_dir, part, "summaries"))
+    return written
+
+
+def write_metrics_table(raw: DataFrame, codes: DataFrame, table_dir: str, summaries: bool = False) -> None:
+    """Build the whole metrics table, with city summaries if asked for, and publish it."""
+    part = published.unique_name("p")
+    cities = _write_part(metrics_from_raw(raw, codes), table_dir, part, summaries).select("city").distinct()
     published.publish(cities.withColumn("part", F.lit(part)), _cities_dir(table_dir))
 
 
@@ -49,24 +62,33 @@ def city_parts(spark: SparkSession, table_dir: str) -> DataFrame:
     return current
 
 
-def read_metrics_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest rows of every city."""
+def _newest(spark: SparkSession, table_dir: str, kind: str) -> DataFrame:
     cities = city_parts(spark, table_dir)
-    parts = [_part_dir(table_dir, r.part) for r in cities.select("part").distinct().collect()]
-    root = os.path.join(table_dir, "data")
+    parts = [_part_dir(table_dir, r.part, kind) for r in cities.select("part").distinct().collect()]
+    root = os.path.join(table_dir, kind)
     rows = spark.read.option("basePath", root).parquet(*(parts or [root]))
-    return rows.join(cities, on=["city", "part"], how="left_semi").select(*schemas.METRICS_COLUMNS)
+    return rows.join(cities, on=["city", "part"], how="left_semi")
+
+
+def read_metrics_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest rows of every city."""
+    return _newest(spark, table_dir, "data").select(*schemas.METRICS_COLUMNS)
+
+
+def read_summaries(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest summary of every city, from the same parts as its metrics."""
+    return _newest(spark, table_dir, "summaries").select(*schemas.SUMMARY_COLUMNS)
 
 
 def refresh_cities(spark: SparkSession, table_dir: str, raw: DataFrame, codes: DataFrame,
-                   touched: DataFrame) -> None:
+                   touched: DataFrame, summaries: bool = False) -> None:
     """Recompute the ``touched`` cities from ``raw`` and publish their rows as a new part."""
     part = published.unique_name("p")
     chosen = touched.select("city").distinct().withColumn("part", F.lit(part))
     others = city_parts(spark, table_dir).join(chosen, on="city", how="left_anti")
     version = published.stage(others.unionByName(chosen), _cities_dir(table_dir))
     chosen = spark.read.parquet(version).where(F.col("part") == part).select("city")
-    metrics_from_raw(raw, codes, chosen).write.parquet(_part_dir(table_dir, part))
+    _write_part(metrics_from_raw(raw, codes, chosen), table_dir, part, summaries)
     published.commit(spark, version)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import work_dir
 from ..sources import published, tables
-from ..streaming import conditions, ingest
+from ..streaming import conditions, ingest, refresh
 
 
 def build_latest_observed_conditions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -21,3 +21,12 @@ def build_streaming_response_ingest(spark: SparkSession, base_dir: str) -> DataF
     return ingest.run_response_ingest(
         spark, tables.table_path(base_dir, "api_responses"), tables.read_daily_raw(spark, base_dir), state
     )
+
+
+def build_continuous_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The city summaries after streaming every landed response, each touched city rebuilt as its answers arrive."""
+    state = published.fresh_state_dir(work_dir(spark), "continuous_refresh")
+    return refresh.run_refresh(
+        spark, tables.table_path(base_dir, "api_responses"), tables.read_daily_raw(spark, base_dir),
+        tables.read_condition_codes(spark, base_dir), state,
+    )

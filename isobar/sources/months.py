@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from . import published
 
-_LIST = "parts map<string,string>, repeated map<string,bigint>"
+_LIST = "parts map<string,string>, repeated map<string,bigint>, through string"
 
 
 def month_of(date: str = "date") -> Column:
@@ -53,13 +53,15 @@ class MonthTable:
     parts: dict[str, str]
     #: How many keys occur more than once in a month, where there are any; None if that was never counted.
     repeated: dict[str, int] | None
+    #: The last batch of a log whose rows the table contains.
+    through: str | None = None
 
     @classmethod
     def open(cls, initial: DataFrame, table_dir: str) -> MonthTable:
         """The newest published state; ``initial`` itself if there is none."""
         listed = published.read_current(initial.sparkSession, os.path.join(table_dir, "months"))
         row = listed.first() if listed is not None else None
-        return cls(initial, table_dir, dict(row.parts) if row else {}, row.repeated if row else None)
+        return cls(initial, table_dir, dict(row.parts) if row else {}, row.repeated if row else None, row.through if row else None)
 
     def rows(self, months: Collection[str] | None = None) -> DataFrame:
         """All rows, or only those of some months."""
@@ -86,6 +88,6 @@ class MonthTable:
         return replace(self, repeated=repeated)
 
     def publish(self) -> MonthTable:
-        state = self.initial.sparkSession.createDataFrame([(self.parts, self.repeated)], _LIST)
+        state = self.initial.sparkSession.createDataFrame([(self.parts, self.repeated, self.through)], _LIST)
         published.publish(state.coalesce(1), os.path.join(self.table_dir, "months"))
         return self

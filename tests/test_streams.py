@@ -11,9 +11,10 @@ import pytest
 
 from isobar import schemas
 from isobar.plans import reference_sql as ref
-from isobar.plans import streams
+from isobar.plans import incremental, streams
 from isobar.sources import tables
-from isobar.streaming import conditions, ingest
+from isobar.sources.months import MonthTable
+from isobar.streaming import conditions, ingest, refresh
 
 from .compare import assert_same
 
@@ -69,3 +70,69 @@ def test_order_holds_across_batches_and_replays(spark, tmp_path):
             shutil.copytree(os.path.join(state, kind, attempt), os.path.join(state, kind, f"{attempt}-again"))
     assert ingest.read_ingested(spark, initial, state).count() == 2
     assert [r.response_id for r in ingest.read_quarantine(spark, state).collect()] == [1]
+
+
+def _land(spark, folder: str, number: int, day: int, dates: list[str], value: float) -> None:
+    """Made-up response for the tests: the same value on each of its dates, asked for on a day of September."""
+    body = json.dumps({"daily": {"time": dates, **{name: [value] * len(dates) for name in schemas.VARIABLE_NAMES}}})
+    sent = dt.datetime(2026, 9, day, tzinfo=dt.timezone.utc)
+    row = (number, f"run-{day}", "Testville", 1.0, 2.0, None, 1, 1, sent, 200, body)
+    spark.createDataFrame([row], schemas.API_RESPONSES).coalesce(1).write.mode("append").parquet(folder)
+
+
+def _days(table) -> list[tuple]:
+    return sorted((str(r.date), r.temp_max_c, r.load_run_id) for r in table.collect())
+
+
+def test_folding_the_log_changes_nothing_for_readers(spark, tmp_path):
+    folder, state = str(tmp_path / "responses"), str(tmp_path / "state")
+    older = [("Testville", "2026-07-01", 1.0), ("Testville", "2026-09-02", 2.0), ("Elsewhere", "2026-09-02", 3.0)]
+    initial = spark.createDataFrame(older, "city string, date string, temp_max_c double")
+    initial = initial.withColumn("date", initial["date"].cast("date"))
+    initial = spark.createDataFrame([], schemas.RAW).unionByName(initial, allowMissingColumns=True)
+    # The answer of the 20th covers the 2nd without a row for it.
+    _land(spark, folder, 1, 20, ["2026-09-01", "2026-09-03"], 5.0)
+    before = _days(ingest.run_response_ingest(spark, folder, initial, state, accepted_only=True))
+    assert before == [("2026-07-01", 1.0, None), ("2026-09-01", 5.0, "run-20"), ("2026-09-02", 3.0, None), ("2026-09-03", 5.0, "run-20")]
+    assert ingest.fold_log(spark, initial, state)
+    assert not ingest.fold_log(spark, initial, state)
+    assert _days(ingest.read_ingested(spark, initial, state)) == before
+    # An older answer arrives late and only fills the day that the newer one did not cover.
+    _land(spark, folder, 2, 10, ["2026-09-02", "2026-09-04"], 9.0)
+    late = _days(ingest.run_response_ingest(spark, folder, initial, state, accepted_only=True))
+    assert late == before + [("2026-09-04", 9.0, "run-10")]
+    assert ingest.fold_log(spark, initial, state)
+    assert _days(ingest.read_ingested(spark, initial, state)) == late
+    _land(spark, folder, 3, 25, ["2026-09-03", "2026-09-04"], 7.0)
+    newest = _days(ingest.run_response_ingest(spark, folder, initial, state, accepted_only=True))
+    assert newest == late[:3] + [("2026-09-03", 7.0, "run-25"), ("2026-09-04", 7.0, "run-25")]
+    assert set(MonthTable.open(initial, os.path.join(state, "folded")).parts) == {"2026-09"}
+
+
+def test_folding_landed_responses(spark, sf001, tmp_path):
+    state = str(tmp_path / "state")
+    initial = tables.read_daily_raw(spark, sf001)
+    path = tables.table_path(sf001, "api_responses")
+    before = sorted(map(repr, ingest.run_response_ingest(spark, path, initial, state, accepted_only=True).collect()))
+    assert ingest.fold_log(spark, initial, state)
+    assert sorted(map(repr, ingest.read_ingested(spark, initial, state).collect())) == before
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_continuous_refresh_matches_reference_sql(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    assert_same(streams.build_continuous_refresh(spark, base).drop("updated_at"), base, ref.CONTINUOUS_REFRESH_SQL)
+
+
+def test_refresh_does_not_depend_on_batches(spark, sf001, tmp_path):
+    folder = str(tmp_path / "responses")
+    responses = tables.read_api_responses(spark, sf001)
+    responses.repartition(4, "response_id").write.parquet(folder)
+    initial, codes = tables.read_daily_raw(spark, sf001), tables.read_condition_codes(spark, sf001)
+    state = str(tmp_path / "state")
+    table = refresh.run_refresh(spark, folder, initial, codes, state, files_per_trigger=1, batches_per_fold=3)
+    assert_same(table.drop("updated_at"), sf001, ref.CONTINUOUS_REFRESH_SQL)
+    parts = {r.part for r in incremental.city_parts(spark, refresh.models_dir(state)).collect()}
+    again = refresh.run_refresh(spark, folder, initial, codes, state, files_per_trigger=1)
+    assert_same(again.drop("updated_at"), sf001, ref.CONTINUOUS_REFRESH_SQL)
+    assert {r.part for r in incremental.city_parts(spark, refresh.models_dir(state)).collect()} == parts
