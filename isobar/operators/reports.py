@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -174,3 +175,68 @@ def refresh_alerts(locations: DataFrame, responses: DataFrame, staged: DataFrame
     }
     raised = F.array_compact(F.array(*[F.when(applies, F.lit(name)) for name, applies in alerts.items()]))
     return cities.select("city", F.explode(raised).alias("alert"), "last_observed_date")
+
+
+def monthly_climate(staged: DataFrame, min_days: int = 20) -> DataFrame:
+    """How warm and wet each city's months were, against the same month of earlier years.
+
+    A month counts if it has ``min_days`` observed mean temperatures. The comparison looks at one row for
+    each earlier year, so it stays small however many days there are.
+    """
+    months = staged.where(~F.col("is_forecast")).groupBy("city", F.trunc("date", "month").alias("month")).agg(
+        F.count("temp_mean_c").alias("_days"),
+        F.avg("temp_mean_c").alias("mean_temp_c"),
+        F.avg("precipitation_mm").alias("precipitation_mm_per_day"),
+    )
+    earlier = Window.partitionBy("city", F.month("month")).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+
+    def rank(name: str) -> Column:
+        """1 plus the number of earlier values that are greater by more than the error of an average."""
+        above = F.filter(F.collect_list(name).over(earlier), lambda x: x > F.col(name) + 1e-9)
+        return F.when(F.col(name).isNotNull(), F.size(above).cast("long") + 1)
+
+    return months.where(F.col("_days") >= min_days).select(
+        "city", "month", "mean_temp_c", "precipitation_mm_per_day",
+        F.count(F.lit(1)).over(earlier).alias("earlier_years"),
+        F.avg("mean_temp_c").over(earlier).alias("normal_temp_c"),
+        F.avg("precipitation_mm_per_day").over(earlier).alias("normal_precipitation_mm_per_day"),
+        rank("mean_temp_c").alias("warm_rank"),
+        rank("precipitation_mm_per_day").alias("wet_rank"),
+    )
+
+
+def load_differences(answered: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The days on which stored rows differ from the answered ones, in ``columns`` or in number.
+
+    ``differing_columns`` names the columns in which some stored value equals no answered one; it is null
+    without such a column, and where one side has no row. Equal days, most by far, are settled by one
+    aggregate. Only the others are compared column by column, as values with their counts, so that
+    no day's rows are gathered in one place.
+    """
+    packed = F.struct(*columns)
+    both = answered.select("city", "date", *columns, F.lit(1).alias("_a"), F.lit(0).alias("_s")).unionByName(
+        stored.select("city", "date", *columns, F.lit(0).alias("_a"), F.lit(1).alias("_s"))
+    )
+    days = both.groupBy("city", "date").agg(
+        F.sum("_a").alias("answered_rows"), F.sum("_s").alias("stored_rows"), F.min(packed).alias("_lo"), F.max(packed).alias("_hi")
+    )
+    equal = (F.col("answered_rows") == 1) & (F.col("stored_rows") == 1) & F.col("_lo").eqNullSafe(F.col("_hi"))
+    days = days.where(~equal).drop("_lo", "_hi")
+    two_sided = days.where((F.col("answered_rows") > 0) & (F.col("stored_rows") > 0)).select("city", "date")
+
+    def text(name: str) -> Column:
+        plain = F.col(name) + F.lit(0.0) if both.schema[name].dataType.typeName() == "double" else F.col(name)  # no negative zero
+        return plain.cast("string")
+
+    values = F.array(*(F.struct(F.lit(i).alias("place"), text(c).alias("value")) for i, c in enumerate(columns)))
+    differing = (
+        both.join(two_sided, ["city", "date"], "left_semi").select("city", "date", "_a", "_s", F.inline(values))
+        .groupBy("city", "date", "place", "value").agg(F.max("_a").alias("_a"), F.max("_s").alias("_s"))
+        .where("_s = 1 AND _a = 0")
+        .groupBy("city", "date").agg(F.array_sort(F.collect_set("place")).alias("_places"))
+    )
+    names = F.array(*map(F.lit, columns))
+    return days.join(differing, ["city", "date"], "left").select(
+        "city", "date", "answered_rows", "stored_rows",
+        F.array_join(F.transform("_places", lambda i: F.get(names, i)), ",").alias("differing_columns"),
+    )

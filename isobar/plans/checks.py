@@ -129,12 +129,12 @@ def suite_report(models: ModelSet) -> DataFrame:
 
 def build_check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fourteen not-null tests with their failing-row counts."""
-    return not_null_report(load_models(spark, base_dir))
+    return not_null_report(unwritten_models(spark, base_dir))
 
 
 def build_check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every value repeated in a column that the four uniqueness tests cover."""
-    return unique_report(load_models(spark, base_dir))
+    return unique_report(unwritten_models(spark, base_dir))
 
 
 def build_check_temperature_order(spark: SparkSession, base_dir: str) -> DataFrame:

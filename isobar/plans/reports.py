@@ -8,15 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import schemas
 from ..functions import is_wet, round_half_away
 from ..functions.instants import latest_instant
 from ..operators import charts
 from ..operators import reports as rep
 from ..operators.calendar import calendar_gap_fill
 from ..operators.history import as_of
-from ..operators.ingest import latest_run_id
+from ..operators.ingest import accepted, conform_raw, latest_run_id
 from ..operators.metrics import metric_columns
 from ..sources import tables
+from .ingest import latest_good_response_rows
 from .models import build_calendar, build_daily_metrics, build_staging_daily, newest_load_time
 
 
@@ -107,3 +109,19 @@ def build_dashboard_revisions(spark: SparkSession, base_dir: str, moment: dt.dat
     newest = latest_instant(versions, "valid_from")
     then = moment if moment is not None else newest - dt.timedelta(days=7)
     return charts.revisions(*(series_of_versions(as_of(versions, at)) for at in (then, newest)))
+
+
+def build_monthly_climate_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each city's months against the same month of earlier years."""
+    return rep.monthly_climate(build_staging_daily(spark, base_dir, ("city", "date", "temp_mean_c", "precipitation_mm", "is_forecast")))
+
+
+def build_verify_loaded_run(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
+    """Every day on which the raw table differs from what the service answered in a run (default: the newest one loaded)."""
+    responses, raw = tables.read_api_responses(spark, base_dir), tables.read_daily_raw(spark, base_dir)
+    loaded = raw.select(F.col("load_run_id").alias("run_id")).distinct()
+    run = run_id if run_id is not None else latest_run_id(responses.join(loaded, "run_id", "left_semi"))
+    rows = latest_good_response_rows(responses.where(F.col("run_id") == run))
+    answered = accepted(conform_raw(rows, run, F.lit(None)))
+    compared = [c for c in schemas.RAW_COLUMNS if c not in ("city", "date", "load_run_id", "loaded_at")]
+    return rep.load_differences(answered, raw.where(F.col("load_run_id") == run), compared)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,10 +46,10 @@ def complete_versions(spark: SparkSession, table_dir: str) -> list[str]:
     return sorted(names)
 
 
-def stage(df: DataFrame, table_dir: str) -> str:
+def stage(df: DataFrame, table_dir: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new, not yet visible version of the table; returns its path."""
     version = f"{table_dir.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(version)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(version)
     return version
 
 

@@ -11,7 +11,8 @@ from isobar import schemas
 from isobar.functions.instants import latest_instant
 from isobar.operators import charts
 from isobar.operators import history as hist
-from isobar.plans import history, reports
+from isobar.operators.reports import load_differences
+from isobar.plans import dashboard, history, reports
 from isobar.plans import reference_sql as ref
 from isobar.plans.models import metrics_from_raw
 from isobar.sources import tables
@@ -27,6 +28,9 @@ CASES = [
     ("forecast_bias_by_month", history.build_forecast_bias_by_month, ref.FORECAST_BIAS_BY_MONTH_SQL),
     ("history_repair", history.build_history_repair, ref.HISTORY_REPAIR_SQL),
     ("refresh_alerts", reports.build_refresh_alerts, ref.REFRESH_ALERTS_SQL),
+    ("monthly_climate_report", reports.build_monthly_climate_report, ref.MONTHLY_CLIMATE_REPORT_SQL),
+    ("verify_loaded_run", reports.build_verify_loaded_run, ref.VERIFY_LOADED_RUN_SQL),
+    ("dashboard_last_year", dashboard.build_dashboard_last_year, ref.DASHBOARD_LAST_YEAR_SQL),
     ("gap_report", reports.build_gap_report, ref.GAP_REPORT_SQL),
     ("stale_forecast_rows", reports.build_stale_forecast_rows, ref.STALE_FORECAST_ROWS_SQL),
     ("coordinate_changes", reports.build_coordinate_changes, ref.COORDINATE_CHANGES_SQL),
@@ -134,3 +138,33 @@ def test_quantiles_within_rank_bound(spark, sf001):
         for p, got in ((0.1, r.p10), (0.5, r.p50), (0.9, r.p90)):
             ranks = [i + 1 for i, x in enumerate(vals) if x == got]
             assert ranks and min(abs(k - p * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_dashboard_reads_skip_years_and_cities(spark, sf001, tmp_path):
+    metrics = metrics_from_raw(tables.read_daily_raw(spark, sf001), tables.read_condition_codes(spark, sf001))
+    folder = str(tmp_path / "dashboard")
+    dashboard.publish_dashboard(metrics, folder)
+    span = metrics.agg(F.min("city").alias("city"), F.max("date").alias("end")).first()
+    chosen = {"cities": [span.city], "start": span.end - dt.timedelta(days=40), "end": span.end}
+    for name in charts.SERIES:
+        found = dashboard.dashboard_window(spark, folder, name, **chosen)
+        assert found.collect() == charts.filtered(metrics, name, **chosen).collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    scan = plan[plan.index("FileScan"):]
+    assert "year#" in scan.split("PartitionFilters: [")[1].split("]")[0]
+    pushed = scan.split("PushedFilters: [")[1].split("ReadSchema")[0]
+    assert "EqualTo(city" in pushed and "GreaterThanOrEqual(date" in pushed
+    dashboard.publish_dashboard(metrics.limit(0), folder)
+    assert dashboard.dashboard_window(spark, folder, name).count() == 0
+
+
+def test_load_differences_by_hand(spark):
+    schema = "city string, date string, a double, b string"
+    same, twice = ("X", "2026-01-01", 1.0, None), ("X", "2026-01-02", 2.0, "p")
+    answered = [same, twice, ("X", "2026-01-03", 3.0, "p"), ("X", "2026-01-04", None, "p"), ("X", "2026-01-06", 0.0, "p")]
+    stored = [same, twice, twice, ("X", "2026-01-03", 3.5, None), ("X", "2026-01-05", 1.0, "p"), ("X", "2026-01-06", -0.0, "p"), (None, None, 1.0, "p")]
+    found = load_differences(spark.createDataFrame(answered, schema), spark.createDataFrame(stored, schema), ("a", "b"))
+    assert sorted(map(tuple, found.collect()), key=repr) == [
+        ("X", "2026-01-02", 1, 2, None), ("X", "2026-01-03", 1, 1, "a,b"), ("X", "2026-01-04", 1, 0, None),
+        ("X", "2026-01-05", 0, 1, None), (None, None, 0, 1, None),
+    ]
