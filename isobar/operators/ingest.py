@@ -33,14 +33,24 @@ _ENDED_PAYLOAD = T.ArrayType(T.StructType([*schemas.PAYLOAD.fields, T.StructFiel
 
 # -- locations ---------------------------------------------------------------------------
 
+def has_empty_name() -> Column:
+    """Whether a location has no name. A blank one is a name."""
+    return F.col("city").isNull() | (F.col("city") == "")
+
+
+def has_bad_coordinates() -> Column:
+    """Whether a location's coordinates are missing or lie outside the globe."""
+    lat, lon = F.col("latitude"), F.col("longitude")
+    return lat.isNull() | lon.isNull() | ~lat.between(-90.0, 90.0) | ~lon.between(-180.0, 180.0)
+
+
 def location_violations(locations: DataFrame, min_locations: int = MIN_LOCATIONS) -> DataFrame:
     """Every broken rule of the location list as ``(city, latitude, longitude, rule)``.
 
     Names compare exactly; two null names are repeats. A blank name is not empty.
     """
     loc = locations.select("city", "latitude", "longitude")
-    lat, lon, city = F.col("latitude"), F.col("longitude"), F.col("city")
-    empty = loc.where(city.isNull() | (city == "")).withColumn("rule", F.lit("empty_name"))
+    empty = loc.where(has_empty_name()).withColumn("rule", F.lit("empty_name"))
     repeated = (
         loc.groupBy("city").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
         .select(F.col("city").alias("_name"))
@@ -48,9 +58,7 @@ def location_violations(locations: DataFrame, min_locations: int = MIN_LOCATIONS
     duplicate = loc.join(repeated, on=loc["city"].eqNullSafe(F.col("_name")), how="left_semi").select(
         "city", "latitude", "longitude", F.lit("duplicate_name").alias("rule")
     )
-    bad = loc.where(
-        lat.isNull() | lon.isNull() | ~lat.between(-90.0, 90.0) | ~lon.between(-180.0, 180.0)
-    ).withColumn("rule", F.lit("bad_coordinates"))
+    bad = loc.where(has_bad_coordinates()).withColumn("rule", F.lit("bad_coordinates"))
     too_few = (
         loc.agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") < min_locations)

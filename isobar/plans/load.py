@@ -40,7 +40,7 @@ def build_replace_range_load(spark: SparkSession, base_dir: str, run_id: str | N
     """The raw table after replacing the run's date ranges; only the months of these ranges are written."""
     raw, batch, _, _ = _inputs(spark, base_dir, run_id, loaded_at)
     table = MonthTable.open(raw, published.fresh_state_dir(work_dir(spark), "daily_raw"))
-    return _replaced(table, batch, _touched_months(batch)).publish().rows()
+    return _replaced(table, batch, touched_months(batch)).publish().rows()
 
 
 def build_reconcile_counts(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
@@ -67,7 +67,7 @@ def _refused(stored: DataFrame, gate: str, detail: str) -> LoadOutcome:
     return LoadOutcome(stored, False, gate, detail)
 
 
-def _touched_months(batch: DataFrame) -> list[str]:
+def touched_months(batch: DataFrame) -> list[str]:
     """The months that the batch's date ranges reach into."""
     day = F.explode(F.sequence(F.trunc("first_date", "month"), F.trunc("last_date", "month"), F.expr("interval 1 month")))
     days = ld.batch_ranges(batch).select(day.alias("date")).distinct()
@@ -78,7 +78,7 @@ def _replaced(table: MonthTable, batch: DataFrame, months: Collection[str]) -> M
     return table.stage(ld.replace_ranges(table.rows(months), batch), months)
 
 
-def _repeated_keys(rows: DataFrame) -> dict[str, int]:
+def repeated_keys(rows: DataFrame) -> dict[str, int]:
     """How many keys occur more than once, for each month that has such keys."""
     found = q.duplicate_keys(rows.select("city", "date")).groupBy(month_of().alias("month")).count()
     return {r["month"]: r["count"] for r in found.collect()}
@@ -99,10 +99,10 @@ def audited_load(stored: DataFrame, batch: DataFrame, table_dir: str, batch_key_
         sample = q.first_keys(q.duplicate_keys(batch), ("city", "date"))
         if sample:
             return _refused(table.rows(), "batch_keys", f"repeated batch keys, first: {sample}")
-    months = _touched_months(batch)
+    months = touched_months(batch)
     candidate = _replaced(table, batch, months)
-    repeated = table.repeated if table.repeated is not None else _repeated_keys(table.rows().where(~dated_within(months)))
-    repeated = {m: n for m, n in repeated.items() if m not in months} | _repeated_keys(candidate.rows(months))
+    repeated = table.repeated if table.repeated is not None else repeated_keys(table.rows().where(~dated_within(months)))
+    repeated = {m: n for m, n in repeated.items() if m not in months} | repeated_keys(candidate.rows(months))
     if repeated:
         sample = q.first_keys(q.duplicate_keys(candidate.rows(repeated)), ("city", "date"))
         return _refused(table.rows(), "duplicate_keys", f"{sum(repeated.values())} duplicate keys, first: {sample}")

@@ -1,9 +1,10 @@
-"""Model queries beyond the core tables: next-day temperatures and corrected forecasts."""
+"""Model queries beyond the core tables: next-day temperatures, corrected forecasts, and how sure forecasts are."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.forecast_confidence import forecast_confidence
 from ..operators.forecast_correction import correct_forecasts
 from ..operators.temperature_model import predict_next_day
 from ..sources import tables
@@ -19,3 +20,8 @@ def build_next_day_temperature_model(spark: SparkSession, base_dir: str) -> Data
 def build_forecast_correction_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """The forecasts of the last two weeks of captures with corrected mean temperatures."""
     return correct_forecasts(tables.read_daily_versions(spark, base_dir))
+
+
+def build_forecast_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The forecasts of the last two weeks of captures with a likely temperature range and the chance of a wet day."""
+    return forecast_confidence(tables.read_daily_versions(spark, base_dir))

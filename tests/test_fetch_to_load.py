@@ -166,7 +166,7 @@ def test_full_cycle_goes_on_after_a_stop_at_any_step(spark, data_root, tmp_path,
     def stopped(*args, **kwargs):
         raise KeyboardInterrupt
 
-    for module, name in [(load, "_load_answers"), (load, "_repeated_keys"), (jobs, "suite_report"), (jobs, "_mark")]:
+    for module, name in [(load, "_load_answers"), (load, "repeated_keys"), (jobs, "suite_report"), (jobs, "_mark")]:
         with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
             patched.setattr(module, name, stopped)
             jobs.build_full_daily_cycle(spark, base, state_dir=state)
