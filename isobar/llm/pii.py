@@ -2,26 +2,28 @@
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers. Each of them is an
 entity to protect. A word can reveal an entity even where the entity itself is removed, as a rare
-name that always stands next to one address does. How much it reveals is measured over the whole
+name does that only occurs in texts with one address. How much it reveals is measured over the whole
 corpus: the pointwise mutual information of word and entity, as a share of the entity's own
-information. At 1 the word occurs only with the entity. Words at ``REMOVED`` or more are removed
+information. At 1 the word occurs only in texts with the entity. Words at ``REMOVED`` or more are removed
 from the documents of that entity, and those at ``GENERALISED`` or more replaced by a general term.
 
-Copies of one text say nothing new about a word, though they repeat it next to the same entity. So
-a word counts only if it is seen with the entity in ``MIN_CONTEXTS`` different surroundings. That
-number weighs each surrounding by how often it occurs, which makes a thousand near-copies count
-as about one.
+Most entities are too rare to say anything about a word. So each kind of personal data is protected
+like one more entity: a name that only occurs in texts with some address gives away an address seen once.
 
-Most entities are too rare for that. For them a word's share is estimated from all entities of the
-same kind: a name that the corpus has only beside addresses gives away an address seen once. The
-estimate leans towards chance as if one more surrounding had been seen that says nothing, so a word
-from a single text stays.
+Copies of a text or of a passage say nothing new about a word. So what counts is how many different
+words stand before it and after it, whichever are fewer. Each neighbour weighs by how often it occurs, which
+makes a thousand near-copies count as about one. There must be ``MIN_CONTEXTS`` of them, and so many that chance
+alone would hardly put any word of the corpus into texts with the entity that often. Long texts have
+more words, so an entity's chance is its texts' share of all characters.
 
 * A null text counts as empty. Repeated rows, and rows with equal or null ids, stay separate.
+* An empty table gives no rows.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +32,8 @@ from .storage import stored
 
 REMOVED, GENERALISED = 0.95, 0.85
 MIN_CONTEXTS = 3.0
-#: Words on each side of an entity that are looked at, and the characters that are read for them.
-NEAR_WORDS, NEAR_CHARS = 5, 100
+#: How many words of the corpus may seem to reveal an entity by chance.
+CHANCE_WORDS = 0.01
 
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 #: A match starts where its run of characters starts, or where the last match ended. Runs that lead
@@ -55,7 +57,9 @@ def _named(kind: str, spans: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda word: F.length(word) >= 3)
+    """The words of at least three letters; those that touch a digit or @ belong to other data."""
+    plain = F.array_join(F.regexp_extract_all(text, F.lit(r"(?<!\S)[^\s0-9@]++(?!\S)"), F.lit(0)), " ")
+    return F.filter(F.split(F.lower(plain), r"[^\p{L}]+"), lambda word: F.length(word) >= 3)
 
 
 def entity_spans(text: Column) -> dict[str, Column]:
@@ -63,60 +67,59 @@ def entity_spans(text: Column) -> dict[str, Column]:
     return {kind: find_spans(text, F.lit(pattern), _VALID[kind]) for kind, pattern in PATTERNS.items()}
 
 
-def _surroundings(text: Column, spans: Column) -> Column:
-    """Each entity with the words near it; words that touch a digit or @ belong to other data."""
-
-    def near(span: Column) -> Column:
-        before = F.substring(text, F.greatest(span["start"] - NEAR_CHARS, F.lit(0)) + 1, F.least(span["start"], F.lit(NEAR_CHARS)))
-        after = F.substring(text, span["end"] + 1, F.lit(NEAR_CHARS))
-        before, after = (_words(F.regexp_replace(x, r"\S*[0-9@]\S*", " ")) for x in (before, after))
-        last = F.slice(before, F.greatest(F.size(before) - NEAR_WORDS, F.lit(0)) + 1, F.lit(NEAR_WORDS))
-        return F.struct(span["kind"].alias("kind"), F.lower(span["value"]).alias("entity"), F.array_distinct(F.concat(last, F.slice(after, 1, NEAR_WORDS))).alias("words"))
+def _protected(found: DataFrame) -> DataFrame:
+    """``row``, ``entity``, ``entity_rows`` and ``characters``: the documents of each kind, and of each entity in enough documents.
 
-    return F.transform(spans, near)
+    Entities that occur in exactly the same documents are one, so copies of a long list of addresses count once.
+    """
+    spans = found.select("row", F.length("text").alias("length"), F.inline("base"))
+    size = [F.count("*").alias("entity_rows"), F.sum("length").alias("characters")]
+    single = spans.select("row", "length", F.lower("value").alias("value")).distinct()
+    same = single.groupBy("value").agg(*size, F.bit_xor(F.xxhash64("row")).alias("rows")).where(F.col("entity_rows") >= MIN_CONTEXTS)
+    same = same.withColumn("entity", F.concat_ws(":", "entity_rows", "rows"))
+    kinds = spans.select("row", "length", F.col("kind").alias("entity")).distinct()
+    columns = ["row", "entity", "entity_rows", "characters"]
+    return single.join(same, "value").select(*columns).distinct().union(
+        kinds.join(F.broadcast(kinds.groupBy("entity").agg(*size)), "entity").select(*columns)
+    )
 
 
 def revealing_words(found: DataFrame) -> DataFrame:
-    """``entity``, ``word`` and ``share``: how much of an entity's information a word discloses.
+    """``row``, ``word`` and ``share``: how much of an entity's information a document's word discloses.
 
-    ``found`` has the ``row``, ``text`` and ``near`` of every document. Pairs with few different
-    surroundings get the share of the entity's kind. Shares below ``GENERALISED`` are left out.
+    ``found`` has the ``row``, ``text`` and ``base`` spans of every document. Shares below ``GENERALISED`` are left out.
     """
-    near = found.select("row", F.inline("near"))
-    pairs = near.select("row", "kind", "entity", F.explode("words").alias("word"), "words").withColumn(
-        "surrounding", F.array_min(F.transform(F.array_remove("words", F.col("word")), lambda w: F.xxhash64(w)))
-    )
-    together = _contexts(pairs, "kind", "entity", "word")
-    often = F.col("contexts") >= MIN_CONTEXTS
-    entities = near.select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("entity_rows"))
+    rows, characters = found.agg(F.count("*"), F.sum(F.length("text"))).first()
+    protected = stored(_protected(found), "protected-entities")
     words = found.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).groupBy("word").agg(F.count("*").alias("word_rows"))
-    rows = found.agg(F.count("*").alias("rows"))
-    information = F.log(F.col("rows") / F.col("entity_rows"))
-    share = 1 + F.log(F.least("together", "word_rows") / F.col("word_rows")) / information
-    own = (
-        together.where(often).join(words, "word").join(entities, "entity").join(F.broadcast(rows))
-        .where("rows > entity_rows")
-        .select("entity", "word", share.alias("share"))
-        .where(F.col("share") >= GENERALISED)
+    words = stored(words.where(F.col("word_rows") >= MIN_CONTEXTS), "word-counts")
+    # A word in more documents than this can't reach the least share, even if the entity is always there.
+    most = F.col("entity_rows") * F.pow(rows / F.col("entity_rows"), F.lit(1 - GENERALISED))
+    limit = protected.agg(F.max(most)).first()[0] or 0.0
+    own = _words(F.col("text"))
+    neighbours = F.arrays_zip(own, F.concat(F.array(F.lit("")), own), F.slice(own, 2, F.greatest(F.size(own), F.lit(1))))
+    places = found.where(F.size("base") > 0).select("row", F.inline(neighbours).alias("word", "before", "after")).where("word is not null")
+    places = places.join(words.where(F.col("word_rows") <= limit), "word").groupBy("row", "word", "word_rows").agg(
+        F.min(F.struct("before", "after")).alias("context")
     )
-    kinds = near.select("kind", "row").distinct().groupBy("kind").agg(F.count("*").alias("kind_rows"))
-    once = pairs.groupBy("kind", "word", "row").agg(F.min("surrounding").alias("surrounding"))
-    chance = F.col("kind_rows") / F.col("rows")
-    likely = (F.col("contexts") * F.col("together") / F.col("word_rows") + chance) / (F.col("contexts") + 1)
-    of_kind = (
-        _contexts(once, "kind", "word").join(words, "word").join(F.broadcast(kinds), "kind").join(F.broadcast(rows))
-        .where("rows > kind_rows")
-        .select("kind", "word", (1 - F.log(likely) / F.log(chance)).alias("share"))
-        .where(F.col("share") >= GENERALISED)
+    together = stored(places.join(protected, "row").where(F.col("word_rows") <= most), "words-with-entities")
+    keys = ["entity", "word", "entity_rows", "characters", "word_rows"]
+    sides = together.select(*keys, F.posexplode(F.array("context.before", "context.after")).alias("side", "neighbour"))
+    seen = sides.groupBy(*keys, "side", "neighbour").agg(F.count("*").alias("n"))
+    total = F.sum("n").cast("double")
+    information = F.log(rows / F.col("entity_rows"))
+    shares = seen.groupBy(*keys, "side").agg(
+        total.alias("together"), (total * total / F.sum(F.col("n").cast("double") * F.col("n"))).alias("contexts")
+    ).groupBy(*keys).agg(F.max("together").alias("together"), F.min("contexts").alias("contexts"))
+    # The bound for the tail of a binomial distribution, with contexts in place of documents.
+    chance, hits = F.col("characters") / max(characters or 0, 1), F.col("together") / F.col("word_rows")
+    misses = F.when(hits < 1, (1 - hits) / hits * (F.log(1 - hits) - F.log(1 - chance))).otherwise(0.0)
+    unlikely = F.col("contexts") * (F.log(hits) - F.log(chance) + misses) >= math.log(max(words.count(), 1) / CHANCE_WORDS)
+    shares = shares.where((F.col("entity_rows") < rows) & (F.col("contexts") >= MIN_CONTEXTS) & (hits > chance) & unlikely).select(
+        "entity", "word", (1 + F.try_divide(F.log(hits), information)).alias("share")
     )
-    return own.union(together.where(~often).join(of_kind, ["kind", "word"]).select("entity", "word", "share"))
-
-
-def _contexts(pairs: DataFrame, *keys: str) -> DataFrame:
-    """How often each key is seen (``together``), and in how many different surroundings (``contexts``)."""
-    seen = pairs.groupBy(*keys, "surrounding").agg(F.count("*").alias("n"))
-    total, squares = F.sum("n"), F.sum(F.col("n").cast("double") * F.col("n"))
-    return seen.groupBy(*keys).agg(total.alias("together"), (total.cast("double") * total / squares).alias("contexts"))
+    revealing = shares.where(F.col("share") >= GENERALISED)
+    return together.join(revealing, ["entity", "word"]).groupBy("row", "word").agg(F.max("share").alias("share"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -133,12 +136,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     kinds = entity_spans(F.col("text"))
     named = [_named(kind, F.col(kind)) for kind in kinds]
     found = found.withColumns(kinds).select("row", "document", "text", F.concat(*named).alias("base"))
-    found = stored(found.withColumn("near", _surroundings(F.col("text"), F.col("base"))), "personal-data")
-    words = (
-        found.select("row", F.inline("near")).select("row", "entity").distinct()
-        .join(revealing_words(found), "entity")
-        .groupBy("row", "word").agg(F.max("share").alias("share"))
-    )
+    found = stored(found, "personal-data")
+    words = revealing_words(found)
     chosen = {"removed": F.col("share") >= REMOVED, "generalised": F.col("share") < REMOVED}
     patterns = words.groupBy("row").agg(*(F.collect_set(F.when(test, F.col("word"))).alias(name) for name, test in chosen.items()))
     patterns = patterns.select("row", *(F.when(F.size(name) > 0, _any_of(F.col(name))).alias(name) for name in chosen))
