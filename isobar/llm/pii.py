@@ -96,30 +96,30 @@ def revealing_words(found: DataFrame) -> DataFrame:
     # A word in more documents than this can't reach the least share, even if the entity is always there.
     most = F.col("entity_rows") * F.pow(rows / F.col("entity_rows"), F.lit(1 - GENERALISED))
     limit = protected.agg(F.max(most)).first()[0] or 0.0
+    frequent = stored(words.where(F.col("word_rows") > limit).select("word"), "frequent-words")  # few, and of a known size
+    holders = found.where(F.size("base") > 0)
     own = _words(F.col("text"))
-    neighbours = F.arrays_zip(own, F.concat(F.array(F.lit("")), own), F.slice(own, 2, F.greatest(F.size(own), F.lit(1))))
-    places = found.where(F.size("base") > 0).select("row", F.inline(neighbours).alias("word", "before", "after")).where("word is not null")
-    places = places.join(words.where(F.col("word_rows") <= limit), "word").groupBy("row", "word", "word_rows").agg(
-        F.min(F.struct("before", "after")).alias("context")
-    )
-    together = stored(places.join(protected, "row").where(F.col("word_rows") <= most), "words-with-entities")
+    present = holders.select("row", F.explode(F.array_distinct(own)).alias("word")).join(frequent, "word", "left_anti")
     keys = ["entity", "word", "entity_rows", "characters", "word_rows"]
-    sides = together.select(*keys, F.posexplode(F.array("context.before", "context.after")).alias("side", "neighbour"))
-    seen = sides.groupBy(*keys, "side", "neighbour").agg(F.count("*").alias("n"))
-    total = F.sum("n").cast("double")
-    information = F.log(rows / F.col("entity_rows"))
-    shares = seen.groupBy(*keys, "side").agg(
-        total.alias("together"), (total * total / F.sum(F.col("n").cast("double") * F.col("n"))).alias("contexts")
-    ).groupBy(*keys).agg(F.max("together").alias("together"), F.min("contexts").alias("contexts"))
+    together = present.join(words, "word").join(protected, "row").where(F.col("word_rows") <= most).groupBy(*keys).agg(F.count("*").alias("together"))
+    hits = F.col("together") / F.col("word_rows")
+    share = 1 + F.try_divide(F.log(hits), F.log(rows / F.col("entity_rows")))
+    likely = stored(together.withColumn("share", share).where((F.col("share") >= GENERALISED) & (F.col("together") >= MIN_CONTEXTS)), "likely-words")
+
+    neighbours = F.arrays_zip(own, F.concat(F.array(F.lit("")), own), F.slice(own, 2, F.greatest(F.size(own), F.lit(1))))
+    places = holders.select("row", F.inline(neighbours).alias("word", "before", "after")).join(likely.select("word").distinct(), "word")
+    places = places.groupBy("row", "word").agg(F.min(F.struct("before", "after")).alias("context"))
+    places = stored(places.join(protected.select("row", "entity"), "row").join(likely, ["entity", "word"]), "words-with-entities")
+    sides = places.select("entity", "word", F.posexplode(F.array("context.before", "context.after")).alias("side", "neighbour"))
+    seen = sides.groupBy("entity", "word", "side", "neighbour").agg(F.count("*").cast("double").alias("n"))
+    different = F.sum("n") * F.sum("n") / F.sum(F.col("n") * F.col("n"))
+    contexts = seen.groupBy("entity", "word", "side").agg(different.alias("contexts")).groupBy("entity", "word").agg(F.min("contexts").alias("contexts"))
     # The bound for the tail of a binomial distribution, with contexts in place of documents.
-    chance, hits = F.col("characters") / max(characters or 0, 1), F.col("together") / F.col("word_rows")
+    chance = F.col("characters") / max(characters or 0, 1)
     misses = F.when(hits < 1, (1 - hits) / hits * (F.log(1 - hits) - F.log(1 - chance))).otherwise(0.0)
     unlikely = F.col("contexts") * (F.log(hits) - F.log(chance) + misses) >= math.log(max(words.count(), 1) / CHANCE_WORDS)
-    shares = shares.where((F.col("entity_rows") < rows) & (F.col("contexts") >= MIN_CONTEXTS) & (hits > chance) & unlikely).select(
-        "entity", "word", (1 + F.try_divide(F.log(hits), information)).alias("share")
-    )
-    revealing = shares.where(F.col("share") >= GENERALISED)
-    return together.join(revealing, ["entity", "word"]).groupBy("row", "word").agg(F.max("share").alias("share"))
+    revealing = places.join(contexts, ["entity", "word"]).where((F.col("contexts") >= MIN_CONTEXTS) & (hits > chance) & unlikely)
+    return revealing.groupBy("row", "word").agg(F.max("share").alias("share"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
